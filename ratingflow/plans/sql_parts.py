@@ -12,7 +12,7 @@ def trim_control_sql(expr: str) -> str:
 
 # The text between the first five characters and the last one.
 def list_rest_sql(expr: str) -> str:
-    return f"(CASE WHEN length({expr}) >= 6 THEN substr({expr}, 6, length({expr}) - 6) ELSE '' END)"
+    return f"(CASE WHEN {expr} IS NULL THEN NULL WHEN length({expr}) >= 6 THEN substr({expr}, 6, length({expr}) - 6) ELSE '' END)"
 
 
 # Category items of a 'List(a, b)' text as a list of trimmed names.
