@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
@@ -62,10 +62,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df, eager: bool = True):
-    """Reliable checkpoint into the shared folder, for iterative jobs."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    """Reliable checkpoint into the shared folder, for iterative jobs.
 
+    The frame is cached while it is checkpointed: writing a checkpoint is a
+    second job over the same data, which would otherwise recompute it.
+    """
+    shared_dir(df.sparkSession)
+    if not eager:
+        return df.checkpoint(eager=False)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or (":" not in path.split("/")[0] and os.path.isabs(path))
