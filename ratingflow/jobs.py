@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.plans import categories, feeds, graph, models, quality, reviews, text_forms, users
 from ratingflow.session import scratch_path
+from ratingflow.streaming import feed_streams as streams
 from ratingflow.sources import load_table
 
 
@@ -296,3 +297,58 @@ def high_rating_classifier(spark, tables_dir):
 
 def business_category_clusters(spark, tables_dir):
     return models.business_category_clusters(_t(spark, tables_dir, "business"))
+
+
+# --- streaming: each run processes everything available, then stops -------------------------
+
+def _feed_stream(spark, tables_dir, name="review_feed"):
+    return streams.read_parquet_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", streams.FEED_SCHEMA)
+
+
+def _await(*queries):
+    for q in queries:
+        q.awaitTermination()
+
+
+def streaming_feed_business_ratings(spark, tables_dir):
+    base = scratch_path(spark, "stream-business-ratings")
+    _await(streams.start_feed_business_ratings(_feed_stream(spark, tables_dir), f"{base}/out", f"{base}/ckpt"))
+    return streams.read_feed_business_ratings(spark, f"{base}/out")
+
+
+def streaming_area_review_feed(spark, tables_dir):
+    base = scratch_path(spark, "stream-area-reviews")
+    _await(streams.start_area_review_feed(_feed_stream(spark, tables_dir), _t(spark, tables_dir, "business"),
+                                          f"{base}/out", f"{base}/ckpt"))
+    return streams.read_area_review_feed(spark, f"{base}/out")
+
+
+def streaming_review_dedup(spark, tables_dir):
+    base = scratch_path(spark, "stream-review-dedup")
+    _await(streams.start_review_dedup(_feed_stream(spark, tables_dir), f"{base}/out", f"{base}/ckpt"))
+    return streams.read_review_dedup(spark, f"{base}/out")
+
+
+def streaming_daily_feed_volume(spark, tables_dir):
+    base = scratch_path(spark, "stream-daily-volume")
+    _await(*streams.start_daily_feed_volume(_feed_stream(spark, tables_dir), f"{base}/out", f"{base}/ckpt"))
+    return streams.read_daily_feed_volume(spark, f"{base}/out")
+
+
+def streaming_in_weight(spark, tables_dir):
+    base = scratch_path(spark, "stream-in-weight")
+    edges = streams.read_parquet_stream(spark, f"{tables_dir.rstrip('/')}/edges.parquet", streams.EDGE_SCHEMA)
+    _await(streams.start_in_weight(edges, f"{base}/out", f"{base}/ckpt"))
+    return streams.read_in_weight(spark, f"{base}/out")
+
+
+def streaming_top_rated(spark, tables_dir):
+    base = scratch_path(spark, "stream-top-rated")
+    _await(streams.start_top_rated(_feed_stream(spark, tables_dir), f"{base}/out", f"{base}/ckpt"))
+    return streams.read_top_rated(spark, f"{base}/out")
+
+
+def streaming_review_upsert(spark, tables_dir):
+    base = scratch_path(spark, "stream-review-upsert")
+    _await(streams.start_review_upsert(_feed_stream(spark, tables_dir), f"{base}/out", f"{base}/ckpt"))
+    return streams.read_review_upsert(spark, _t(spark, tables_dir, "review"), f"{base}/out")

@@ -73,15 +73,17 @@ def business_feed_rejects(feed: DataFrame) -> DataFrame:
 def read_review_files_strict(feed: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
     """Typed rows of the chosen files if every line is a valid review line.
 
-    Any invalid line (headers and blank lines included) fails the job with an
-    error naming its file and line; the check is a filter inside the plan, so
-    a write of the result aborts before its commit and leaves no output.
+    Any invalid line of a chosen file (headers and blank lines included) fails
+    the job with an error naming its file and line; the check is part of the
+    row filter that also picks the files, so no optimizer reordering can run
+    it on other files, and a write of the result aborts before its commit and
+    leaves no output.
     """
-    chosen = feed if files is None else feed.filter(F.col("file_name").isin(list(files)))
-    c = classify_review_lines(chosen)
+    c = classify_review_lines(feed)
+    chosen = F.lit(True) if files is None else F.col("file_name").isin(list(files))
     message = F.concat(F.lit("malformed review line ("), F.col("reason"), F.lit(") in "),
                        F.col("file_name"), F.lit(" line "), F.col("line_no").cast("string"))
-    guard = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message))
+    guard = F.when(chosen & F.col("reason").isNotNull(), F.raise_error(message)).otherwise(chosen)
     return c.filter(guard).select(*REVIEW_COLUMNS)
 
 

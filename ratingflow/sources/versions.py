@@ -66,3 +66,43 @@ def publish(df: DataFrame, table_dir: str) -> str:
     path = f"{table_dir}/{_PREFIX}{(max(taken) if taken else 0) + 1:08d}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+# --- per-batch logs for streaming sinks ----------------------------------------------
+
+def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> str:
+    """Append one micro-batch's rows to a batch log, idempotently.
+
+    Every attempt writes a new folder ``batch_id=<n>/attempt=<uuid>``; readers
+    take one committed attempt per batch, so a batch replayed after a restart
+    adds nothing and nothing is ever deleted."""
+    import uuid
+
+    path = f"{log_dir}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_batches(spark: SparkSession, log_dir: str) -> list[str]:
+    """One committed attempt folder per batch of a batch log, in batch order."""
+    paths = []
+    for batch in list_children(spark, log_dir):
+        if not batch.startswith("batch_id="):
+            continue
+        for attempt in list_children(spark, f"{log_dir}/{batch}"):
+            path = f"{log_dir}/{batch}/{attempt}"
+            if attempt.startswith("attempt=") and is_complete(spark, path):
+                paths.append(path)
+                break
+    return paths
+
+
+def read_batches(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
+    """All committed rows of a batch log with their ``batch_id``."""
+    from pyspark.sql import functions as F
+
+    paths = committed_batches(spark, log_dir)
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("bigint")
+    return spark.read.schema(schema).parquet(*paths).withColumn("batch_id", batch)
