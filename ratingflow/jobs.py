@@ -128,6 +128,14 @@ def area_top_rated(spark, tables_dir):
     return reviews.area_top_rated(_t(spark, tables_dir, "business"), _t(spark, tables_dir, "review"))
 
 
+def approx_distinct_reviewers_per_business(spark, tables_dir):
+    return reviews.approx_distinct_reviewers_per_business(_t(spark, tables_dir, "review"))
+
+
+def approx_review_count_quantiles(spark, tables_dir):
+    return reviews.approx_review_count_quantiles(_t(spark, tables_dir, "review"))
+
+
 # --- categories, states, reviewers, quality --------------------------------------------
 
 def category_rating_stats(spark, tables_dir):
@@ -234,6 +242,10 @@ def weighted_pagerank(spark, tables_dir):
     return graph.weighted_pagerank(_t(spark, tables_dir, "edges"))
 
 
+def shortest_weighted_paths(spark, tables_dir):
+    return graph.shortest_weighted_paths(_t(spark, tables_dir, "edges"))
+
+
 def label_propagation_communities(spark, tables_dir):
     return graph.label_propagation_communities(_t(spark, tables_dir, "edges"))
 

@@ -247,6 +247,64 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     return ranks.select("node", "rank")
 
 
+def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataFrame:
+    """Least total edge weight from ``start`` to every node reachable from it.
+
+    Distances are relaxed round by round (Bellman-Ford), each round only from
+    the nodes whose distance changed in the previous one.  Weights may be
+    zero or negative.  Where a negative cycle can be reached the least weight
+    is unbounded: such nodes get ``unbounded = true`` and a null distance.
+    A reached node is unbounded when it lies on a negative self-loop or a
+    negative two-node cycle, when its best walk uses more edges than there
+    are reachable nodes (that walk repeats a node, so it runs around a
+    negative cycle), or when an unbounded node has an edge to it.  Rounds end
+    when nothing changes, so the result is exact.
+
+    Columns: ``node, distance, hops, unbounded`` (``hops`` is the edge count
+    of the best walk found).
+    """
+    links = cut_lineage(edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst")
+                        .agg(F.min(_weight()).alias("w")))
+    loops = edges.filter((F.col("src") == F.col("dst")) & (F.col("weight") < 0)).select(
+        F.col("src").alias("node"))
+    pair = links.alias("f").join(links.alias("b"), (F.col("f.src") == F.col("b.dst"))
+                                 & (F.col("f.dst") == F.col("b.src")))
+    two = pair.filter(F.col("f.w") + F.col("b.w") < 0).select(F.col("f.src").alias("node"))
+    seeds = cut_lineage(loops.union(two).distinct().withColumn("seed", F.lit(True)))
+    reachable = hop_distance_from_node(edges, start).count()
+
+    def settle(df):
+        marked = df.join(seeds, "node", "left").withColumn(
+            "unbounded", F.col("unbounded") | F.coalesce("seed", F.lit(False)) | (F.col("hops") >= reachable))
+        return marked.drop("seed")
+
+    state = cut_lineage(settle(nodes_of(edges).filter(F.col("node") == start).select(
+        "node", F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("hops"),
+        F.lit(False).alias("unbounded"), F.lit(True).alias("changed"))))
+    while state.filter("changed").limit(1).count() > 0:
+        frontier = state.filter("changed").select(F.col("node").alias("src"), "distance", "hops", "unbounded")
+        offers = links.join(frontier, "src").select(
+            F.col("dst").alias("node"), (F.col("distance") + F.col("w")).alias("d"),
+            (F.col("hops") + 1).alias("h"), F.col("unbounded").alias("u"))
+        best = offers.groupBy("node").agg(F.max("u").alias("u"),
+                                          F.min(F.struct("d", "h")).alias("dh"))
+        merged = state.join(best, "node", "full_outer")
+        was_unbounded = F.coalesce("unbounded", F.lit(False))
+        newly_unbounded = ~was_unbounded & F.coalesce("u", F.lit(False))
+        better = ~was_unbounded & F.col("dh").isNotNull() & (
+            F.col("distance").isNull() | (F.col("dh.d") < F.col("distance")))
+        nxt = merged.select(
+            "node",
+            F.when(better, F.col("dh.d")).otherwise(F.col("distance")).alias("distance"),
+            F.when(better, F.col("dh.h")).otherwise(F.col("hops")).alias("hops"),
+            (was_unbounded | newly_unbounded).alias("unbounded"),
+            (better | newly_unbounded).alias("changed"))
+        # a node can only be newly marked by settle() in the round it changed
+        state = cut_lineage(settle(nxt))
+    return state.select("node", F.when(~F.col("unbounded"), F.col("distance")).alias("distance"),
+                        F.col("hops").cast("int"), "unbounded")
+
+
 def label_propagation_communities(edges: DataFrame, rounds: int = 5) -> DataFrame:
     """Communities by synchronous label propagation on the simple undirected
     graph: every round each node adopts the label most common among its

@@ -413,3 +413,28 @@ WHERE business_id IN (SELECT business_id FROM business WHERE contains(full_addre
 GROUP BY business_id HAVING count(stars) > 0
 ORDER BY avg_stars DESC, business_id LIMIT 10
 """
+
+
+# --- approximate summaries ---------------------------------------------------------------
+
+def approx_distinct_reviewers_per_business(review: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct user ids per business id from a mergeable HLL
+    sketch (one pass, partial aggregation, so a hot business costs one
+    sketch per task).  With ``lg_k=14`` the relative error is about 1%, and
+    small counts are exact because the sketch keeps exact coupons until it
+    fills."""
+    sketch = F.hll_sketch_agg(F.col("user_id"), lg_k)
+    return review.groupBy("business_id").agg(
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("reviewers_estimate"))
+
+
+def approx_review_count_quantiles(review: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Exact number of businesses and largest review count, and approximate
+    50th/90th/99th percentiles of review rows per business (rank error at most
+    ``1 / accuracy`` of the businesses; each value occurs in the data)."""
+    counts = review.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
+    return counts.agg(F.count(F.lit(1)).alias("businesses"), F.max("n").alias("max_reviews"),
+                      q.alias("q")).select(
+        "businesses", "max_reviews", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+        F.col("q")[2].alias("p99"))

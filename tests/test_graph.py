@@ -122,3 +122,49 @@ def test_label_propagation_matches_python(spark, edges, edge_rows):
         label = new
     got = {r.node: r.community for r in graph.label_propagation_communities(edges).collect()}
     assert got == label
+
+
+def bellman_ford(rows, start):
+    nodes = {s for s, _, _ in rows} | {d for _, d, _ in rows}
+    inf = float("inf")
+    dist = {n: inf for n in nodes}
+    if start not in nodes:
+        return {}
+    dist[start] = 0
+    for _ in range(len(nodes)):
+        changed = False
+        for s, d, w in rows:
+            if dist[s] != inf and dist[s] + w < dist[d]:
+                dist[d] = dist[s] + w
+                changed = True
+        if not changed:
+            break
+    bad = {d for s, d, w in rows if dist[s] != inf and dist[s] + w < dist[d]}
+    adj = collections.defaultdict(set)
+    for s, d, _ in rows:
+        adj[s].add(d)
+    stack, seen = list(bad), set(bad)
+    while stack:
+        for v in adj[stack.pop()]:
+            if v not in seen:
+                seen.add(v)
+                stack.append(v)
+    return {n: (None if n in seen else int(dist[n]), n in seen)
+            for n in nodes if dist[n] != inf or n in seen}
+
+
+@pytest.mark.parametrize("rows,start", [
+    ([("s", "a", 4), ("s", "b", 1), ("b", "a", 2), ("a", "c", -3), ("c", "d", 0), ("x", "s", 1)], "s"),
+    ([("s", "a", 1), ("a", "b", -2), ("b", "a", 1), ("b", "c", 5), ("s", "d", 2)], "s"),
+    ([("s", "a", 1), ("a", "b", 2), ("b", "c", -4), ("c", "a", 1), ("c", "e", 1), ("s", "f", 3)], "s"),
+    ([("s", "a", 1), ("a", "a", -1), ("a", "b", 1)], "s"),
+])
+def test_shortest_paths_small(spark, rows, start):
+    got = {r.node: (r.distance, r.unbounded)
+           for r in graph.shortest_weighted_paths(spark.createDataFrame(rows, EDGE_SCHEMA), start).collect()}
+    assert got == bellman_ford(rows, start)
+
+
+def test_shortest_paths_on_table(edges, edge_rows):
+    got = {r.node: (r.distance, r.unbounded) for r in graph.shortest_weighted_paths(edges).collect()}
+    assert got == bellman_ford(edge_rows, "H0000000 ")
