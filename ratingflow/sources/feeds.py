@@ -54,3 +54,18 @@ def classify_business_lines(feed: DataFrame) -> DataFrame:
             .select(*FEED_COLUMNS, reason.alias("reason"),
                     _field(0).alias("business_id"), _field(1).alias("full_address"),
                     _field(2).alias("categories_raw")))
+
+
+def read_feed_files(spark, paths) -> DataFrame:
+    """Raw dropped text files as feed rows ``file_name, line_no, received_at,
+    line``: one row per line, numbered from 1, the file's modification time
+    as its arrival.  Each file is read whole by one task (dropped files are
+    small), so line numbers are exact; a final carriage return stays on its
+    line for the validation to see."""
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"), "value")
+    body = F.regexp_replace("value", r"\n\z", "")
+    lines = files.select("file_name", "received_at",
+                         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "line")
