@@ -8,6 +8,7 @@ from ratingflow.operators.aggregates import (
     group_sum,
     one_row_per_key,
 )
+from ratingflow.operators.columns import cast_columns, concat_columns, parse_list_column, trim_columns
 from ratingflow.operators.filters import (
     drop_undefined,
     explode_list,
@@ -32,6 +33,8 @@ from ratingflow.operators.ranking import (
 
 __all__ = [
     "broadcast_if_small",
+    "cast_columns",
+    "concat_columns",
     "broadcast_semi_join",
     "distinct_rows",
     "distinct_values",
@@ -47,9 +50,11 @@ __all__ = [
     "inner_join",
     "lookup_join",
     "one_row_per_key",
+    "parse_list_column",
     "project",
     "sort_by_key",
     "sort_by_value",
     "top_k",
     "top_k_per_group",
+    "trim_columns",
 ]

@@ -21,6 +21,7 @@ from ratingflow.operators import (
     broadcast_if_small,
     broadcast_semi_join,
     distinct_rows,
+    distinct_values,
     drop_undefined,
     enrich_top_k,
     explode_list,
@@ -29,9 +30,11 @@ from ratingflow.operators import (
     global_positions,
     group_mean,
     group_mean_distinct,
+    inner_join,
     lookup_join,
     one_row_per_key,
     top_k,
+    trim_columns,
 )
 from ratingflow.plans.sql_parts import ONE_BUSINESS_SQL, category_items_sql, trim_control_sql
 
@@ -182,7 +185,7 @@ FROM (SELECT business_id, avg(stars) AS avg_stars FROM review
 
 
 def reviewed_business_ids(review: DataFrame) -> DataFrame:
-    return review.select("business_id").distinct()
+    return distinct_values(review, "business_id")
 
 
 REVIEWED_BUSINESS_IDS_SQL = "SELECT DISTINCT business_id FROM review"
@@ -197,8 +200,8 @@ DISTINCT_REVIEWS_SQL = "SELECT DISTINCT review_id, user_id, business_id, stars F
 
 def trimmed_review_keys(review: DataFrame) -> DataFrame:
     """Review rows with user and business ids trimmed of U+0000 to U+0020."""
-    return review.select("review_id", trim_control("user_id").alias("user_id"),
-                         trim_control("business_id").alias("business_id"), "stars")
+    return trim_columns(review.select("review_id", "user_id", "business_id", "stars"),
+                        "user_id", "business_id")
 
 
 TRIMMED_REVIEW_KEYS_SQL = f"""
@@ -240,8 +243,8 @@ SELECT business_id, count(DISTINCT user_id) AS reviewers FROM review GROUP BY bu
 
 def review_business_pairs(business: DataFrame, review: DataFrame) -> DataFrame:
     """Every (review row, business row) pair with equal business id."""
-    return review.join(business.select("business_id", "full_address", "categories_raw"),
-                       "business_id", "inner").select(
+    return inner_join(review, business.select("business_id", "full_address", "categories_raw"),
+                      "business_id").select(
         "review_id", "user_id", "business_id", "stars", "full_address", "categories_raw")
 
 
@@ -346,7 +349,9 @@ def area_reviews_distinct(business: DataFrame, review: DataFrame,
 
     Matching business rows join reviews on the exact id (every pair kept), the
     five-column combinations are de-duplicated, then sorted by business id
-    before the id is dropped.
+    before the id is dropped.  Order within one business is free, so user and
+    stars break ties: the range sort can then split a business that holds a
+    large share of the reviews over several tasks.
     """
     matching = filter_regex(business.select("business_id", "full_address", "categories_raw"),
                             "full_address", pattern)
@@ -354,7 +359,7 @@ def area_reviews_distinct(business: DataFrame, review: DataFrame,
         broadcast_if_small(matching, max_broadcast_rows), "business_id", "inner")
     combos = distinct_rows(pairs.select("business_id", "full_address", "categories_raw",
                                         "user_id", "stars"))
-    return combos.orderBy("business_id").select("user_id", "stars")
+    return combos.orderBy("business_id", "user_id", "stars").select("user_id", "stars")
 
 
 AREA_REVIEWS_DISTINCT_SQL = r"""

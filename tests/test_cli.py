@@ -26,7 +26,9 @@ def test_original_jobs_end_to_end(spark, out_dir):
     b = text_file(out_dir, "business.csv", ["::".join(r) for r in BUSINESS_ROWS])
     r = text_file(out_dir, "review.csv", [f"{a}::{u}::{x}::{s}" for a, u, x, s in REVIEW_ROWS])
     e = text_file(out_dir, "input.txt", ["\t".join(map(str, row)) for row in EDGE_ROWS])
-    o = lambda n: os.path.join(out_dir, n)
+    def o(name):
+        return os.path.join(out_dir, name)
+
     cli.run_categories_in_area(spark, b, o("q1"))
     assert output(o("q1")) == ["", "American (New)", "Beer", "Restaurants", "Wine & Spirits"]
     cli.run_top_rated(spark, r, o("q2"), k=2)

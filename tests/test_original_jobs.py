@@ -125,3 +125,13 @@ def test_categories_edge_cases(spark):
         "c string")
     got = [r[0] for r in df.select(category_items("c")).collect()]
     assert got == [["a", "b"], [""], [], None, ["", "Board"], ["x (y)", "z"], [""]]
+
+
+def test_column_steps(spark):
+    from ratingflow.operators import cast_columns, concat_columns, parse_list_column, trim_columns
+
+    df = spark.createDataFrame([(" b1\t", "List(a, b)", " 4 ", None)], "k string, c string, n string, x string")
+    out = parse_list_column(trim_columns(df, "k"), "c", "items")
+    out = concat_columns(cast_columns(out, {"n": "double"}), ["k", "x", "c"], " ,", "line")
+    row = out.collect()[0]
+    assert (row.k, row.items, row.n, row.line) == ("b1", ["a", "b"], 4.0, "b1 , ,List(a, b)")

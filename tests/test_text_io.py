@@ -38,6 +38,7 @@ def test_business_and_review_text_round_trip(spark, out_dir):
 
 
 def test_quotes_extra_fields_and_empty_middle_are_data(spark, out_dir):
+    # made-up business lines with a quote, a tag-like text and an extra field
     path = write_text(out_dir, "b.csv", ['x1::"12 Elm" aa:St::List(A)::extra', "x2::::List(B)"])
     got = [tuple(r) for r in read_business(spark, path).collect()]
     assert got == [("x1", '"12 Elm" aa:St', "List(A)"), ("x2", "", "List(B)")]
