@@ -1,10 +1,10 @@
 """Weighted directed graph queries over an edge table ``src, dst, weight``.
 
 Labels compare exactly (case and blanks kept).  Sums are 64-bit.  Iterative
-algorithms run one set of joins per round and checkpoint the per-node state to
-the shared folder after every round, so the lineage stays one round long and
-a lost executor recomputes at most one round.  Only per-node state is
-iterated; the edge table is scanned, never collected.
+algorithms keep the edge list in a table bucketed by node and write the
+per-node state after every round as a table bucketed the same way, in the
+shared folder: the per-round join moves no edges, the lineage stays one round
+long, and a lost executor recomputes at most one round.  Nothing is collected.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators import group_sum, sort_by_key, top_k
-from ratingflow.session import cut_lineage
+from ratingflow.session import bucketed_table, cut_lineage
 
 
 def _weight():
@@ -171,22 +171,27 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None)
 
     Min-label propagation with shortcutting: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
-    label.  Rounds stop when no label changes.
+    label.  The edge list is written once as a table bucketed by source and
+    the labels each round as a table bucketed by node, so the per-round join
+    moves no edges; only the (partially aggregated) messages shuffle.  Rounds
+    stop when no label changed.
     """
-    und = cut_lineage(undirected_pairs(edges))
-    labels = cut_lineage(nodes_of(edges).select("node", F.col("node").alias("label")))
+    und = bucketed_table(undirected_pairs(edges), "a", name="wcc-edges")
+    labels = bucketed_table(nodes_of(edges).select("node", F.col("node").alias("label")), "node",
+                            name="wcc-labels")
     rounds = 0
     while True:
         rounds += 1
-        sent = und.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label")
-        best = labels.union(sent).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.join(best.select(F.col("node").alias("label"), F.col("label").alias("label2")),
-                        "label", "left")
-        new = cut_lineage(hop.select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-                     .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        sent = und.join(labels, und["a"] == labels["node"]) \
+                  .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("cand"))
+        best = labels.join(sent, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
+        hop = best.join(best.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
+        state = bucketed_table(hop.select(
+            "node", F.least("label", F.coalesce("label2", "label")).alias("label"), "old"),
+            "node", name="wcc-labels")
+        labels = state.select("node", "label")
+        changed = state.filter(F.col("label") != F.col("old")).limit(1).count()
         if changed == 0 or (max_rounds and rounds >= max_rounds):
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
@@ -222,21 +227,24 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     ``tol`` (the remaining error is then below ``tol * d / (1 - d)``).
     Dangling mass needs no extra pass: ranks sum to one, so
     ``new = d * contributions + (1 - d * S) / N`` with S the sum of the
-    contributions.  Each round is one checkpoint and one aggregate, which also
-    measures the previous round's change.
+    contributions.  Edge shares are a table bucketed by source and ranks a
+    table bucketed by node, so each round moves only the contributions; one
+    aggregate per round sums them and measures the previous round's change.
     """
-    nodes = cut_lineage(nodes_of(edges))
-    n = nodes.count()
+    nodes = nodes_of(edges)
     w = edges.filter(F.col("weight") > 0).groupBy("src", "dst").agg(F.sum(_weight()).alias("w"))
     out = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    share = cut_lineage(w.join(out, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
+    share = bucketed_table(w.join(out, "src").select(
+        "src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "src", name="pagerank-shares")
+    ranks = bucketed_table(nodes.select("node"), "node", name="pagerank-ranks")
+    n = ranks.count()
+    ranks = ranks.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
     for _ in range(max_rounds):
-        contrib = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src") \
+        contrib = share.join(ranks, share["src"] == ranks["node"]) \
                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        raw = cut_lineage(ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                          .select("node", "rank", "prev", F.coalesce("c", F.lit(0.0)).alias("c")))
+        raw = bucketed_table(ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
+                             .select("node", "rank", "prev", F.coalesce("c", F.lit(0.0)).alias("c")),
+                             "node", name="pagerank-ranks")
         total, change = raw.agg(
             F.sum("c"), F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()
         if change is not None and change < tol:
@@ -309,14 +317,17 @@ def label_propagation_communities(edges: DataFrame, rounds: int = 5) -> DataFram
     """Communities by synchronous label propagation on the simple undirected
     graph: every round each node adopts the label most common among its
     neighbours, ties to the smallest label; isolated nodes keep their own.
-    Labels start as the node's own label; ``rounds`` rounds are run."""
-    und = cut_lineage(undirected_pairs(edges))
-    labels = cut_lineage(nodes_of(edges).select("node", F.col("node").alias("community")))
+    Labels start as the node's own label; ``rounds`` rounds are run.  The
+    edge list and the labels are tables bucketed by node, so only the votes
+    (counted partially before their shuffle) move each round."""
+    und = bucketed_table(undirected_pairs(edges), "a", name="lpa-edges")
+    labels = bucketed_table(nodes_of(edges).select("node", F.col("node").alias("community")), "node",
+                            name="lpa-labels")
     for _ in range(rounds):
-        votes = und.join(labels.withColumnRenamed("node", "a"), "a") \
-                   .groupBy(F.col("b").alias("node"), "community").agg(F.count(F.lit(1)).alias("n"))
-        best = votes.groupBy("node").agg(F.min(F.struct((-F.col("n")).alias("neg"), "community"))
-                                         .alias("best")).select("node", F.col("best.community").alias("new"))
-        labels = cut_lineage(labels.join(best, "node", "left").select(
-            "node", F.coalesce("new", "community").alias("community")))
+        votes = und.join(labels, und["a"] == labels["node"]) \
+                   .groupBy(F.col("b").alias("voter"), "community").agg(F.count(F.lit(1)).alias("n"))
+        best = votes.groupBy("voter").agg(F.min(F.struct((-F.col("n")).alias("neg"), "community"))
+                                          .alias("best")).select("voter", F.col("best.community").alias("new"))
+        labels = bucketed_table(labels.join(best, labels["node"] == best["voter"], "left").select(
+            "node", F.coalesce("new", "community").alias("community")), "node", name="lpa-labels")
     return labels

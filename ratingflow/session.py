@@ -76,3 +76,21 @@ def cut_lineage(df, eager: bool = True):
     finally:
         df.unpersist()
 
+
+
+def bucketed_table(df, column: str, buckets: int | None = None, name: str = "state"):
+    """Write ``df`` into the shared folder as a table bucketed (and sorted) by
+    ``column`` and return it read back.
+
+    Two such tables with the same bucket count join on their bucket columns
+    without a shuffle on either side, which is how iterative graph jobs keep
+    the edge list in place while only per-node state moves each round.
+    Writing the table also cuts the lineage.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, name)
+    table = f"ratingflow_{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    df.repartition(n, column).write.bucketBy(n, column).sortBy(column) \
+        .option("path", path).saveAsTable(table)
+    return spark.table(table)
