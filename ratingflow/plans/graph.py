@@ -200,19 +200,21 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None)
 
 def hop_distance_from_node(edges: DataFrame, start: str = "H0000000 ") -> DataFrame:
     """Fewest directed edges from ``start`` to every reachable node
-    (breadth-first search, one frontier join per level)."""
-    links = cut_lineage(edges.select("src", "dst").distinct())
-    frontier = cut_lineage(nodes_of(edges).filter(F.col("node") == start)
-                           .select("node", F.lit(0).alias("hops")))
+    (breadth-first search, one frontier join per level).  Links are a table
+    bucketed by source and the frontier a table bucketed by node, so a level
+    moves only the newly reached nodes."""
+    links = bucketed_table(edges.select("src", "dst").distinct(), "src", name="bfs-links")
+    frontier = bucketed_table(nodes_of(edges).filter(F.col("node") == start)
+                              .select("node", F.lit(0).alias("hops")), "node", name="bfs-frontier")
     visited = frontier
     level = 0
     while frontier.limit(1).count() > 0:
         level += 1
-        reached = links.join(frontier.select(F.col("node").alias("src")), "src") \
+        reached = links.join(frontier, links["src"] == frontier["node"]) \
                        .select(F.col("dst").alias("node")).distinct()
-        frontier = cut_lineage(reached.join(visited, "node", "left_anti")
-                               .select("node", F.lit(level).alias("hops")))
-        visited = cut_lineage(visited.union(frontier))
+        frontier = bucketed_table(reached.join(visited, "node", "left_anti")
+                                  .select("node", F.lit(level).alias("hops")), "node", name="bfs-frontier")
+        visited = bucketed_table(visited.union(frontier), "node", name="bfs-visited")
     return visited.select("node", F.col("hops").cast("int"))
 
 
@@ -271,8 +273,8 @@ def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataF
     Columns: ``node, distance, hops, unbounded`` (``hops`` is the edge count
     of the best walk found).
     """
-    links = cut_lineage(edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst")
-                        .agg(F.min(_weight()).alias("w")))
+    links = bucketed_table(edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst")
+                           .agg(F.min(_weight()).alias("w")), "src", name="paths-links")
     loops = edges.filter((F.col("src") == F.col("dst")) & (F.col("weight") < 0)).select(
         F.col("src").alias("node"))
     pair = links.alias("f").join(links.alias("b"), (F.col("f.src") == F.col("b.dst"))
@@ -286,12 +288,12 @@ def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataF
             "unbounded", F.col("unbounded") | F.coalesce("seed", F.lit(False)) | (F.col("hops") >= reachable))
         return marked.drop("seed")
 
-    state = cut_lineage(settle(nodes_of(edges).filter(F.col("node") == start).select(
+    state = bucketed_table(settle(nodes_of(edges).filter(F.col("node") == start).select(
         "node", F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("hops"),
-        F.lit(False).alias("unbounded"), F.lit(True).alias("changed"))))
+        F.lit(False).alias("unbounded"), F.lit(True).alias("changed"))), "node", name="paths-state")
     while state.filter("changed").limit(1).count() > 0:
-        frontier = state.filter("changed").select(F.col("node").alias("src"), "distance", "hops", "unbounded")
-        offers = links.join(frontier, "src").select(
+        frontier = state.filter("changed")
+        offers = links.join(frontier, links["src"] == frontier["node"]).select(
             F.col("dst").alias("node"), (F.col("distance") + F.col("w")).alias("d"),
             (F.col("hops") + 1).alias("h"), F.col("unbounded").alias("u"))
         best = offers.groupBy("node").agg(F.max("u").alias("u"),
@@ -308,7 +310,7 @@ def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataF
             (was_unbounded | newly_unbounded).alias("unbounded"),
             (better | newly_unbounded).alias("changed"))
         # a node can only be newly marked by settle() in the round it changed
-        state = cut_lineage(settle(nxt))
+        state = bucketed_table(settle(nxt), "node", name="paths-state")
     return state.select("node", F.when(~F.col("unbounded"), F.col("distance")).alias("distance"),
                         F.col("hops").cast("int"), "unbounded")
 
