@@ -158,7 +158,8 @@ def feed_file_summary(feed: DataFrame, folder: str = "incoming/reviews/") -> Dat
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"))
     file_date = file_date_from_path(F.col("file_name"), folder)
-    micros = F.unix_micros("received_at") - F.unix_micros(F.to_timestamp(file_date))
+    # instants and calendar days as epoch numbers: independent of the session time zone
+    micros = F.unix_micros("received_at") - F.unix_date(file_date).cast("bigint") * F.lit(86_400_000_000)
     return per_file.select(
         "file_name", file_date.alias("file_date"), "received_at",
         F.floor(micros / F.lit(86_400_000_000)).cast("int").alias("delay_days"),

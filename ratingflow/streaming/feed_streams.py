@@ -148,12 +148,14 @@ def start_daily_feed_volume(feed_stream: DataFrame, out_dir: str, checkpoint: st
     day's window state is dropped once its lateness has passed; late lines
     are counted apart, never reopening a window.  Returns both queries."""
     rows = valid_feed_reviews(feed_stream).withColumn("file_date", file_date_from_path("file_name"))
-    deadline = F.to_timestamp(F.date_add("file_date", lateness_days + 1))
-    tagged = rows.withColumn("on_time", F.col("received_at") < deadline) \
-                 .withColumn("file_ts", F.to_timestamp("file_date"))
+    # epoch microseconds of file_date + lateness + 1 day, 00:00 UTC, whatever the session zone
+    deadline = (F.unix_date("file_date").cast("bigint") + lateness_days + 1) * F.lit(86_400_000_000)
+    tagged = rows.withColumn("on_time", F.unix_micros("received_at") < deadline) \
+                 .withColumn("file_ts", F.timestamp_seconds(F.unix_date("file_date").cast("bigint") * 86_400))
     on_time = tagged.filter("on_time").withWatermark("file_ts", f"{lateness_days} days") \
         .groupBy(F.window("file_ts", "1 day")).agg(F.count(F.lit(1)).alias("lines")) \
-        .select(F.to_date(F.col("window.start")).alias("file_date"), "lines")
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86_400).cast("int"))
+                .alias("file_date"), "lines")
     late = tagged.filter(~F.col("on_time")).groupBy("file_date").agg(F.count(F.lit(1)).alias("lines"))
     q1 = _writer(on_time, f"{checkpoint}/on_time", "update", available_now).foreachBatch(
         lambda df, b: versions.write_batch(df, f"{out_dir}/on_time", b)).start()

@@ -116,3 +116,22 @@ def test_feed_file_summary(spark):
     row = feeds.feed_file_summary(feed).collect()[0]
     assert (row.file_date, row.delay_days, row.lines, row.valid_lines, row.is_retry) == (
         dt.date(2025, 2, 26), 3, 3, 1, True)
+
+
+def test_day_arithmetic_ignores_session_time_zone(spark, data_root, out_dir):
+    from ratingflow.streaming import feed_streams as S
+    from tests.compare import assert_same_rows, duck
+
+    d = os.path.join(data_root, "sf0.01")
+    feed = spark.read.parquet(os.path.join(d, "review_feed.parquet"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(feeds.feed_file_summary(feed), duck(d), feeds.FEED_FILE_SUMMARY_SQL)
+        stream = S.read_parquet_stream(spark, os.path.join(d, "review_feed.parquet"), S.FEED_SCHEMA)
+        for q in S.start_daily_feed_volume(stream, f"{out_dir}/daily", f"{out_dir}/ckpt"):
+            q.awaitTermination()
+        assert_same_rows(S.read_daily_feed_volume(spark, f"{out_dir}/daily"), duck(d),
+                         S.STREAMING_DAILY_FEED_VOLUME_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

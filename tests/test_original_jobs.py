@@ -1,7 +1,6 @@
 """The seven original jobs on small tables whose answers are known by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratingflow.plans import graph, reviews
 from tests.fixtures import (
