@@ -192,6 +192,10 @@ def user_rating_deviation(spark, tables_dir):
     return users.user_rating_deviation(_t(spark, tables_dir, "review"))
 
 
+def business_coreview_pairs(spark, tables_dir):
+    return users.business_coreview_pairs(_t(spark, tables_dir, "review"))
+
+
 def conflicting_business_rows(spark, tables_dir):
     return quality.conflicting_business_rows(_t(spark, tables_dir, "business"))
 

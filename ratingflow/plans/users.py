@@ -117,3 +117,71 @@ FROM review r JOIN (SELECT business_id, avg(stars) AS mean FROM review
 WHERE r.stars IS NOT NULL
 GROUP BY r.user_id
 """
+
+
+def business_coreview_pairs(review: DataFrame, m: int = 3) -> DataFrame:
+    """Pairs of businesses whose reviewer sets share at least ``m`` users,
+    with the shared count and the Jaccard index, exactly.
+
+    Prefix filtering keeps frequent reviewers out of pair generation.  Users
+    are ordered by how many businesses they reviewed (rarest first).  Each
+    business keeps its ``m - 1`` most frequent reviewers apart (its suffix);
+    the rest is its prefix.  Two businesses sharing ``m`` reviewers share one
+    in their prefixes (the rarest shared reviewer has ``m - 1`` shared ones
+    after it), so candidates come only from prefix co-occurrence, and the
+    reviewer with the most businesses, a suffix member everywhere, never
+    forms a pair.  The shared count of a candidate is its prefix
+    co-occurrence count plus at most ``2 (m - 1)`` look-ups of suffix
+    reviewers in the other set.  Every step is a join or an aggregate with a
+    partial phase; skewed join keys are split by adaptive execution.
+    """
+    if m < 1:
+        raise ValueError("m must be at least 1")
+    pairs = review.select("business_id", "user_id").distinct()
+    freq = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
+    ranked = pairs.join(freq, "user_id").select("business_id", "user_id",
+                                               F.struct("f", "user_id").alias("key"))
+    sizes = pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("size"))
+    # the m - 1 greatest keys per business, peeled one aggregate at a time
+    suffix = None
+    rest = ranked
+    for _ in range(m - 1):
+        top = rest.groupBy("business_id").agg(F.max("key").alias("key"))
+        suffix = top if suffix is None else suffix.unionByName(top)
+        rest = rest.join(top, ["business_id", "key"], "left_anti")
+    prefix = rest.join(sizes.filter(F.col("size") >= m), "business_id", "left_semi") \
+                 .select("business_id", "user_id")
+    a = prefix.select(F.col("business_id").alias("business_a"), "user_id")
+    b = prefix.select(F.col("business_id").alias("business_b"), "user_id")
+    candidates = a.join(b, "user_id").filter(F.col("business_a") < F.col("business_b")) \
+                  .groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias("in_prefix"))
+    if suffix is None:
+        suffix = ranked.limit(0).select("business_id", "key")
+    suffix_users = suffix.select("business_id", F.col("key.user_id").alias("user_id"))
+    looked_a = candidates.join(suffix_users.withColumnRenamed("business_id", "business_a"), "business_a") \
+        .join(pairs.withColumnRenamed("business_id", "business_b"), ["business_b", "user_id"], "left_semi")
+    looked_b = candidates.join(suffix_users.withColumnRenamed("business_id", "business_b"), "business_b") \
+        .join(pairs.withColumnRenamed("business_id", "business_a"), ["business_a", "user_id"], "left_semi")
+    in_suffix = looked_a.select("business_a", "business_b", "user_id").unionByName(
+        looked_b.select("business_a", "business_b", "user_id")).distinct() \
+        .groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias("in_suffix"))
+    shared = candidates.join(in_suffix, ["business_a", "business_b"], "left").select(
+        "business_a", "business_b",
+        (F.col("in_prefix") + F.coalesce("in_suffix", F.lit(0))).alias("shared_users"))
+    sa = sizes.select(F.col("business_id").alias("business_a"), F.col("size").alias("size_a"))
+    sb = sizes.select(F.col("business_id").alias("business_b"), F.col("size").alias("size_b"))
+    return shared.filter(F.col("shared_users") >= m).join(sa, "business_a").join(sb, "business_b").select(
+        "business_a", "business_b", "shared_users",
+        (F.col("shared_users") / (F.col("size_a") + F.col("size_b") - F.col("shared_users"))).alias("jaccard"))
+
+
+BUSINESS_COREVIEW_PAIRS_SQL = """
+WITH p AS (SELECT DISTINCT business_id, user_id FROM review),
+s AS (SELECT business_id, count(*) AS n FROM p GROUP BY business_id)
+SELECT a.business_id AS business_a, b.business_id AS business_b, count(*) AS shared_users,
+       count(*) / (sa.n + sb.n - count(*)) AS jaccard
+FROM p a JOIN p b ON a.user_id = b.user_id AND a.business_id < b.business_id
+JOIN s sa ON sa.business_id = a.business_id JOIN s sb ON sb.business_id = b.business_id
+GROUP BY a.business_id, b.business_id, sa.n, sb.n
+HAVING count(*) >= 3
+"""

@@ -61,6 +61,7 @@ CASES = [
     ("reviewer_url_mismatch", users.reviewer_url_mismatch, [U], users.REVIEWER_URL_MISMATCH_SQL, False),
     ("area_reviews_with_names", users.area_reviews_with_names, [B, R, U], users.AREA_REVIEWS_WITH_NAMES_SQL, False),
     ("user_rating_deviation", users.user_rating_deviation, [R], users.USER_RATING_DEVIATION_SQL, False),
+    ("business_coreview_pairs", users.business_coreview_pairs, [R], users.BUSINESS_COREVIEW_PAIRS_SQL, False),
     ("conflicting_business_rows", quality.conflicting_business_rows, [B], quality.CONFLICTING_BUSINESS_ROWS_SQL, False),
     ("repeated_review_ids", quality.repeated_review_ids, [R], quality.REPEATED_REVIEW_IDS_SQL, False),
     ("malformed_category_lists", quality.malformed_category_lists, [B], quality.MALFORMED_CATEGORY_LISTS_SQL, False),
