@@ -307,6 +307,10 @@ def rating_baseline_predictions(spark, tables_dir):
     return models.rating_baseline_predictions(_t(spark, tables_dir, "review"))
 
 
+def user_business_recommendations(spark, tables_dir):
+    return models.user_business_recommendations(_t(spark, tables_dir, "review"))
+
+
 def high_rating_classifier(spark, tables_dir):
     return models.high_rating_classifier(_t(spark, tables_dir, "business"), _t(spark, tables_dir, "review"))
 

@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.recommendation import ALS
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.text import category_items, state_code
+from ratingflow.operators import global_positions, top_k_per_group
 from ratingflow.plans.reviews import business_one_per_id, rated_means
+from ratingflow.plans.users import business_coreview_pairs
 
 
 def rating_baseline_predictions(review: DataFrame, business_damping: float = 25.0,
@@ -114,3 +117,41 @@ def business_category_clusters(business: DataFrame, k: int = 8, seed: int = 7,
     empty = feats.filter(F.size("categories") == 0).select(
         "business_id", F.lit(-1).alias("cluster"), "categories")
     return clustered.unionByName(empty)
+
+
+def _dense_ids(values: DataFrame, col: str, alias: str) -> DataFrame:
+    """Number the distinct values of ``col`` 0, 1, 2, ... (range sort and
+    per-partition offsets; no single-task window)."""
+    distinct = values.select(col).distinct()
+    numbered = global_positions(distinct, [F.col(col).asc()], position="_pos")
+    return numbered.select(col, (F.col("_pos") - 1).cast("int").alias(alias))
+
+
+def user_business_recommendations(review: DataFrame, k: int = 10, m: int = 3, rank: int = 10,
+                                  max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
+    """For each user, the k businesses they have not reviewed with the highest
+    predicted stars, among the businesses that share at least ``m`` reviewers
+    with one they did review.
+
+    Predictions come from an ALS matrix-factorisation model fitted on the
+    rated reviews.  Candidates come from the co-review graph
+    (``business_coreview_pairs``), so each user is scored against the
+    neighbourhood of their own businesses, never against every business.
+    Columns: ``user_id, position, business_id, predicted_stars``.
+    """
+    rated = review.filter(F.col("stars").isNotNull()).select("user_id", "business_id", "stars")
+    users = _dense_ids(rated, "user_id", "user")
+    items = _dense_ids(rated, "business_id", "item")
+    train = rated.join(users, "user_id").join(items, "business_id")
+    model = ALS(userCol="user", itemCol="item", ratingCol="stars", rank=rank, maxIter=max_iter,
+                regParam=reg, seed=seed, coldStartStrategy="drop").fit(train)
+    seen = review.select("user_id", "business_id").distinct()
+    links = business_coreview_pairs(review, m)
+    near = links.select(F.col("business_a").alias("business_id"), F.col("business_b").alias("candidate")) \
+        .unionByName(links.select(F.col("business_b").alias("business_id"), F.col("business_a").alias("candidate")))
+    candidates = seen.join(near, "business_id").select("user_id", F.col("candidate").alias("business_id")) \
+        .distinct().join(seen, ["user_id", "business_id"], "left_anti")
+    scored = model.transform(candidates.join(users, "user_id").join(items, "business_id")) \
+        .select("user_id", "business_id", F.col("prediction").cast("double").alias("predicted_stars"))
+    top = top_k_per_group(scored, "user_id", "predicted_stars", "business_id", k)
+    return top.select("user_id", "position", "business_id", "predicted_stars")
