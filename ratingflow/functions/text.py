@@ -21,7 +21,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # State code at the end of an address: a comma, whitespace, two capitals, a
 # blank, then no further comma up to the end ("..., CA 94305").
-STATE_PATTERN = r",\s+([A-Z]{2}) [^,]*$"
+STATE_PATTERN = r",\s+([A-Z]{2}) [^,]*\z"
 
 
 def _col(c) -> Column:
@@ -77,9 +77,9 @@ def state_code(address) -> Column:
 def url_user(url) -> Column:
     """The user id named by ``userid=`` in a profile link, up to ``&`` or the end."""
     url = _col(url)
-    after = F.substring_index(url, "userid=", -1)
-    value = F.substring_index(after, "&", 1)
-    return F.when(F.instr(url, "userid=") > 0, value)
+    at = F.instr(url, "userid=")
+    after = F.substr(url, at + F.lit(len("userid=")), F.length(url))
+    return F.when(at > 0, F.substring_index(after, "&", 1))
 
 
 def file_date_from_path(path, folder: str = "incoming/reviews/") -> Column:

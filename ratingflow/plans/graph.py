@@ -240,6 +240,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
         "src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "src", name="pagerank-shares")
     ranks = bucketed_table(nodes.select("node"), "node", name="pagerank-ranks")
     n = ranks.count()
+    if n == 0:
+        return ranks.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = ranks.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
     for _ in range(max_rounds):
         contrib = share.join(ranks, share["src"] == ranks["node"]) \

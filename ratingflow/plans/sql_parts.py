@@ -1,8 +1,8 @@
-"""DuckDB SQL fragments shared by the reference SQL of several queries.
+"""DuckDB SQL fragments shared by the result-stating SQL of several queries.
 
-The reference SQL states what a query returns over tables registered as views
-under their own names; tests run it in DuckDB and compare with the Spark
-result.
+Next to most queries sits a SQL text that states what the query returns over
+tables registered as views under their own names; tests run it in DuckDB and
+compare it with the Spark result.
 """
 
 # Trim of characters U+0000 to U+0020 at both ends.

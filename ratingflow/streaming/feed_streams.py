@@ -8,9 +8,10 @@ nothing: the built-in file sink for appends, and for updates a batch log in
 which each attempt writes a new folder and readers take one committed attempt
 per batch (``sources.versions``).
 
-Each ``start_*`` function starts a query and returns the ``StreamingQuery``;
-each ``read_*`` function reads the final table from the outputs; ``run_*``
-does both, processing everything available and stopping (for scheduled runs).
+Each ``start_*`` function starts a query and returns the ``StreamingQuery``
+(by default with the available-now trigger: process what has arrived, then
+stop, as a scheduled run does; pass ``available_now=False`` to keep it
+running); each ``read_*`` function reads the final table from the outputs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from ratingflow.sources import versions
 from ratingflow.sources.feeds import classify_review_lines
 
 REVIEW_FIELDS = ["review_id", "user_id", "business_id", "stars"]
+FEED_SCHEMA = schemas.FEED
+EDGE_SCHEMA = schemas.EDGES
 
 
 # --- sources --------------------------------------------------------------------------
@@ -55,12 +58,6 @@ def valid_feed_reviews(feed: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isNull()).select(*REVIEW_FIELDS, "file_name", "line_no", "received_at")
 
 
-def _run(query, trigger_once: bool = True):
-    if trigger_once:
-        query.awaitTermination()
-    return query
-
-
 def _writer(df: DataFrame, checkpoint: str, mode: str, available_now: bool):
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if available_now else w
@@ -247,10 +244,6 @@ def read_review_upsert(spark: SparkSession, review: DataFrame, out_dir: str) ->
     return kept.unionByName(latest)
 
 
-FEED_SCHEMA = schemas.FEED
-EDGE_SCHEMA = schemas.EDGES
-
-
 # --- what the final tables hold, as DuckDB SQL over the batch tables ----------------------------
 
 _VALID_FEED_SQL = f"(SELECT * FROM ({REVIEW_FEED_CLASSIFIED_SQL}) WHERE reason IS NULL)"
@@ -289,3 +282,9 @@ GROUP BY business_id ORDER BY avg_stars DESC, business_id LIMIT 10
 """
 
 STREAMING_REVIEW_UPSERT_SQL = UPSERT_REVIEWS_SQL
+
+
+def compact_review_upsert(spark: SparkSession, review: DataFrame, out_dir: str, table_dir: str) -> str:
+    """Fold the change log into the review table: publish the merged table as
+    one new complete version (readers of ``table_dir`` switch to it at once)."""
+    return versions.publish(read_review_upsert(spark, review, out_dir), table_dir)

@@ -1,4 +1,4 @@
-"""Helpers: run reference SQL in DuckDB and compare with a Spark result."""
+"""Helpers: run a query's result-stating SQL in DuckDB and compare with the Spark result."""
 
 from __future__ import annotations
 

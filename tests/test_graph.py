@@ -10,9 +10,9 @@ from ratingflow.plans import graph
 from tests.fixtures import EDGE_SCHEMA
 
 
-@pytest.fixture(scope="module")
-def edges(spark, data_root):
-    return spark.read.parquet(os.path.join(data_root, "sf0.01", "edges.parquet"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def edges(spark, data_root, request):
+    return spark.read.parquet(os.path.join(data_root, request.param, "edges.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -168,3 +168,10 @@ def test_shortest_paths_small(spark, rows, start):
 def test_shortest_paths_on_table(edges, edge_rows):
     got = {r.node: (r.distance, r.unbounded) for r in graph.shortest_weighted_paths(edges).collect()}
     assert got == bellman_ford(edge_rows, "H0000000 ")
+
+
+def test_empty_graph(spark):
+    empty = spark.createDataFrame([], EDGE_SCHEMA)
+    for fn in [graph.weighted_pagerank, graph.weakly_connected_components, graph.hop_distance_from_node,
+               graph.label_propagation_communities, graph.node_triangle_counts, graph.shortest_weighted_paths]:
+        assert fn(empty).count() == 0

@@ -134,3 +134,16 @@ def test_column_steps(spark):
     out = concat_columns(cast_columns(out, {"n": "double"}), ["k", "x", "c"], " ,", "line")
     row = out.collect()[0]
     assert (row.k, row.items, row.n, row.line) == ("b1", ["a", "b"], 4.0, "b1 , ,List(a, b)")
+
+
+def test_url_user_and_state_code(spark):
+    from ratingflow.functions.text import state_code, url_user
+
+    # made-up profile links and addresses
+    df = spark.createDataFrame(
+        [("https://x/u?userid=abc&y=userid=def", "1 A StTown, CA 94000"),
+         ("https://x/u?id=abc", "2 B St, Town, NY 10001"),
+         (None, "3 C StTown,  TX 75001 Suite, 9"),
+         ("https://x/u?userid=", None)], "url string, address string")
+    got = [(r[0], r[1]) for r in df.select(url_user("url"), state_code("address")).collect()]
+    assert got == [("abc", "CA"), (None, "NY"), (None, None), ("", None)]

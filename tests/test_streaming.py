@@ -78,3 +78,13 @@ def test_area_feed_and_in_weight(spark, tables, out_dir):
     edges = S.read_parquet_stream(spark, os.path.join(tables, "edges.parquet"), S.EDGE_SCHEMA)
     S.start_in_weight(edges, f"{out_dir}/inw", f"{out_dir}/inw_ckpt").awaitTermination()
     assert_same_rows(S.read_in_weight(spark, f"{out_dir}/inw"), duck(tables), S.STREAMING_IN_WEIGHT_SQL)
+
+
+def test_upsert_compaction_publishes_merged_version(spark, tables, out_dir):
+    from ratingflow.sources import load_table, versions
+
+    review = load_table(spark, tables, "review")
+    stream = S.read_parquet_stream(spark, os.path.join(tables, "review_feed.parquet"), S.FEED_SCHEMA)
+    S.start_review_upsert(stream, f"{out_dir}/up", f"{out_dir}/ckpt").awaitTermination()
+    S.compact_review_upsert(spark, review, f"{out_dir}/up", f"{out_dir}/table")
+    assert_same_rows(versions.read_current(spark, f"{out_dir}/table"), duck(tables), S.STREAMING_REVIEW_UPSERT_SQL)
