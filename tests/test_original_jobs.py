@@ -147,3 +147,16 @@ def test_url_user_and_state_code(spark):
          ("https://x/u?userid=", None)], "url string, address string")
     got = [(r[0], r[1]) for r in df.select(url_user("url"), state_code("address")).collect()]
     assert got == [("abc", "CA"), (None, "NY"), (None, None), ("", None)]
+
+
+def test_details_winners_equal_ranking(spark, data_root):
+    import os
+
+    from ratingflow.sources import load_table
+
+    d = os.path.join(data_root, "sf0.01")
+    business, review = load_table(spark, d, "business"), load_table(spark, d, "review")
+    for k in (1, 10, 50):
+        ranked = [r.business_id for r in reviews.top_rated(review, k).collect()]
+        detailed = [r.business_id for r in reviews.top_rated_details(business, review, k).collect()]
+        assert ranked == detailed and len(ranked) == k
