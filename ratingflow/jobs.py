@@ -204,6 +204,10 @@ def repeated_review_ids(spark, tables_dir):
     return quality.repeated_review_ids(_t(spark, tables_dir, "review"))
 
 
+def reviews_without_reviewer(spark, tables_dir):
+    return quality.reviews_without_reviewer(_t(spark, tables_dir, "review"), _t(spark, tables_dir, "reviewer"))
+
+
 def malformed_category_lists(spark, tables_dir):
     return quality.malformed_category_lists(_t(spark, tables_dir, "business"))
 
@@ -268,6 +272,14 @@ def load_business_feed(spark, tables_dir):
     return feeds.load_business_feed(_t(spark, tables_dir, "business_feed"))
 
 
+def business_feed_rejects(spark, tables_dir):
+    return feeds.business_feed_rejects(_t(spark, tables_dir, "business_feed"))
+
+
+def redelivered_feed_files(spark, tables_dir):
+    return feeds.redelivered_feed_files(_t(spark, tables_dir, "review_feed"))
+
+
 def upsert_business(spark, tables_dir):
     return feeds.upsert_business(_t(spark, tables_dir, "business"), _t(spark, tables_dir, "business_feed"))
 

@@ -70,6 +70,52 @@ def business_feed_rejects(feed: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isNotNull()).select(*PROVENANCE, "line", "reason")
 
 
+BUSINESS_FEED_REJECTS_SQL = f"""
+SELECT file_name, line_no, received_at, line, reason
+FROM ({BUSINESS_FEED_CLASSIFIED_SQL}) WHERE reason IS NOT NULL
+"""
+
+
+def redelivered_feed_files(feed: DataFrame, suffix: str = ".retry") -> DataFrame:
+    """Every re-delivered file (name ending in ``suffix``) against its original:
+    arrival of both, hours between them, line counts, and whether the copy's
+    lines equal the original's line for line.  Only re-delivered files and
+    their originals are compared (a semi join on the original names), and
+    lines are matched on (original name, line number)."""
+    retry = feed.filter(F.col("file_name").endswith(suffix)).select(
+        F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})").alias("original"),
+        "line_no", F.col("received_at").alias("t_retry"), F.col("line").alias("l_retry"))
+    names = retry.select("original").distinct()
+    orig = feed.join(names, feed["file_name"] == names["original"], "left_semi").select(
+        F.col("file_name").alias("original"), "line_no", F.col("received_at").alias("t_orig"),
+        F.col("line").alias("l_orig"))
+    both = retry.join(orig, ["original", "line_no"], "full_outer")
+    per_file = both.groupBy("original").agg(
+        F.min("t_orig").alias("original_received_at"), F.min("t_retry").alias("retry_received_at"),
+        F.count("l_orig").alias("original_lines"), F.count("l_retry").alias("retry_lines"),
+        F.count(F.when(~F.col("l_orig").eqNullSafe(F.col("l_retry")), 1)).alias("differing"))
+    hours = (F.unix_micros("retry_received_at") - F.unix_micros("original_received_at")) / F.lit(3_600_000_000)
+    return per_file.select(
+        F.col("original").alias("file_name"), "original_received_at", "retry_received_at",
+        hours.alias("hours_later"), "original_lines", "retry_lines",
+        ((F.col("differing") == 0) & (F.col("original_lines") > 0)).alias("identical"))
+
+
+REDELIVERED_FEED_FILES_SQL = """
+WITH r AS (SELECT substr(file_name, 1, length(file_name) - 6) AS original, line_no,
+                  received_at AS t_retry, line AS l_retry
+           FROM review_feed WHERE ends_with(file_name, '.retry')),
+o AS (SELECT file_name AS original, line_no, received_at AS t_orig, line AS l_orig
+      FROM review_feed WHERE file_name IN (SELECT original FROM r)),
+b AS (SELECT * FROM r FULL OUTER JOIN o USING (original, line_no))
+SELECT original AS file_name, min(t_orig) AS original_received_at, min(t_retry) AS retry_received_at,
+       (epoch_us(min(t_retry)) - epoch_us(min(t_orig))) / 3600000000 AS hours_later,
+       count(l_orig) AS original_lines, count(l_retry) AS retry_lines,
+       count(*) FILTER (WHERE l_orig IS DISTINCT FROM l_retry) = 0 AND count(l_orig) > 0 AS identical
+FROM b GROUP BY original
+"""
+
+
 def read_review_files_strict(feed: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
     """Typed rows of the chosen files if every line is a valid review line.
 

@@ -50,3 +50,16 @@ SELECT business_id, categories_raw FROM business
 WHERE categories_raw IS NULL OR NOT starts_with(categories_raw, 'List(')
    OR NOT ends_with(categories_raw, ')')
 """
+
+
+def reviews_without_reviewer(review: DataFrame, reviewer: DataFrame) -> DataFrame:
+    """Review rows whose user id matches no reviewer row exactly."""
+    return review.select("review_id", "user_id", "business_id", "stars").join(
+        reviewer.select("user_id"), "user_id", "left_anti").select(
+        "review_id", "user_id", "business_id", "stars")
+
+
+REVIEWS_WITHOUT_REVIEWER_SQL = """
+SELECT review_id, user_id, business_id, stars FROM review
+WHERE user_id NOT IN (SELECT user_id FROM reviewer)
+"""

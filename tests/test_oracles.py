@@ -74,6 +74,10 @@ CASES = [
     ("load_review_feed", feeds.load_review_feed, [RF], feeds.LOAD_REVIEW_FEED_SQL, False),
     ("review_feed_rejects", feeds.review_feed_rejects, [RF], feeds.REVIEW_FEED_REJECTS_SQL, False),
     ("load_business_feed", feeds.load_business_feed, [BF], feeds.LOAD_BUSINESS_FEED_SQL, False),
+    ("business_feed_rejects", feeds.business_feed_rejects, [BF], feeds.BUSINESS_FEED_REJECTS_SQL, False),
+    ("redelivered_feed_files", feeds.redelivered_feed_files, [RF], feeds.REDELIVERED_FEED_FILES_SQL, False),
+    ("reviews_without_reviewer", quality.reviews_without_reviewer, [R, U], quality.REVIEWS_WITHOUT_REVIEWER_SQL,
+     False),
     ("upsert_business", feeds.upsert_business, [B, BF], feeds.UPSERT_BUSINESS_SQL, False),
     ("upsert_reviews", feeds.upsert_reviews, [R, RF], feeds.UPSERT_REVIEWS_SQL, False),
     ("feed_file_summary", feeds.feed_file_summary, [RF], feeds.FEED_FILE_SUMMARY_SQL, False),
