@@ -221,7 +221,7 @@ def hop_distance_from_node(edges: DataFrame, start: str = "H0000000 ") -> DataFr
 # --- ranking and communities ---------------------------------------------------
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-                      max_rounds: int = 1000) -> DataFrame:
+                      max_rounds: int = 1000, extrapolate_every: int = 10) -> DataFrame:
     """PageRank with rank passed along positive-weight edges in proportion to
     weight; rank of nodes without positive out-weight is spread evenly.
 
@@ -232,6 +232,12 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     contributions.  Edge shares are a table bucketed by source and ranks a
     table bucketed by node, so each round moves only the contributions; one
     aggregate per round sums them and measures the previous round's change.
+
+    Every ``extrapolate_every`` rounds the last four iterates are combined by
+    quadratic extrapolation (Kamvar et al., 2003), which removes the slowest
+    error components and roughly halves the rounds; power iteration then
+    continues from the combined vector, so the stopping rule, and with it the
+    accuracy, is unchanged.  ``extrapolate_every=0`` turns this off.
     """
     nodes = nodes_of(edges)
     w = edges.filter(F.col("weight") > 0).groupBy("src", "dst").agg(F.sum(_weight()).alias("w"))
@@ -242,23 +248,55 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     n = ranks.count()
     if n == 0:
         return ranks.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = ranks.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
-    for _ in range(max_rounds):
+    empty = F.lit(None).cast("double")
+    ranks = ranks.select("node", F.lit(1.0 / n).alias("rank"), empty.alias("h1"), empty.alias("h2"),
+                         empty.alias("h3"))
+    steps = 0
+    for rounds in range(1, max_rounds + 1):
         contrib = share.join(ranks, share["src"] == ranks["node"]) \
                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         raw = bucketed_table(ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
-                             .select("node", "rank", "prev", F.coalesce("c", F.lit(0.0)).alias("c")),
+                             .select("node", "rank", "h1", "h2", F.coalesce("c", F.lit(0.0)).alias("c")),
                              "node", name="pagerank-ranks")
         total, change = raw.agg(
-            F.sum("c"), F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()
+            F.sum("c"), F.max(F.abs(F.col("rank") - F.col("h1")) / F.col("rank"))).first()
         if change is not None and change < tol:
             break
         base = (1.0 - damping * (total or 0.0)) / n
         ranks = raw.select("node", (F.lit(damping) * F.col("c") + F.lit(base)).alias("rank"),
-                           F.col("rank").alias("prev"))
+                           F.col("rank").alias("h1"), F.col("h1").alias("h2"), F.col("h2").alias("h3"))
+        steps += 1
+        if extrapolate_every and rounds % extrapolate_every == 0 and steps >= 3:
+            combined = _quadratic_extrapolation(ranks)
+            if combined is not None:
+                ranks = combined.select("node", "rank", empty.alias("h1"), empty.alias("h2"), empty.alias("h3"))
+                steps = 0
     return ranks.select("node", "rank")
 
 
+def _quadratic_extrapolation(ranks: DataFrame):
+    """Combine iterates x0..x3 (columns h3, h2, h1, rank) as
+    ``b0 x1 + b1 x2 + b2 x3`` with the b fitted by least squares on the
+    differences (five inner products, one aggregate); None when the fit is
+    degenerate."""
+    y1 = F.col("h2") - F.col("h3")
+    y2 = F.col("h1") - F.col("h3")
+    y3 = F.col("rank") - F.col("h3")
+    a11, a12, a22, b1, b2 = ranks.agg(F.sum(y1 * y1), F.sum(y1 * y2), F.sum(y2 * y2),
+                                      F.sum(y1 * y3), F.sum(y2 * y3)).first()
+    det = (a11 or 0.0) * (a22 or 0.0) - (a12 or 0.0) ** 2
+    if not det or abs(det) <= 1e-12 * max(abs(a11 * a22), 1e-300):
+        return None
+    g1 = -(b1 * a22 - b2 * a12) / det
+    g2 = -(a11 * b2 - a12 * b1) / det
+    beta0, beta1, beta2 = g1 + g2 + 1.0, g2 + 1.0, 1.0
+    scale = beta0 + beta1 + beta2
+    if abs(scale) < 1e-12:
+        return None
+    combined = (F.lit(beta0) * F.col("h2") + F.lit(beta1) * F.col("h1") + F.lit(beta2) * F.col("rank")) / F.lit(scale)
+    return ranks.withColumn("rank", combined)
+
+
 def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataFrame:
     """Least total edge weight from ``start`` to every node reachable from it.
 
