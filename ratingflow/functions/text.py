@@ -17,7 +17,7 @@ CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 
 # A decimal number: optional sign, digits with optional point and fraction
 # (or a point and fraction alone), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # State code at the end of an address: a comma, whitespace, two capitals, a
 # blank, then no further comma up to the end ("..., CA 94305").
