@@ -119,7 +119,8 @@ COMMANDS = {
 }
 
 
-def main(argv=None) -> None:
+def parse_command(argv=None):
+    """The entry point and keyword arguments named by a command line."""
     parser = argparse.ArgumentParser(prog="ratingflow")
     sub = parser.add_subparsers(dest="command", required=True)
     for name, (_, required, optional) in COMMANDS.items():
@@ -129,8 +130,12 @@ def main(argv=None) -> None:
         for arg, kind in optional.items():
             p.add_argument(f"--{arg.replace('_', '-')}", type=kind)
     args = vars(parser.parse_args(argv))
-    fn, required, optional = COMMANDS[args.pop("command")]
-    kwargs = {k: v for k, v in args.items() if v is not None}
+    fn = COMMANDS[args.pop("command")][0]
+    return fn, {k: v for k, v in args.items() if v is not None}
+
+
+def main(argv=None) -> None:
+    fn, kwargs = parse_command(argv)
     spark = build_session("ratingflow")
     try:
         fn(spark, **kwargs)

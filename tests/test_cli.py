@@ -58,3 +58,57 @@ def test_feed_files_from_intake_folder(spark, out_dir):
     assert staged == [("r1", 4.0, 2), ("r3", 5.0, 1), ("r4", 2.0, 3)]
     reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(out_dir, "quarantine")).collect())
     assert reasons == ["bad_stars", "blank", "header"]
+
+
+def test_parse_command():
+    fn, kwargs = cli.parse_command(["top-rated", "--review", "r.csv", "--out", "o", "--k", "3"])
+    assert fn is cli.run_top_rated and kwargs == {"review": "r.csv", "out": "o", "k": 3}
+    fn, kwargs = cli.parse_command(["review-ingest", "--feed", "f", "--table", "t", "--batch-days", "7"])
+    assert fn is cli.run_review_ingest and kwargs == {"feed": "f", "table": "t", "batch_days": 7}
+
+
+def test_feed_commands(spark, data_root, out_dir):
+    from ratingflow.sources import versions
+
+    tables = os.path.join(data_root, "sf0.001")
+    feed = os.path.join(tables, "review_feed.parquet")
+    review = os.path.join(tables, "review.parquet")
+    table = os.path.join(out_dir, "review_table")
+    cli.run_upsert_reviews(spark, review, feed, table)
+    cli.run_upsert_reviews(spark, review, feed, table)
+    first, second = (spark.read.parquet(f"{table}/v{n:08d}") for n in versions.versions(spark, table))
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    ingest = os.path.join(out_dir, "ingest")
+    cli.run_review_ingest(spark, feed, ingest, batch_days=30)
+    cli.run_review_ingest(spark, feed, ingest, batch_days=30)
+    from ratingflow.plans.feeds import load_review_feed, read_ingested
+    ingested = read_ingested(spark, ingest)
+    assert ingested.count() == load_review_feed(spark.read.parquet(feed)).count()
+    cli.run_upsert_business(spark, os.path.join(tables, "business.parquet"),
+                            os.path.join(tables, "business_feed.parquet"), os.path.join(out_dir, "business_table"))
+    assert versions.versions(spark, os.path.join(out_dir, "business_table")) == [1]
+    cli.run_load_business_feed(spark, os.path.join(tables, "business_feed.parquet"),
+                               os.path.join(out_dir, "bstage"), os.path.join(out_dir, "bbad"))
+    assert spark.read.parquet(os.path.join(out_dir, "bstage")).count() > 0
+
+
+def test_strict_read_command(spark, out_dir):
+    # made-up dropped files: one clean, one with a header line
+    good = os.path.join(out_dir, "good")
+    bad = os.path.join(out_dir, "bad")
+    os.makedirs(good)
+    os.makedirs(bad)
+    with open(os.path.join(good, "rv-1.txt"), "w") as fh:
+        fh.write("r1::u1::b1::4\nr2::u2::b1::5.0\n")
+    with open(os.path.join(bad, "rv-2.txt"), "w") as fh:
+        fh.write("review_id::user_id::business_id::stars\nr3::u1::b2::5.0\n")
+    cli.run_read_review_files_strict(spark, good, os.path.join(out_dir, "good_out"))
+    assert spark.read.parquet(os.path.join(out_dir, "good_out")).count() == 2
+    dest = os.path.join(out_dir, "bad_out")
+    try:
+        cli.run_read_review_files_strict(spark, bad, dest)
+        raised = False
+    except Exception as exc:
+        raised = "rv-2.txt line 1" in str(exc)
+    assert raised
+    assert not os.path.exists(os.path.join(dest, "_SUCCESS"))
