@@ -50,3 +50,27 @@ def test_ratings_are_aggregated_before_category_join(t):
 def test_per_category_top_k_limits_before_shuffle(t):
     p = plan(categories.top_rated_per_category(t["business"], t["review"]))
     assert "WindowGroupLimit" in p
+
+
+def test_graph_round_join_moves_no_edges(spark, t):
+    from pyspark.sql import functions as F
+
+    from ratingflow.session import bucketed_table
+
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        und = bucketed_table(graph.undirected_pairs(t["edges"]), "a", name="plan-edges")
+        labels = bucketed_table(graph.nodes_of(t["edges"]).select("node", F.col("node").alias("label")),
+                                "node", name="plan-labels")
+        joined = und.join(labels, und["a"] == labels["node"])
+        p = plan(joined)
+        assert "SortMergeJoin" in p and "Exchange" not in p and "Bucketed: true" in p
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
