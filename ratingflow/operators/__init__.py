@@ -20,6 +20,7 @@ from ratingflow.operators.joins import (
     broadcast_if_small,
     broadcast_semi_join,
     enrich_top_k,
+    hot_key_join,
     inner_join,
     lookup_join,
 )
@@ -47,6 +48,7 @@ __all__ = [
     "group_mean",
     "group_mean_distinct",
     "group_sum",
+    "hot_key_join",
     "inner_join",
     "lookup_join",
     "one_row_per_key",

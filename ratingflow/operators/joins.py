@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.aggregates import one_row_per_key
+from ratingflow.session import cut_lineage
 
 # Rows a measured side may have and still be broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Rows of one key on the large side from which the key is split over sub-keys.
+DEFAULT_HOT_ROWS = 1_000_000
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
@@ -34,15 +38,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def lookup_join(left: DataFrame, dim: DataFrame, on: str, values: Sequence[str],
-                order: Sequence[str] | None = None, fill: str = "") -> DataFrame:
+                order: Sequence[str] | None = None, fill: str = "",
+                hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Left outer join from ``left`` to at most one ``dim`` row per key.
 
     Repeated dimension keys collapse to the row with the greatest ``order``
     columns (default: ``values``); missing matches and null values become
-    ``fill``.  Every left row appears exactly once.
+    ``fill``.  Every left row appears exactly once.  Keys with at least
+    ``hot_rows`` left rows are split over several tasks (``hot_key_join``);
+    ``hot_rows=None`` skips that check for a left side known to be small.
     """
     one = one_row_per_key(dim.select(on, *values), on, list(order or values))
-    joined = left.join(one, on, "left")
+    joined = left.join(one, on, "left") if hot_rows is None else hot_key_join(left, one, on, "left", hot_rows)
     return joined.select(*[c for c in left.columns],
                          *[F.coalesce(F.col(v), F.lit(fill)).alias(v) for v in values])
 
@@ -66,3 +73,31 @@ def enrich_top_k(top: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> Dat
     """Inner join of an already limited result (at most k rows) to a large
     table.  The small side is broadcast, so the large table is only scanned."""
     return dim.join(F.broadcast(top), on, "inner")
+
+
+def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
+                 hot_rows: int = DEFAULT_HOT_ROWS, salts: int | None = None) -> DataFrame:
+    """Equi-join that spreads keys holding many rows of ``big`` over several tasks.
+
+    Keys with at least ``hot_rows`` rows in ``big`` are hot; there are at most
+    ``rows(big) / hot_rows`` of them.  They are found with a partial
+    aggregate, checkpointed and broadcast.  A hot key's ``big`` rows get a
+    sub-key from a hash of the whole row (the same on every retry), and its
+    ``dim`` rows are copied once per sub-key, so the join on (key, sub-key)
+    splits it over ``salts`` tasks; other keys keep sub-key 0.  Needed where
+    ``dim`` comes from an aggregate on the key: the join then reuses that
+    partitioning and adaptive skew handling cannot split the partition.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    spark = big.sparkSession
+    n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = big.groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = cut_lineage(counts.filter(F.col("_rows") >= hot_rows).select(on, F.lit(True).alias("_hot")))
+    if hot.limit(1).count() == 0:
+        return big.join(dim, on, how)
+    hot_b = broadcast_if_small(hot)
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n))).otherwise(0)
+    b = big.join(hot_b, on, "left").withColumn("_salt", salt).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    d = dim.join(hot_b, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return b.join(d, [on, "_salt"], how).drop("_salt")

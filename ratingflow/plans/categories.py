@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.text import category_items, state_code
-from ratingflow.operators import filter_contains, top_k_per_group
+from ratingflow.operators import filter_contains, hot_key_join, top_k_per_group
+from ratingflow.operators.joins import DEFAULT_HOT_ROWS
 from ratingflow.plans.reviews import business_one_per_id, rated_means
 from ratingflow.plans.sql_parts import (
     BUSINESS_CATEGORY_SQL,
@@ -113,12 +114,13 @@ GROUP BY category
 """
 
 
-def user_category_affinity(business: DataFrame, review: DataFrame) -> DataFrame:
+def user_category_affinity(business: DataFrame, review: DataFrame,
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per (user, category): rated reviews to businesses of that category and
     their mean stars.  Reviews are first reduced to (user, business) sums."""
     per_pair = review.filter(F.col("stars").isNotNull()).groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
-    joined = per_pair.join(business_categories(business), "business_id", "inner")
+    joined = hot_key_join(per_pair, business_categories(business), "business_id", "inner", hot_rows)
     return joined.groupBy("user_id", "category").agg(
         F.sum("n").alias("reviews"), (F.sum("s") / F.sum("n")).alias("avg_stars"))
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators import group_sum, sort_by_key, top_k
+from ratingflow.operators import group_sum, hot_key_join, sort_by_key, top_k
+from ratingflow.operators.joins import DEFAULT_HOT_ROWS
 from ratingflow.session import bucketed_table, cut_lineage
 
 
@@ -128,7 +129,7 @@ WHERE f.src < f.dst
 
 # --- triangles ----------------------------------------------------------------
 
-def node_triangle_counts(edges: DataFrame) -> DataFrame:
+def node_triangle_counts(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Triangles per node of the simple undirected graph.
 
     Every undirected edge is oriented from its lower-ranked end to its
@@ -137,16 +138,21 @@ def node_triangle_counts(edges: DataFrame) -> DataFrame:
     Each oriented edge (a, b) carries the out-neighbour lists of a and b;
     their intersection lists the third corners, so every triangle is produced
     exactly once, at its lowest-ranked edge, and no pairs are enumerated.
+    Joins of edges with per-node tables split nodes that have at least
+    ``hot_rows`` edges over several tasks (``hot_key_join``).
     """
     und = undirected_pairs(edges)
     degree = und.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
     da = degree.select(F.col("a"), F.struct("deg", "a").alias("ra"))
     db = degree.select(F.col("a").alias("b"), F.struct(F.col("deg"), F.col("a")).alias("rb"))
-    oriented = und.join(da, "a").join(db, "b").filter(F.col("ra") < F.col("rb")).select("a", "b")
+    with_ra = hot_key_join(und, da, "a", "inner", hot_rows)
+    oriented = hot_key_join(with_ra, db, "b", "inner", hot_rows) \
+        .filter(F.col("ra") < F.col("rb")).select("a", "b")
     oriented = cut_lineage(oriented)
     adjacency = oriented.groupBy("a").agg(F.collect_list("b").alias("out"))
     with_a = oriented.join(adjacency, "a")
-    with_b = with_a.join(adjacency.select(F.col("a").alias("b"), F.col("out").alias("out_b")), "b")
+    with_b = hot_key_join(with_a, adjacency.select(F.col("a").alias("b"), F.col("out").alias("out_b")),
+                          "b", "inner", hot_rows)
     corners = with_b.select("a", "b", F.explode(F.array_intersect("out", "out_b")).alias("c"))
     members = corners.select(F.explode(F.array("a", "b", "c")).alias("node"))
     return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))

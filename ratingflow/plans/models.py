@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.text import category_items, state_code
-from ratingflow.operators import global_positions, top_k_per_group
+from ratingflow.operators import global_positions, hot_key_join, top_k_per_group
+from ratingflow.operators.joins import DEFAULT_HOT_ROWS
 from ratingflow.plans.reviews import business_one_per_id, rated_means
 from ratingflow.plans.users import business_coreview_pairs
 
 
 def rating_baseline_predictions(review: DataFrame, business_damping: float = 25.0,
-                                user_damping: float = 10.0) -> DataFrame:
+                                user_damping: float = 10.0, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Predicted stars per reviewed (user, business) pair:
     ``mu + b_u + b_i`` clipped to 1..5, where ``b_i = sum(stars - mu) / (25 + n_i)``
     over the business's rated rows and ``b_u = sum(stars - mu - b_i) / (10 + n_u)``
@@ -38,12 +39,12 @@ def rating_baseline_predictions(review: DataFrame, business_damping: float = 25.
                                                          F.sum("stars").alias("s"))
     b_i = pairs.groupBy("business_id").agg(
         ((F.sum("s") - F.lit(mu) * F.sum("n")) / (F.lit(business_damping) + F.sum("n"))).alias("b_i"))
-    with_bi = pairs.join(b_i, "business_id")
+    with_bi = hot_key_join(pairs, b_i, "business_id", "inner", hot_rows)
     b_u = with_bi.groupBy("user_id").agg(
         (F.sum(F.col("s") - (F.lit(mu) + F.col("b_i")) * F.col("n"))
          / (F.lit(user_damping) + F.sum("n"))).alias("b_u"))
     pred = F.lit(mu) + F.col("b_u") + F.col("b_i")
-    return with_bi.join(b_u, "user_id").select(
+    return hot_key_join(with_bi, b_u, "user_id", "inner", hot_rows).select(
         "user_id", "business_id", F.least(F.greatest(pred, F.lit(1.0)), F.lit(5.0)).alias("prediction"))
 
 

@@ -36,6 +36,7 @@ from ratingflow.operators import (
     top_k,
     trim_columns,
 )
+from ratingflow.operators.joins import DEFAULT_HOT_ROWS
 from ratingflow.plans.sql_parts import ONE_BUSINESS_SQL, category_items_sql, trim_control_sql
 
 BUSINESS_ORDER = ["full_address", "categories_raw"]
@@ -254,11 +255,13 @@ FROM review r JOIN business b USING (business_id)
 """
 
 
-def reviews_with_business_details(business: DataFrame, review: DataFrame) -> DataFrame:
+def reviews_with_business_details(business: DataFrame, review: DataFrame,
+                                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every review row once, with its business's address and categories
-    (one business row per id), empty text where unknown."""
+    (one business row per id), empty text where unknown.  Businesses with at
+    least ``hot_rows`` reviews are split over several tasks."""
     cols = ["review_id", "user_id", "business_id", "stars"]
-    return lookup_join(review.select(*cols), business, "business_id", BUSINESS_ORDER)
+    return lookup_join(review.select(*cols), business, "business_id", BUSINESS_ORDER, hot_rows=hot_rows)
 
 
 REVIEWS_WITH_BUSINESS_DETAILS_SQL = f"""
@@ -302,7 +305,7 @@ def top_rated_details(business: DataFrame, review: DataFrame, k: int = 10) -> Da
     """
     winners = top_k(rated_means(review), "avg_stars", "business_id", k).select("business_id", "avg_stars")
     candidates = business.join(F.broadcast(winners.select("business_id")), "business_id", "left_semi")
-    details = lookup_join(winners, candidates, "business_id", BUSINESS_ORDER)
+    details = lookup_join(winners, candidates, "business_id", BUSINESS_ORDER, hot_rows=None)
     return details.orderBy(F.col("avg_stars").desc(), F.col("business_id").asc()).select(
         "business_id", "full_address", "categories_raw")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.text import url_user
-from ratingflow.operators import broadcast_if_small, one_row_per_key, top_k
+from ratingflow.operators import broadcast_if_small, hot_key_join, one_row_per_key, top_k
+from ratingflow.operators.joins import DEFAULT_HOT_ROWS
 from ratingflow.plans.reviews import area_keys
 from ratingflow.functions.text import trim_control
 from ratingflow.plans.sql_parts import trim_control_sql
@@ -78,13 +79,14 @@ WHERE url_user IS NULL OR url_user <> user_id
 
 
 def area_reviews_with_names(business: DataFrame, review: DataFrame, reviewer: DataFrame,
-                            area: str = "Stanford") -> DataFrame:
+                            area: str = "Stanford", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Reviews of businesses whose address contains ``area`` (trimmed ids, as
     in ``area_reviews``), with the reviewer's greatest display name."""
     probe = review.select("user_id", "stars", trim_control("business_id").alias("_key"))
     keys = broadcast_if_small(area_keys(business, area).distinct())
     rows = probe.join(keys, "_key", "left_semi").select("user_id", "stars")
-    return rows.join(reviewer_names(reviewer), "user_id", "left").select("user_id", "stars", "name")
+    named = hot_key_join(rows, reviewer_names(reviewer), "user_id", "left", hot_rows)
+    return named.select("user_id", "stars", "name")
 
 
 AREA_REVIEWS_WITH_NAMES_SQL = f"""
@@ -95,7 +97,7 @@ WHERE {trim_control_sql('r.business_id')} IN
 """
 
 
-def user_rating_deviation(review: DataFrame) -> DataFrame:
+def user_rating_deviation(review: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per user: rated rows and the mean of (stars - that business's mean).
 
     Reviews are reduced to (user, business) counts and sums first, so the
@@ -104,7 +106,7 @@ def user_rating_deviation(review: DataFrame) -> DataFrame:
     means = rated.groupBy("business_id").agg(F.avg("stars").alias("mean"))
     pairs = rated.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"),
                                                          F.sum("stars").alias("s"))
-    joined = pairs.join(means, "business_id")
+    joined = hot_key_join(pairs, means, "business_id", "inner", hot_rows)
     return joined.groupBy("user_id").agg(
         F.sum("n").alias("rated_rows"),
         (F.sum(F.col("s") - F.col("n") * F.col("mean")) / F.sum("n")).alias("avg_deviation"))

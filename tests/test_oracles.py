@@ -96,3 +96,24 @@ def test_matches_sql(spark, data_root, scale, name, fn, tables, sql, ordered):
     tables_dir = os.path.join(data_root, scale)
     frames = [load_table(spark, tables_dir, t) for t in tables]
     assert_same_rows(fn(*frames), duck(tables_dir), sql, ordered)
+
+
+SPLIT_CASES = [
+    ("reviews_with_business_details", reviews.reviews_with_business_details, [B, R],
+     reviews.REVIEWS_WITH_BUSINESS_DETAILS_SQL),
+    ("area_reviews_with_names", users.area_reviews_with_names, [B, R, U], users.AREA_REVIEWS_WITH_NAMES_SQL),
+    ("user_rating_deviation", users.user_rating_deviation, [R], users.USER_RATING_DEVIATION_SQL),
+    ("user_category_affinity", categories.user_category_affinity, [B, R], categories.USER_CATEGORY_AFFINITY_SQL),
+    ("rating_baseline_predictions", models.rating_baseline_predictions, [R], models.RATING_BASELINE_PREDICTIONS_SQL),
+    ("node_triangle_counts", graph.node_triangle_counts, [E], graph.NODE_TRIANGLE_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,fn,tables,sql", SPLIT_CASES, ids=[c[0] for c in SPLIT_CASES])
+def test_hot_keys_split_gives_same_rows(spark, data_root, scale, name, fn, tables, sql):
+    tables_dir = os.path.join(data_root, scale)
+    frames = [load_table(spark, tables_dir, t) for t in tables]
+    df = fn(*frames, hot_rows=20)
+    assert "_salt" in df._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(df, duck(tables_dir), sql)

@@ -74,3 +74,35 @@ def test_graph_round_join_moves_no_edges(spark, t):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_business_join_is_split_and_exact(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tests.compare import assert_same_rows, duck
+
+    d = os.path.join(data_root, "sf0.1")
+    business, review = load_table(spark, d, "business"), load_table(spark, d, "review")
+    hot_id, hot_rows = review.groupBy("business_id").count().orderBy(F.desc("count")).first()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        plain = reviews.reviews_with_business_details(business, review)
+        split = reviews.reviews_with_business_details(business, review, hot_rows=1000)
+        def tasks_holding_hot_business(df):
+            rows = df.withColumn("task", F.spark_partition_id()).filter(F.col("business_id") == hot_id)
+            return rows.select("task").distinct().count()
+
+        assert tasks_holding_hot_business(plain) == 1
+        assert tasks_holding_hot_business(split) > 1
+        assert_same_rows(split, duck(d), reviews.REVIEWS_WITH_BUSINESS_DETAILS_SQL)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
