@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.aggregates import one_row_per_key
-from ratingflow.session import cut_lineage
 
 # Rows a measured side may have and still be broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -81,7 +80,7 @@ def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
 
     Keys with at least ``hot_rows`` rows in ``big`` are hot; there are at most
     ``rows(big) / hot_rows`` of them.  They are found with a partial
-    aggregate, checkpointed and broadcast.  A hot key's ``big`` rows get a
+    aggregate, counted, and broadcast when at most ``DEFAULT_BROADCAST_ROWS``.  A hot key's ``big`` rows get a
     sub-key from a hash of the whole row (the same on every retry), and its
     ``dim`` rows are copied once per sub-key, so the join on (key, sub-key)
     splits it over ``salts`` tasks; other keys keep sub-key 0.  Needed where
@@ -92,10 +91,11 @@ def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     spark = big.sparkSession
     n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = big.groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = cut_lineage(counts.filter(F.col("_rows") >= hot_rows).select(on, F.lit(True).alias("_hot")))
-    if hot.limit(1).count() == 0:
+    hot = counts.filter(F.col("_rows") >= hot_rows).select(on, F.lit(True).alias("_hot"))
+    found = hot.limit(DEFAULT_BROADCAST_ROWS + 1).count()
+    if found == 0:
         return big.join(dim, on, how)
-    hot_b = broadcast_if_small(hot)
+    hot_b = F.broadcast(hot) if found <= DEFAULT_BROADCAST_ROWS else hot
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n))).otherwise(0)
     b = big.join(hot_b, on, "left").withColumn("_salt", salt).drop("_hot")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
