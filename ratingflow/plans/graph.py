@@ -36,6 +36,32 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
     return both.distinct()
 
 
+def split_hub_edges(und: DataFrame, hot_rows: int, name: str):
+    """Store undirected pairs for message passing: pairs whose source ``a``
+    has fewer than ``hot_rows`` pairs go to a table bucketed by ``a``; pairs
+    of hub nodes (at most ``pairs / hot_rows`` hubs) go to a separate table
+    spread evenly over tasks, to be joined with a broadcast of the hubs'
+    state.  Returns (bucketed pairs, hub pairs or None, hub nodes or None)."""
+    hubs = und.groupBy("a").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= hot_rows).select("a")
+    if hubs.limit(1).count() == 0:
+        return bucketed_table(und, "a", name=name), None, None
+    hubs = cut_lineage(hubs)
+    cold = bucketed_table(und.join(F.broadcast(hubs), "a", "left_anti"), "a", name=name)
+    n = int(und.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = cut_lineage(und.join(F.broadcast(hubs), "a", "left_semi").repartition(n))
+    return cold, hot, hubs
+
+
+def send_along(cold: DataFrame, hot, hubs, state: DataFrame, value: str) -> DataFrame:
+    """``(b, value)`` for every pair (a, b), value taken from ``state`` row
+    ``a``: bucketed join for ordinary nodes, broadcast of hub state for hubs."""
+    sent = cold.join(state, cold["a"] == state["node"]).select("b", value)
+    if hot is None:
+        return sent
+    hub_state = state.join(F.broadcast(hubs), state["node"] == hubs["a"], "left_semi")
+    return sent.unionByName(hot.join(F.broadcast(hub_state), hot["a"] == hub_state["node"]).select("b", value))
+
+
 # --- degrees and pairs -------------------------------------------------------
 
 def weighted_in_degree(edges: DataFrame) -> DataFrame:
@@ -171,7 +197,8 @@ GROUP BY node
 
 # --- connectivity -------------------------------------------------------------
 
-def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None,
+                                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Component (smallest label) and component size of every node, edge
     direction ignored.
 
@@ -179,20 +206,23 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None)
     smallest label among itself and its neighbours, then the label of its
     label.  The edge list is written once as a table bucketed by source and
     the labels each round as a table bucketed by node, so the per-round join
-    moves no edges; only the (partially aggregated) messages shuffle.  Rounds
-    stop when no label changed.
+    moves no edges; only the (partially aggregated) messages shuffle.  Hub
+    nodes with at least ``hot_rows`` pairs are kept apart and fed from a
+    broadcast of their labels, and joins on the shared component label split
+    it over several tasks.  Rounds stop when no label changed.
     """
-    und = bucketed_table(undirected_pairs(edges), "a", name="wcc-edges")
+    cold, hot, hubs = split_hub_edges(undirected_pairs(edges), hot_rows, "wcc-edges")
     labels = bucketed_table(nodes_of(edges).select("node", F.col("node").alias("label")), "node",
                             name="wcc-labels")
     rounds = 0
     while True:
         rounds += 1
-        sent = und.join(labels, und["a"] == labels["node"]) \
-                  .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("cand"))
+        sent = send_along(cold, hot, hubs, labels, "label") \
+            .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("cand"))
         best = labels.join(sent, "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
-        hop = best.join(best.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
+        label_of_label = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))
+        hop = hot_key_join(best, label_of_label, "label", "left", hot_rows)
         state = bucketed_table(hop.select(
             "node", F.least("label", F.coalesce("label2", "label")).alias("label"), "old"),
             "node", name="wcc-labels")
@@ -201,7 +231,8 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None)
         if changed == 0 or (max_rounds and rounds >= max_rounds):
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    return hot_key_join(labels, sizes, "label", "inner", hot_rows).select(
+        "node", F.col("label").alias("component"), "size")
 
 
 def hop_distance_from_node(edges: DataFrame, start: str = "H0000000 ") -> DataFrame:
@@ -361,19 +392,21 @@ def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataF
                         F.col("hops").cast("int"), "unbounded")
 
 
-def label_propagation_communities(edges: DataFrame, rounds: int = 5) -> DataFrame:
+def label_propagation_communities(edges: DataFrame, rounds: int = 5,
+                                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Communities by synchronous label propagation on the simple undirected
     graph: every round each node adopts the label most common among its
     neighbours, ties to the smallest label; isolated nodes keep their own.
     Labels start as the node's own label; ``rounds`` rounds are run.  The
     edge list and the labels are tables bucketed by node, so only the votes
-    (counted partially before their shuffle) move each round."""
-    und = bucketed_table(undirected_pairs(edges), "a", name="lpa-edges")
+    (counted partially before their shuffle) move each round; hub nodes with
+    at least ``hot_rows`` pairs are fed from a broadcast of their labels."""
+    cold, hot, hubs = split_hub_edges(undirected_pairs(edges), hot_rows, "lpa-edges")
     labels = bucketed_table(nodes_of(edges).select("node", F.col("node").alias("community")), "node",
                             name="lpa-labels")
     for _ in range(rounds):
-        votes = und.join(labels, und["a"] == labels["node"]) \
-                   .groupBy(F.col("b").alias("voter"), "community").agg(F.count(F.lit(1)).alias("n"))
+        votes = send_along(cold, hot, hubs, labels, "community") \
+            .groupBy(F.col("b").alias("voter"), "community").agg(F.count(F.lit(1)).alias("n"))
         best = votes.groupBy("voter").agg(F.min(F.struct((-F.col("n")).alias("neg"), "community"))
                                           .alias("best")).select("voter", F.col("best.community").alias("new"))
         labels = bucketed_table(labels.join(best, labels["node"] == best["voter"], "left").select(

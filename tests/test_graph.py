@@ -20,7 +20,8 @@ def edge_rows(edges):
     return [tuple(r) for r in edges.collect()]
 
 
-def test_weakly_connected_components(edges, edge_rows):
+@pytest.mark.parametrize("hot_rows", [1_000_000, 40])
+def test_weakly_connected_components(edges, edge_rows, hot_rows):
     parent = {}
 
     def find(x):
@@ -38,7 +39,8 @@ def test_weakly_connected_components(edges, edge_rows):
     for n in list(parent):
         groups[find(n)].append(n)
     want = {n: (min(g), len(g)) for g in groups.values() for n in g}
-    got = {r.node: (r.component, r.size) for r in graph.weakly_connected_components(edges).collect()}
+    got = {r.node: (r.component, r.size)
+           for r in graph.weakly_connected_components(edges, hot_rows=hot_rows).collect()}
     assert got == want
 
 
@@ -101,7 +103,8 @@ def test_triangles_small(spark):
     assert got == {"a": 2, "b": 1, "c": 2, "d": 1}
 
 
-def test_label_propagation_matches_python(spark, edges, edge_rows):
+@pytest.mark.parametrize("hot_rows", [1_000_000, 40])
+def test_label_propagation_matches_python(spark, edges, edge_rows, hot_rows):
     nbrs = collections.defaultdict(set)
     nodes = set()
     for s, d, _ in edge_rows:
@@ -120,7 +123,8 @@ def test_label_propagation_matches_python(spark, edges, edge_rows):
             best = max(counts.values())
             new[v] = min(lab for lab, c in counts.items() if c == best)
         label = new
-    got = {r.node: r.community for r in graph.label_propagation_communities(edges).collect()}
+    got = {r.node: r.community
+           for r in graph.label_propagation_communities(edges, hot_rows=hot_rows).collect()}
     assert got == label
 
 
