@@ -11,6 +11,7 @@ from ratingflow.operators.joins import DEFAULT_HOT_ROWS
 from ratingflow.plans.reviews import area_keys
 from ratingflow.functions.text import trim_control
 from ratingflow.plans.sql_parts import trim_control_sql
+from ratingflow.session import cut_lineage
 
 
 def user_review_stats(review: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ GROUP BY r.user_id
 """
 
 
-def business_coreview_pairs(review: DataFrame, m: int = 3) -> DataFrame:
+def business_coreview_pairs(review: DataFrame, m: int = 3, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Pairs of businesses whose reviewer sets share at least ``m`` users,
     with the shared count and the Jaccard index, exactly.
 
@@ -135,14 +136,16 @@ def business_coreview_pairs(review: DataFrame, m: int = 3) -> DataFrame:
     forms a pair.  The shared count of a candidate is its prefix
     co-occurrence count plus at most ``2 (m - 1)`` look-ups of suffix
     reviewers in the other set.  Every step is a join or an aggregate with a
-    partial phase; skewed join keys are split by adaptive execution.
+    partial phase.  The distinct pairs are checkpointed; their joins with the
+    per-reviewer frequency and per-business size tables split keys with at
+    least ``hot_rows`` rows (``hot_key_join``).
     """
     if m < 1:
         raise ValueError("m must be at least 1")
-    pairs = review.select("business_id", "user_id").distinct()
+    pairs = cut_lineage(review.select("business_id", "user_id").distinct())
     freq = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
-    ranked = pairs.join(freq, "user_id").select("business_id", "user_id",
-                                               F.struct("f", "user_id").alias("key"))
+    ranked = cut_lineage(hot_key_join(pairs, freq, "user_id", "inner", hot_rows).select(
+        "business_id", "user_id", F.struct("f", "user_id").alias("key")))
     sizes = pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("size"))
     # the m - 1 greatest keys per business, peeled one aggregate at a time
     suffix = None
@@ -151,8 +154,8 @@ def business_coreview_pairs(review: DataFrame, m: int = 3) -> DataFrame:
         top = rest.groupBy("business_id").agg(F.max("key").alias("key"))
         suffix = top if suffix is None else suffix.unionByName(top)
         rest = rest.join(top, ["business_id", "key"], "left_anti")
-    prefix = rest.join(sizes.filter(F.col("size") >= m), "business_id", "left_semi") \
-                 .select("business_id", "user_id")
+    prefix = hot_key_join(rest, sizes.filter(F.col("size") >= m).select("business_id"), "business_id",
+                          "left_semi", hot_rows).select("business_id", "user_id")
     a = prefix.select(F.col("business_id").alias("business_a"), "user_id")
     b = prefix.select(F.col("business_id").alias("business_b"), "user_id")
     candidates = a.join(b, "user_id").filter(F.col("business_a") < F.col("business_b")) \

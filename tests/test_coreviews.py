@@ -21,8 +21,8 @@ def brute(rows, m):
     return out
 
 
-@pytest.mark.parametrize("m", [1, 2, 3, 5])
-def test_pairs_match_brute_force(spark, m):
+@pytest.mark.parametrize("m,hot_rows", [(1, 1_000_000), (2, 1_000_000), (3, 1_000_000), (5, 1_000_000), (3, 10)])
+def test_pairs_match_brute_force(spark, m, hot_rows):
     rnd = random.Random(m)
     # made-up reviews: a hot reviewer on most businesses, repeats and null stars
     rows = [(f"r{i}", f"u{rnd.randint(0, 25)}", f"b{rnd.randint(0, 30)}", rnd.choice([1.0, 5.0, None]))
@@ -30,7 +30,7 @@ def test_pairs_match_brute_force(spark, m):
     rows += [(f"h{i}", "hot", f"b{i}", 4.0) for i in range(0, 31, 1)]
     rows += rows[:20]
     got = {(r.business_a, r.business_b): (r.shared_users, r.jaccard)
-           for r in business_coreview_pairs(spark.createDataFrame(rows, REVIEW_SCHEMA), m).collect()}
+           for r in business_coreview_pairs(spark.createDataFrame(rows, REVIEW_SCHEMA), m, hot_rows).collect()}
     want = brute(rows, m)
     assert got.keys() == want.keys()
     for k, (s, j) in want.items():
