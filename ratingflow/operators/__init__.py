@@ -9,6 +9,7 @@ from ratingflow.operators.aggregates import (
     one_row_per_key,
 )
 from ratingflow.operators.columns import cast_columns, concat_columns, parse_list_column, trim_columns
+from ratingflow.operators.components import connected_components
 from ratingflow.operators.filters import (
     drop_undefined,
     explode_list,
@@ -23,6 +24,7 @@ from ratingflow.operators.joins import (
     hot_key_join,
     inner_join,
     lookup_join,
+    share_join,
 )
 from ratingflow.operators.ranking import (
     global_positions,
@@ -36,6 +38,7 @@ __all__ = [
     "broadcast_if_small",
     "cast_columns",
     "concat_columns",
+    "connected_components",
     "broadcast_semi_join",
     "distinct_rows",
     "distinct_values",
@@ -54,6 +57,7 @@ __all__ = [
     "one_row_per_key",
     "parse_list_column",
     "project",
+    "share_join",
     "sort_by_key",
     "sort_by_value",
     "top_k",

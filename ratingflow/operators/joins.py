@@ -101,3 +101,28 @@ def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
     d = dim.join(hot_b, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
     return b.join(d, [on, "_salt"], how).drop("_salt")
+
+
+def share_join(big: DataFrame, side: DataFrame, on: str, weight: str, total: int,
+               how: str = "left", shares: int = 1000) -> DataFrame:
+    """Add the columns of ``side`` (one row per key) to every row of ``big``.
+
+    ``weight`` is the column of ``side`` that says how many rows of ``big``
+    have the key, and ``total`` the number of rows of ``big``.  A key with at
+    least ``total / shares`` rows is looked up in a broadcast, which has
+    ``shares`` rows at most whatever the data; every other key goes through a
+    shuffle in which it cannot hold more than that part of the rows.  ``how``
+    is ``left`` or ``inner``; ``weight`` is not returned.
+    """
+    values = [c for c in side.columns if c not in (on, weight)]
+    packed = side.select(F.col(on), F.col(weight), F.struct(*values).alias("_found"))
+    heavy = packed.filter(F.col(weight) * shares >= F.lit(total))
+    marked = big.join(F.broadcast(heavy.select(F.col(on), F.col("_found").alias("_heavy"))), on, "left")
+    spread = F.when(F.col("_heavy").isNull() & F.col(on).isNotNull(), F.lit(0)) \
+        .otherwise(F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(1 << 20)))
+    light = packed.select(on, "_found", F.lit(0).cast("bigint").alias("_spread"))
+    joined = marked.withColumn("_spread", spread.cast("bigint")).join(light, [on, "_spread"], "left")
+    found = F.coalesce("_heavy", "_found")
+    if how == "inner":
+        joined = joined.filter(found.isNotNull())
+    return joined.select(*big.columns, *[found[v].alias(v) for v in values])

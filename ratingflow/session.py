@@ -81,6 +81,15 @@ def cut_lineage(df, eager: bool = True):
         df.unpersist()
 
 
+def stored(df, name: str = "table"):
+    """Write ``df`` as Parquet into the shared folder and read it back.
+
+    Cuts the lineage like ``cut_lineage`` and survives lost executors, but
+    keeps columns separate, so later steps read only what they use."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def bucketed_table(df, column: str, buckets: int | None = None, name: str = "state"):
     """Write ``df`` into the shared folder as a table bucketed (and sorted) by
