@@ -39,7 +39,7 @@ from ratingflow.session import stored
 # whatever shares its slot.
 SLOTS = 1 << 20
 _PARTS = 256
-_PARITY_BITS = 1024
+_PARITY_BITS = 256
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -129,23 +129,25 @@ def _passes(x: str, y: str, percent: int) -> Column:
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of classes whose whole sets are similar enough."""
     pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    ids = classes.join(wanted, "key", "left_semi").select("id").distinct()
+    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    members = stored(classes.select("class", "id", "key").join(wanted, "class", "left_semi"), "members")
 
     def build(batches):
         for part in slices(batches, "text"):
-            sets = [s for s in shingle_sets(part.column(0), words) if len(s)]
+            sets = shingle_sets(part.column(2), words)
+            # a repeated id may have brought another text
+            own = pa.array([len(s) > 0 and _set_key(s) == k for s, k in zip(sets, part.column(1).to_pylist())])
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_set_key, sets), pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))], ["key", "shingles"])
+                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))],
+                ["class", "shingles"]).filter(own)
 
-    texts = docs.join(broadcast_if_small(stored(ids, "ids")), "id", "left_semi").select("text")
-    sets = stored(map_batches(texts, build, "key binary, shingles array<bigint>").dropDuplicates(["key"]), "sets")
+    texts = docs.join(broadcast_if_small(members), "id").select("class", "key", "text")
+    sets = stored(map_batches(texts, build, "class bigint, shingles array<bigint>"), "sets")
     overlap = F.size(F.array_intersect("x", "y")).cast("bigint")
-    return pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
-        .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \
+    return pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a") \
+        .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("y")), "b") \
         .filter(_can_reach(overlap, F.size("x") + F.size("y"), percent)).select("a", "b")
 
 
@@ -161,31 +163,31 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", words:
     for their sets of ``words``-word shingles; ``component_id`` is the smallest
     id that can be reached by links.  A text with fewer words is one shingle.
     A null or blank text has no shingles, links with nothing and is its own
-    component.  Rows that repeat an id are treated as documents of their own;
-    a null id is never chosen as component, which is null only if the whole
-    group has no id.
+    component.  Rows that repeat an id are treated as documents of their own.  A
+    row without an id is grouped with exact copies only; the component is null
+    if none of them has an id.
     """
     docs = df.select(df[id].alias("id"), df[text].alias("text"))
     profiles = stored(_profiles(docs, words, percent, df.schema[id].dataType.simpleString()), "profiles")
     classes = stored(profiles.filter("size > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
-        F.first("prefix").alias("prefix"), F.first("parity").alias("parity")), "classes")
-    links = _links(classes, docs, words, percent)
-    groups = connected_components(links).withColumnRenamed("node", "key")
-    labelled = stored(classes.select("key", "id", "copies").join(groups, "key", "left")
-                      .withColumn("component", F.coalesce("component", "key")), "labelled")
-    first = stored(labelled.groupBy("component").agg(F.min("id").alias("component_id"),
-                                                     F.count(F.lit(1)).alias("rows")), "first")
-    named = share_join(labelled, first, "component", "rows", labelled.count())
-    out = share_join(profiles.select("id", "size", "key"), stored(named.select("key", "copies", "component_id"), "named"),
-                     "key", "copies", profiles.count())
+        F.first("prefix").alias("prefix"), F.first("parity").alias("parity"))
+        .withColumn("class", F.monotonically_increasing_id()), "classes")
+    groups = connected_components(_links(classes, docs, words, percent)).withColumnRenamed("node", "class")
+    labelled = stored(classes.select("class", "key", "id", "copies").join(groups, "class", "left")
+                      .withColumn("component", F.coalesce("component", "class")), "labelled")
+    joined = stored(labelled.groupBy("component").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+                    .filter("rows > 1"), "joined")
+    named = share_join(labelled, joined, "component", "rows", labelled.count()) \
+        .withColumn("component_id", F.coalesce("component_id", "id")).select("key", "copies", "component_id")
+    out = share_join(profiles.select("id", "size", "key"), stored(named, "named"), "key", "copies", profiles.count())
     return out.select(F.col("id").alias(id), F.col("size").cast("bigint").alias("n_shingles"),
                       F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
 def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of classes that link, enough of them to connect every group."""
-    entries = classes.select("key", "size", F.posexplode("prefix").alias("pos", "shingle"))
+    entries = classes.select("class", "size", F.posexplode("prefix").alias("pos", "shingle"))
     common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1") \
         .withColumn("common", F.lit(True))
     total = classes.agg(F.coalesce(F.sum(F.size("prefix")), F.lit(0))).first()[0]
@@ -193,27 +195,23 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                      .drop("common"), "entries")
     total = entries.count()
 
-    weight = entries.groupBy("key").agg(F.count(F.lit(1)).alias("weight"))
-    centre = entries.join(weight, "key").groupBy("shingle").agg(
-        F.max(F.struct("weight", "key", "size", "pos")).alias("centre"), F.count(F.lit(1)).alias("rows"))
+    weight = entries.groupBy("class").agg(F.count(F.lit(1)).alias("weight"))
+    centre = entries.join(weight, "class").groupBy("shingle").agg(
+        F.max(F.struct("weight", "class", "size", "pos")).alias("centre"), F.count(F.lit(1)).alias("rows"))
     near = share_join(entries.withColumn("own", F.struct("size", "pos")), stored(centre, "centres"),
                       "shingle", "rows", total) \
-        .filter((F.col("key") != F.col("centre.key")) & _passes("own", "centre", percent))
-    links = stored(_verified(near.select(*_pair("key", "centre.key")), docs, classes, words, percent), "links")
-
-    groups = connected_components(links).withColumnRenamed("node", "key")
-    entries = stored(entries.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-                     .join(classes.select("key", "parity"), "key"), "entries")
-    mixed_up = entries.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("rows"), (F.min("component") != F.max("component")).alias("mixed_up")) \
-        .filter("mixed_up")
-    entries = stored(share_join(entries, stored(mixed_up, "open"), "shingle", "rows", total, "inner"), "entries")
+        .filter((F.col("class") != F.col("centre.class")) & _passes("own", "centre", percent))
+    links = stored(_verified(near.select(*_pair("class", "centre.class")), docs, classes, words, percent), "links")
+
+    groups = connected_components(links).withColumnRenamed("node", "class")
+    entries = entries.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class")) \
+        .join(classes.select("class", "parity"), "class")
     x, y = entries.alias("x"), entries.alias("y")
     sizes = (F.col("x.size") + F.col("y.size")).cast("bigint")
     differ = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i]))
                   for i in range(_PARITY_BITS // 64)), F.lit(0))
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") < F.col("y.key"))
+    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class"))
                   & (F.col("x.component") != F.col("y.component")) & _passes("x", "y", percent)
                   & (F.lit(100 + percent) * (sizes - differ) >= F.lit(2 * percent) * sizes))
-    more = _verified(rest.select(*_pair("x.key", "y.key")), docs, classes, words, percent)
+    more = _verified(rest.select(*_pair("x.class", "y.class")), docs, classes, words, percent)
     return links.union(more)

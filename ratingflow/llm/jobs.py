@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.bpe import encode_texts
 from ratingflow.llm.decontaminate import benchmark_matches
+from ratingflow.llm.html_text import extract_text
 from ratingflow.llm.jaccard import similar_groups
 from ratingflow.llm.quality import fit_discriminant, score_statistics, with_statistics
-from ratingflow.session import stored
+from ratingflow.llm.token_counts import count_tokens
+from ratingflow.llm.vectors import near_duplicate_vectors
+from ratingflow.llm.warc import read_packages, write_packages
+from ratingflow.session import scratch_path, stored
 from ratingflow.sources import load_table
 
 # Score from which a text counts as good.
@@ -59,3 +63,29 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item, the place
     and the similarity."""
     return benchmark_matches(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document under a 32,000-piece vocabulary."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-identical vectors that every embedding belongs to."""
+    return near_duplicate_vectors(load_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page, without what stands around the article."""
+    pages = load_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page written into packaged WARC archives and read back from them."""
+    folder = scratch_path(spark, "packages")
+    write_packages(load_table(spark, tables_dir, "pages"), folder)
+    return read_packages(spark, folder).select(
+        F.expr("try_cast(page as bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"))
