@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.llm import language_model
 from ratingflow.llm.bpe import encode_texts
 from ratingflow.llm.decontaminate import benchmark_matches
 from ratingflow.llm.html_text import extract_text
@@ -89,3 +90,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_packages(spark, folder).select(
         F.expr("try_cast(page as bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model learned from
+    four folds out of five."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", in_fold("doc_id", 5, 1).alias("held_out"), "text")
+    return language_model.score_texts(docs)
