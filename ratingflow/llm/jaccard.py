@@ -40,6 +40,7 @@ from ratingflow.session import stored
 SLOTS = 1 << 20
 _PARTS = 256
 _PARITY_BITS = 256
+_SKETCH_BITS = 8192  # for the pairs that the short parities leave, so that sets of long texts are told apart too
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -85,6 +86,12 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(), mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
 
 
+def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` hash ranges whether the set has an odd number of members there."""
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _profiles(docs: DataFrame, words: int, percent: int, id_type: str) -> DataFrame:
     """Per document the size and key of its shingle set, its rarest shingles
     in order and the parities of the set."""
@@ -100,8 +107,7 @@ def _profiles(docs: DataFrame, words: int, percent: int, id_type: str) -> DataFr
                 keys.append(_set_key(s) if n else None)
                 order = np.argsort(often[_slot(s)], kind="stable")[:n - math.ceil(percent * n / 100) + 1]
                 prefixes.append(s[order].view(np.int64))
-                odd = np.bincount((s & np.uint64(_PARITY_BITS - 1)).astype(np.int64), minlength=_PARITY_BITS) & 1
-                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
+                parities.append(_parity(s, _PARITY_BITS))
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()),
@@ -140,17 +146,39 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))],
-                ["class", "shingles"]).filter(own)
+                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64())),
+                 pa.array([_parity(x, _SKETCH_BITS).tobytes() for x in sets], pa.binary())],
+                ["class", "shingles", "sketch"]).filter(own)
 
     texts = docs.join(broadcast_if_small(members), "id").select("class", "key", "text")
-    sets = stored(map_batches(texts, build, "class bigint, shingles array<bigint>"), "sets")
+    sets = stored(map_batches(texts, build, "class bigint, shingles array<bigint>, sketch binary"), "sets")
+    pairs = _with_both(pairs, sets.select("class", F.struct(F.size("shingles").alias("n"), "sketch")))
+    pairs = stored(map_batches(pairs, _sketches_pass(percent), "a bigint, b bigint"), "pairs")
     overlap = F.size(F.array_intersect("x", "y")).cast("bigint")
-    return pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a") \
-        .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("y")), "b") \
+    return _with_both(pairs, sets.select("class", "shingles")) \
         .filter(_can_reach(overlap, F.size("x") + F.size("y"), percent)).select("a", "b")
 
 
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs with the value of either class as ``x`` and ``y``."""
+    return pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
+
+
+def _sketches_pass(percent: int):
+    """The suffix filter on long sketches."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x, y = batch.column(2), batch.column(3)
+                bits = [np.frombuffer(b"".join(c.field(1).to_pylist()), np.uint64).reshape(-1, _SKETCH_BITS // 64)
+                        for c in (x, y)]
+                sizes = x.field(0).to_numpy().astype(np.int64) + y.field(0).to_numpy()
+                differ = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+                passes = (100 + percent) * (sizes - differ) >= 2 * percent * sizes
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(passes))
+    return run
+
+
 def _pair(x: str, y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
