@@ -8,7 +8,8 @@ kept, short ones included.
 Lengths alone cannot tell a short heading from a short advert.  So elements
 that are never main text (by their tag, or by a word in class, id or role)
 leave no text, and where they stand around the article they leave a gap as wide
-as the window.  Inside an article they leave no gap, so they do not end it.
+as the window.  Text outside the article, if the page marks one, counts as
+such a gap too; otherwise all text from the first surge to the last dive stays.
 """
 
 from __future__ import annotations
@@ -107,13 +108,7 @@ def main_text(page: str | None) -> str:
     full = np.concatenate(([False], sums > 0, [False]))
     surges = np.flatnonzero(~full[:-1] & full[1:])
     dives = np.flatnonzero(full[:-1] & ~full[1:])
-    if any(inside and text for text, inside in lines):
-        first, last = surges[0], dives[-1]
-    else:
-        blocks = [lengths[a:b].sum() for a, b in zip(surges, dives)]
-        best = int(np.argmax(blocks))
-        first, last = surges[best], dives[best]
-    return "\n\n".join(text for text, _ in lines[first:last] if text)
+    return "\n\n".join(text for text, _ in lines[surges[0]:dives[-1]] if text)
 
 
 def extract_text(df: DataFrame, page: str = "html", text: str = "text") -> DataFrame:

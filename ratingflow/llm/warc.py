@@ -1,8 +1,8 @@
 """Web pages as WARC records inside ZIP packages, and back.
 
-A package holds two stored (uncompressed) members: ``archive/data.warc`` with
-the records one after the other and ``indexes/index.cdx`` with one line per
-record: its offset and length.  The reader finds the members through the ZIP
+A package holds two stored members: ``archive/data.warc.gz`` with the records
+one after the other, each compressed by itself, and ``indexes/index.cdx`` with
+one line per record: its offset and length.  The reader finds the members through the ZIP
 directory, also the ZIP64 one, and reads each record by its range; nothing is
 extracted.
 
@@ -14,6 +14,7 @@ ends each file with a line feed, which the ZIP format allows as a comment.
 from __future__ import annotations
 
 import base64
+import gzip
 import io
 import struct
 import zipfile
@@ -25,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm.batches import map_batches
+from ratingflow.llm.batches import map_batches, slices
 from ratingflow.operators import share_join
 from ratingflow.session import stored
 
-DATA, INDEX = "archive/data.warc", "indexes/index.cdx"
+DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 PACKAGE_BYTES = 16 << 20
 
 
@@ -110,7 +111,7 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         offset, size = map(int, line.split())
         if offset + size > length:
             raise ValueError("a record ends behind its archive")
-        head, _, rest = _range(file, data + offset, size).partition(b"\r\n\r\n")
+        head, _, rest = gzip.decompress(_range(file, data + offset, size)).partition(b"\r\n\r\n")
         fields = dict(f.split(": ", 1) for f in head.decode().split("\r\n")[1:])
         yield fields, rest[:int(fields["Content-Length"])]
 
@@ -128,20 +129,25 @@ def write_packages(pages: DataFrame, folder: str, id: str = "page_id", url: str
         .withColumn("bytes", F.octet_length("html")).withColumn("digest", F.unhex(F.sha1(payload)))
     copies = stored(rows.filter((F.col("bytes") >= least) & F.col("id").isNotNull()).groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"), F.max("id").alias("latest")).filter("copies > 1"), "copies")
-    count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    repeated = share_join(rows.select("id", "digest"), copies, "digest", "copies", count, "inner") \
-        .filter(F.col("id") < F.col("latest")).select("id", "latest").distinct()
-    lots = total // PACKAGE_BYTES + count // 50_000 + 1
-    marked = rows.join(repeated, "id", "left").withColumn("lot", F.pmod(F.xxhash64("id", "url", "digest"), F.lit(lots)))
-
-    def pack(table: pa.Table) -> pa.Table:
-        records = [warc_record(str(row["id"]), row["url"], (row["html"] or "").encode(), row["digest"],
-                               None if row["latest"] is None else str(row["latest"]))
-                   for batch in table.to_batches(256) for row in batch.to_pylist()]
-        return pa.table({"value": pa.array([package(records)], pa.binary())})
-
-    packages = marked.groupBy("lot").applyInArrow(pack, "value binary")
-    packages.select(F.col("value").cast("string").alias("value")).write \
+    repeated = share_join(rows.select("id", "digest"), copies, "digest", "copies", rows.count(), "inner") \
+        .filter(F.col("id") < F.col("latest")).groupBy("id").agg(F.max("latest").alias("latest"))
+    marked = rows.join(repeated, "id", "left").select("id", "url", "html", "digest", "latest")
+
+    def pack(batches):
+        records, size = [], 0
+        for part in slices(batches, "html"):
+            for row in part.to_pylist():
+                payload = (row["html"] or "").encode()
+                latest = None if row["latest"] is None or len(payload) < least else str(row["latest"])
+                records.append(gzip.compress(warc_record(str(row["id"]), row["url"], payload, row["digest"], latest), 1, mtime=0))
+                size += len(records[-1])
+                if size >= PACKAGE_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array([package(records)], pa.binary())], ["value"])
+                    records, size = [], 0
+        if records:
+            yield pa.RecordBatch.from_arrays([pa.array([package(records)], pa.binary())], ["value"])
+
+    map_batches(marked, pack, "value binary").select(F.col("value").cast("string").alias("value")).write \
         .option("maxRecordsPerFile", 1).text(folder)
 
 
