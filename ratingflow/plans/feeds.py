@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.text import file_date_from_path
-from ratingflow.operators import one_row_per_key
+from ratingflow.operators import broadcast_if_small, one_row_per_key
 from ratingflow.sources import versions
 from ratingflow.sources.feeds import classify_business_lines, classify_review_lines
 from ratingflow.plans.sql_parts import (
@@ -241,8 +241,9 @@ def ingest_review_files(feed: DataFrame, table_dir: str, batch_days: int = 1,
     invalid lines to ``quarantine/batch=<n>/<attempt>``; only then is the
     batch's file list recorded in ``ledger/batch=<n>-<attempt>``.  A ledger
     entry counts once its write has committed, and it names the attempt whose
-    output is the table.  A restart skips batches with a committed entry and
-    redoes any other in a new attempt; what an interrupted attempt wrote is
+    output is the table.  A run takes only files that no committed entry names,
+    so a file that arrives late in a window already taken is ingested by the
+    next run; what an interrupted attempt wrote is
     never read.  So every valid line is stored exactly once however often the
     job stops.  ``stop_after`` ends the run after that many batches.
     Returns the ingested table.
@@ -251,12 +252,14 @@ def ingest_review_files(feed: DataFrame, table_dir: str, batch_days: int = 1,
     seconds = batch_days * 86_400
     batch = F.floor(F.unix_seconds("received_at") / F.lit(seconds)).cast("bigint")
     classified = classify_review_lines(feed)
-    done = set(committed_attempts(spark, table_dir))
-    pending = sorted(r[0] for r in feed.select(batch.alias("batch")).distinct().collect())
+    entries = committed_attempts(spark, table_dir)
+    if entries:
+        finished = spark.read.parquet(*[f"{table_dir}/ledger/batch={n}-{a}" for n, a in entries]) \
+            .select("file_name").distinct()
+        classified = classified.join(broadcast_if_small(finished), "file_name", "left_anti")
+    pending = sorted(r[0] for r in classified.select(batch.alias("batch")).distinct().collect())
     ran = 0
     for n in pending:
-        if n in done:
-            continue
         if stop_after is not None and ran >= stop_after:
             break
         attempt = uuid.uuid4().hex[:16]
@@ -274,19 +277,20 @@ def ingest_review_files(feed: DataFrame, table_dir: str, batch_days: int = 1,
     return read_ingested(spark, table_dir)
 
 
-def committed_attempts(spark, table_dir: str) -> dict[int, str]:
-    """Batch number -> attempt id, for batches whose ledger entry committed."""
-    out = {}
+def committed_attempts(spark, table_dir: str) -> list[tuple[int, str]]:
+    """Batch number and attempt id of every committed ledger entry.  Their files
+    are disjoint, as an attempt takes only files that no entry names."""
+    out = []
     for name in versions.list_children(spark, f"{table_dir}/ledger"):
         if name.startswith("batch=") and versions.is_complete(spark, f"{table_dir}/ledger/{name}"):
             n, attempt = name[len("batch="):].split("-", 1)
-            out.setdefault(int(n), attempt)
-    return out
+            out.append((int(n), attempt))
+    return sorted(out)
 
 
 def read_ingested(spark, table_dir: str) -> DataFrame:
-    """The ingested review table: the committed attempt of every finished batch."""
-    paths = [f"{table_dir}/data/batch={n}/{a}" for n, a in sorted(committed_attempts(spark, table_dir).items())]
+    """The ingested review table: every committed attempt."""
+    paths = [f"{table_dir}/data/batch={n}/{a}" for n, a in committed_attempts(spark, table_dir)]
     if not paths:
         return spark.createDataFrame([], "review_id string, user_id string, business_id string, "
                                          "stars double, file_name string, line_no int")

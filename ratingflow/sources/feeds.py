@@ -59,10 +59,14 @@ def classify_business_lines(feed: DataFrame) -> DataFrame:
 def read_feed_files(spark, paths) -> DataFrame:
     """Raw dropped text files as feed rows ``file_name, line_no, received_at,
     line``: one row per line, numbered from 1, the file's modification time
-    as its arrival.  Each file is read whole by one task (dropped files are
+    as its arrival.  Folders are read with all their subfolders, such as one
+    per date; finding no file at all is an error.  Each file is read whole by one task (dropped files are
     small), so line numbers are exact; a final carriage return stays on its
     line for the validation to see."""
-    files = spark.read.text(paths, wholetext=True).select(
+    found = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    if not found.inputFiles():
+        raise FileNotFoundError(f"no dropped files in {paths}")
+    files = found.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"), "value")
     body = F.regexp_replace("value", r"\n\z", "")

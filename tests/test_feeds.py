@@ -8,6 +8,7 @@ import pytest
 from ratingflow import schemas
 from ratingflow.plans import feeds
 from ratingflow.sources import versions
+from ratingflow.sources.feeds import read_feed_files
 
 T0 = dt.datetime(2025, 3, 1, 8, 0, 0)
 
@@ -135,3 +136,25 @@ def test_day_arithmetic_ignores_session_time_zone(spark, data_root, out_dir):
                          S.STREAMING_DAILY_FEED_VOLUME_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_file_arriving_late_in_a_finished_window_is_ingested(spark, out_dir):
+    # made-up raw lines
+    rows = [("a.txt", 1, T0, "r1::u1::b1::4"), ("b.txt", 1, T0 + dt.timedelta(hours=6), "r2::u1::b1::5")]
+    schema = "file_name string, line_no int, received_at timestamp, line string"
+    table = os.path.join(out_dir, "late")
+    assert feeds.ingest_review_files(spark.createDataFrame(rows[:1], schema), table).count() == 1
+    for _ in range(2):
+        got = feeds.ingest_review_files(spark.createDataFrame(rows, schema), table).collect()
+        assert sorted(r.review_id for r in got) == ["r1", "r2"]
+
+
+def test_dated_folders_are_read_and_no_file_is_an_error(spark, out_dir):
+    for day in ("2025-03-01", "2025-03-02"):
+        os.makedirs(os.path.join(out_dir, "reviews", day))
+        with open(os.path.join(out_dir, "reviews", day, "rv-1.txt"), "w") as file:
+            file.write("r1::u1::b1::4\nr2::u1::b1::5\n")
+    assert read_feed_files(spark, os.path.join(out_dir, "reviews")).count() == 4
+    os.makedirs(os.path.join(out_dir, "empty"))
+    with pytest.raises(FileNotFoundError):
+        read_feed_files(spark, os.path.join(out_dir, "empty"))
