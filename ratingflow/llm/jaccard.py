@@ -154,8 +154,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
     sets = stored(map_batches(texts, build, "class bigint, shingles array<bigint>, sketch binary"), "sets")
     pairs = _with_both(pairs, sets.select("class", F.struct(F.size("shingles").alias("n"), "sketch")))
     pairs = stored(map_batches(pairs, _sketches_pass(percent), "a bigint, b bigint"), "pairs")
+    left = stored(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct(), "left")
+    whole = sets.select("class", "shingles").join(broadcast_if_small(left), "class", "left_semi")
     overlap = F.size(F.array_intersect("x", "y")).cast("bigint")
-    return _with_both(pairs, sets.select("class", "shingles")) \
+    return _with_both(pairs, whole) \
         .filter(_can_reach(overlap, F.size("x") + F.size("y"), percent)).select("a", "b")
 
 
@@ -241,5 +243,5 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class"))
                   & (F.col("x.component") != F.col("y.component")) & _passes("x", "y", percent)
                   & (F.lit(100 + percent) * (sizes - differ) >= F.lit(2 * percent) * sizes))
-    more = _verified(rest.select(*_pair("x.class", "y.class")), docs, classes, words, percent)
+    more = stored(_verified(rest.select(*_pair("x.class", "y.class")), docs, classes, words, percent), "links")
     return links.union(more)
