@@ -197,8 +197,7 @@ GROUP BY node
 
 # --- connectivity -------------------------------------------------------------
 
-def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None,
-                                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def weakly_connected_components(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Component (smallest label) and component size of every node, edge
     direction ignored.
 
@@ -214,9 +213,7 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None,
     cold, hot, hubs = split_hub_edges(undirected_pairs(edges), hot_rows, "wcc-edges")
     labels = bucketed_table(nodes_of(edges).select("node", F.col("node").alias("label")), "node",
                             name="wcc-labels")
-    rounds = 0
     while True:
-        rounds += 1
         sent = send_along(cold, hot, hubs, labels, "label") \
             .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("cand"))
         best = labels.join(sent, "node", "left").select(
@@ -228,7 +225,7 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int | None = None,
             "node", name="wcc-labels")
         labels = state.select("node", "label")
         changed = state.filter(F.col("label") != F.col("old")).limit(1).count()
-        if changed == 0 or (max_rounds and rounds >= max_rounds):
+        if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return hot_key_join(labels, sizes, "label", "inner", hot_rows).select(
@@ -275,6 +272,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     error components and roughly halves the rounds; power iteration then
     continues from the combined vector, so the stopping rule, and with it the
     accuracy, is unchanged.  ``extrapolate_every=0`` turns this off.
+
+    Ranks that still change after ``max_rounds`` rounds are an error.
     """
     nodes = nodes_of(edges)
     w = edges.filter(F.col("weight") > 0).groupBy("src", "dst").agg(F.sum(_weight()).alias("w"))
@@ -308,6 +307,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
             if combined is not None:
                 ranks = combined.select("node", "rank", empty.alias("h1"), empty.alias("h2"), empty.alias("h3"))
                 steps = 0
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     return ranks.select("node", "rank")
 
 
@@ -392,23 +393,29 @@ def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataF
                         F.col("hops").cast("int"), "unbounded")
 
 
-def label_propagation_communities(edges: DataFrame, rounds: int = 5,
-                                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def label_propagation_communities(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Communities by synchronous label propagation on the simple undirected
     graph: every round each node adopts the label most common among its
     neighbours, ties to the smallest label; isolated nodes keep their own.
-    Labels start as the node's own label; ``rounds`` rounds are run.  The
+    Labels start as the node's own label.  Rounds end when no label changes or
+    all labels equal those of two rounds before: neighbours may go on swapping
+    their labels, and the labels of the last round are returned then.  The
     edge list and the labels are tables bucketed by node, so only the votes
     (counted partially before their shuffle) move each round; hub nodes with
     at least ``hot_rows`` pairs are fed from a broadcast of their labels."""
     cold, hot, hubs = split_hub_edges(undirected_pairs(edges), hot_rows, "lpa-edges")
-    labels = bucketed_table(nodes_of(edges).select("node", F.col("node").alias("community")), "node",
-                            name="lpa-labels")
-    for _ in range(rounds):
+    nothing = F.lit(None).cast("string")
+    labels = bucketed_table(nodes_of(edges).select("node", F.col("node").alias("community"), nothing.alias("before")),
+                            "node", name="lpa-labels")
+    while True:
         votes = send_along(cold, hot, hubs, labels, "community") \
             .groupBy(F.col("b").alias("voter"), "community").agg(F.count(F.lit(1)).alias("n"))
         best = votes.groupBy("voter").agg(F.min(F.struct((-F.col("n")).alias("neg"), "community"))
                                           .alias("best")).select("voter", F.col("best.community").alias("new"))
         labels = bucketed_table(labels.join(best, labels["node"] == best["voter"], "left").select(
-            "node", F.coalesce("new", "community").alias("community")), "node", name="lpa-labels")
-    return labels
+            "node", F.coalesce("new", "community").alias("community"), F.col("community").alias("before"),
+            F.col("before").alias("earlier")), "node", name="lpa-labels")
+        changed, differs = labels.agg(F.max(~F.col("community").eqNullSafe(F.col("before"))),
+                                      F.max(~F.col("community").eqNullSafe(F.col("earlier")))).first()
+        if not changed or not differs:
+            return labels.select("node", "community")

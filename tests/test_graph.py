@@ -103,8 +103,8 @@ def test_triangles_small(spark):
     assert got == {"a": 2, "b": 1, "c": 2, "d": 1}
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 40])
-def test_label_propagation_matches_python(spark, edges, edge_rows, hot_rows):
+def propagate(edge_rows):
+    """Settled labels and the number of rounds."""
     nbrs = collections.defaultdict(set)
     nodes = set()
     for s, d, _ in edge_rows:
@@ -113,7 +113,8 @@ def test_label_propagation_matches_python(spark, edges, edge_rows, hot_rows):
             nbrs[s].add(d)
             nbrs[d].add(s)
     label = {n: n for n in nodes}
-    for _ in range(5):
+    history = [label]
+    while True:
         new = {}
         for v in nodes:
             if not nbrs[v]:
@@ -122,10 +123,32 @@ def test_label_propagation_matches_python(spark, edges, edge_rows, hot_rows):
             counts = collections.Counter(label[u] for u in nbrs[v])
             best = max(counts.values())
             new[v] = min(lab for lab, c in counts.items() if c == best)
+        history.append(new)
         label = new
+        if new in history[-3:-1]:
+            return label, len(history) - 1
+
+
+@pytest.mark.parametrize("hot_rows", [1_000_000, 40])
+def test_label_propagation_matches_python(edges, edge_rows, hot_rows):
     got = {r.node: r.community
            for r in graph.label_propagation_communities(edges, hot_rows=hot_rows).collect()}
-    assert got == label
+    assert got == propagate(edge_rows)[0]
+
+
+def test_label_propagation_goes_on_until_labels_settle(spark):
+    rows = [(f"n{i:02d}", f"n{i + 1:02d}", 1) for i in range(14)] + [("n00", "n02", 1), ("q", "q", 1)]
+    want, rounds = propagate(rows)
+    assert rounds > 5
+    got = {r.node: r.community
+           for r in graph.label_propagation_communities(spark.createDataFrame(rows, EDGE_SCHEMA)).collect()}
+    assert got == want
+
+
+def test_unfinished_ranks_are_an_error(spark):
+    rows = [("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("a", "c", 1)]
+    with pytest.raises(RuntimeError, match="still change"):
+        graph.weighted_pagerank(spark.createDataFrame(rows, EDGE_SCHEMA), max_rounds=2)
 
 
 def bellman_ford(rows, start):
