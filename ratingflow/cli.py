@@ -90,12 +90,26 @@ def run_read_review_files_strict(spark, files, out):
     feeds.read_review_files_strict(_feed(spark, files)).write.parquet(out)
 
 
-def run_upsert_business(spark, business, feed, table):
-    feeds.publish_upsert(feeds.upsert_business(read_input(spark, business, "business"), _feed(spark, feed)), table)
+def run_accept_review_files(spark, feed, out, refused):
+    """Typed rows of the files without an invalid line, and each refused file
+    with its first invalid line and the reason."""
+    f = _feed(spark, feed)
+    feeds.refused_review_files(f).write.parquet(refused)
+    feeds.accept_whole_review_files(f, spark.read.parquet(refused)).write.parquet(out)
+
 
+def run_upsert_business(spark, business, feed, table, quarantine):
+    """Publish the merged table and the feed's invalid lines, each as a new version."""
+    f = _feed(spark, feed)
+    feeds.publish_upsert(feeds.business_feed_rejects(f), quarantine)
+    feeds.publish_upsert(feeds.upsert_business(read_input(spark, business, "business"), f), table)
 
-def run_upsert_reviews(spark, review, feed, table):
-    feeds.publish_upsert(feeds.upsert_reviews(read_input(spark, review, "review"), _feed(spark, feed)), table)
+
+def run_upsert_reviews(spark, review, feed, table, quarantine):
+    """Publish the merged table and the feed's invalid lines, each as a new version."""
+    f = _feed(spark, feed)
+    feeds.publish_upsert(feeds.review_feed_rejects(f), quarantine)
+    feeds.publish_upsert(feeds.upsert_reviews(read_input(spark, review, "review"), f), table)
 
 
 def run_review_ingest(spark, feed, table, batch_days=1):
@@ -113,8 +127,9 @@ COMMANDS = {
     "load-review-feed": (run_load_review_feed, ["feed", "staging", "quarantine"], {}),
     "load-business-feed": (run_load_business_feed, ["feed", "staging", "quarantine"], {}),
     "read-review-files-strict": (run_read_review_files_strict, ["files", "out"], {}),
-    "upsert-business": (run_upsert_business, ["business", "feed", "table"], {}),
-    "upsert-reviews": (run_upsert_reviews, ["review", "feed", "table"], {}),
+    "accept-review-files": (run_accept_review_files, ["feed", "out", "refused"], {}),
+    "upsert-business": (run_upsert_business, ["business", "feed", "table", "quarantine"], {}),
+    "upsert-reviews": (run_upsert_reviews, ["review", "feed", "table", "quarantine"], {}),
     "review-ingest": (run_review_ingest, ["feed", "table"], {"batch_days": int}),
 }
 

@@ -288,6 +288,19 @@ def upsert_reviews(spark, tables_dir):
     return feeds.upsert_reviews(_t(spark, tables_dir, "review"), _t(spark, tables_dir, "review_feed"))
 
 
+def accept_whole_review_files(spark, tables_dir):
+    return feeds.accept_whole_review_files(_t(spark, tables_dir, "review_feed"))
+
+
+def business_change_history(spark, tables_dir):
+    return feeds.business_change_history(_t(spark, tables_dir, "business"), _t(spark, tables_dir, "business_feed"))
+
+
+def relink_orphan_reviews(spark, tables_dir):
+    return feeds.relink_orphan_reviews(_t(spark, tables_dir, "business"), _t(spark, tables_dir, "business_feed"),
+                                       _t(spark, tables_dir, "review"))
+
+
 def feed_file_summary(spark, tables_dir):
     return feeds.feed_file_summary(_t(spark, tables_dir, "review_feed"))
 
@@ -319,6 +332,10 @@ def rating_baseline_predictions(spark, tables_dir):
     return models.rating_baseline_predictions(_t(spark, tables_dir, "review"))
 
 
+def tune_rating_baseline(spark, tables_dir):
+    return models.tune_rating_baseline(_t(spark, tables_dir, "review"))
+
+
 def user_business_recommendations(spark, tables_dir):
     return models.user_business_recommendations(_t(spark, tables_dir, "review"))
 
@@ -382,5 +399,6 @@ def streaming_top_rated(spark, tables_dir):
 
 def streaming_review_upsert(spark, tables_dir):
     base = scratch_path(spark, "stream-review-upsert")
-    _await(streams.start_review_upsert(_feed_stream(spark, tables_dir), f"{base}/out", f"{base}/ckpt"))
-    return streams.read_review_upsert(spark, _t(spark, tables_dir, "review"), f"{base}/out")
+    _await(streams.start_review_upsert(_feed_stream(spark, tables_dir), _t(spark, tables_dir, "review"),
+                                       f"{base}/out", f"{base}/ckpt"))
+    return streams.read_review_upsert(spark, f"{base}/out")

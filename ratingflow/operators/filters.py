@@ -40,8 +40,3 @@ def explode_list(df: DataFrame, col, alias: str, position: str | None = None) ->
                  .withColumn(position, (F.col("_pos") + 1).cast("int")).drop("_pos") \
                  .select(*keep, position, alias)
     return df.select(*keep, F.explode(arr).alias(alias))
-
-
-def text_or_empty(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c, F.lit(""))

@@ -12,22 +12,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.functions.text import file_date_from_path
+from ratingflow.functions.text import file_date_from_path, trim_control
 from ratingflow.operators import broadcast_if_small, one_row_per_key
+from ratingflow.operators.joins import share_join
+from ratingflow.session import stored
 from ratingflow.sources import versions
 from ratingflow.sources.feeds import classify_business_lines, classify_review_lines
 from ratingflow.plans.sql_parts import (
     BUSINESS_FEED_CLASSIFIED_SQL,
     ONE_BUSINESS_SQL,
     REVIEW_FEED_CLASSIFIED_SQL,
+    trim_control_sql,
 )
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars"]
 BUSINESS_COLUMNS = ["business_id", "full_address", "categories_raw"]
 PROVENANCE = ["file_name", "line_no", "received_at"]
+ARRIVAL = ["received_at", "file_name", "line_no"]  # in the order in which lines win
 
 
 def load_review_feed(feed: DataFrame) -> DataFrame:
@@ -133,25 +137,53 @@ def read_review_files_strict(feed: DataFrame, files: Sequence[str] | None = None
     return c.filter(guard).select(*REVIEW_COLUMNS)
 
 
-def _latest(valid: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Latest line per key: greatest (received_at, file_name, line_no)."""
-    best = F.max(F.struct("received_at", "file_name", "line_no", *fields)).alias("_b")
-    return valid.groupBy(key).agg(best).select(
-        key, *[F.col("_b")[f].alias(f) for f in fields], F.col("_b.received_at").alias("updated_at"))
+def refused_review_files(feed: DataFrame) -> DataFrame:
+    """Every file that holds an invalid line, with the first such line, its
+    number and the reason."""
+    bad = classify_review_lines(feed).filter(F.col("reason").isNotNull())
+    first = F.min(F.struct("line_no", "line", "reason")).alias("_first")
+    return bad.groupBy("file_name").agg(first).select("file_name", "_first.*")
 
 
-def _merge(base: DataFrame, updates: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    kept = base.join(updates.select(key), key, "left_anti").select(
-        key, *fields, F.lit(None).cast("timestamp").alias("updated_at"))
-    return kept.unionByName(updates.select(key, *fields, "updated_at"))
+def accept_whole_review_files(feed: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+    """Typed rows of the files in which every line is a valid review line; a
+    file with any invalid line gives no rows.  ``refused`` is the stored
+    result of ``refused_review_files`` where the caller keeps it."""
+    refused = stored(refused_review_files(feed), "refused-files") if refused is None else refused
+    return classify_review_lines(feed).join(broadcast_if_small(refused.select("file_name")), "file_name", "left_anti") \
+        .select("file_name", "line_no", *REVIEW_COLUMNS)
+
+
+ACCEPT_WHOLE_REVIEW_FILES_SQL = f"""
+WITH c AS ({REVIEW_FEED_CLASSIFIED_SQL})
+SELECT file_name, line_no, review_id, user_id, business_id, stars FROM c
+WHERE file_name NOT IN (SELECT file_name FROM c WHERE reason IS NOT NULL)
+"""
+
+
+def never_arrived(rows: DataFrame) -> DataFrame:
+    """Stored rows with empty arrival columns, which compare lowest."""
+    return rows.withColumns({"received_at": F.lit(None).cast("timestamp"), "file_name": F.lit(None).cast("string"),
+                             "line_no": F.lit(None).cast("int")})
+
+
+def keep_latest(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest received_at, file_name, line_no, then
+    fields.  Merging rows that were merged before changes nothing."""
+    kept = [*ARRIVAL, *fields]
+    return rows.groupBy(key).agg(F.max(F.struct(*kept)).alias("_b")).select(key, *[F.col("_b")[c].alias(c) for c in kept])
+
+
+def _merge(base: DataFrame, valid: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    columns = [key, *fields, *ARRIVAL]
+    both = never_arrived(base.select(key, *fields)).select(columns).unionByName(valid.select(columns))
+    return keep_latest(both, key, fields).select(key, *fields, F.col("received_at").alias("updated_at"))
 
 
 def upsert_business(business: DataFrame, feed: DataFrame) -> DataFrame:
     """Business table after merging valid feed lines, latest line per id
     winning; untouched ids keep one stored row and a null ``updated_at``."""
-    updates = _latest(load_business_feed(feed), "business_id", BUSINESS_COLUMNS[1:])
-    base = one_row_per_key(business, "business_id", BUSINESS_COLUMNS[1:])
-    return _merge(base, updates, "business_id", BUSINESS_COLUMNS[1:])
+    return _merge(business, load_business_feed(feed), "business_id", BUSINESS_COLUMNS[1:])
 
 
 UPSERT_BUSINESS_SQL = f"""
@@ -170,10 +202,7 @@ def upsert_reviews(review: DataFrame, feed: DataFrame) -> DataFrame:
     """Review table after merging valid feed lines by review id, the latest
     line winning (re-ratings included); other ids keep their greatest stored
     (user, business, stars) row."""
-    fields = REVIEW_COLUMNS[1:]
-    updates = _latest(load_review_feed(feed), "review_id", fields)
-    base = one_row_per_key(review, "review_id", fields)
-    return _merge(base, updates, "review_id", fields)
+    return _merge(review, load_review_feed(feed), "review_id", REVIEW_COLUMNS[1:])
 
 
 UPSERT_REVIEWS_SQL = f"""
@@ -191,6 +220,92 @@ UNION ALL SELECT * FROM upd
 """
 
 
+def business_change_history(business: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of each business's address and categories with the time it
+    was in force.
+
+    The stored row comes first, without a start; each arrival time with valid
+    lines gives a further state (greatest file name, then line number).
+    Neighbouring states with equal details are one version, and a return to
+    earlier details is a new one.  A business has at most one state per arrival
+    time, so repeated lines are gone before its versions are numbered.
+    """
+    details = BUSINESS_COLUMNS[1:]
+    first = one_row_per_key(business, "business_id", details).select(
+        "business_id", F.lit(None).cast("timestamp").alias("valid_from"), *details)
+    later = load_business_feed(feed).groupBy("business_id", F.col("received_at").alias("valid_from")).agg(
+        F.max(F.struct("file_name", "line_no", *details)).alias("_b")).select(
+        "business_id", "valid_from", *[F.col("_b")[c].alias(c) for c in details])
+    in_time = Window.partitionBy("business_id").orderBy(F.col("valid_from").asc_nulls_first())
+    same = F.struct(*details).eqNullSafe(F.lag(F.struct(*details)).over(in_time))
+    starts = first.unionByName(later).withColumn("_same", same).filter(~F.col("_same"))
+    return starts.select("business_id", F.row_number().over(in_time).alias("version"), *details, "valid_from",
+                         F.lead("valid_from").over(in_time).alias("valid_to"))
+
+
+BUSINESS_CHANGE_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT business_id, full_address, categories_raw, CAST(NULL AS TIMESTAMPTZ) AS valid_from FROM ({ONE_BUSINESS_SQL})
+  UNION ALL
+  SELECT business_id, full_address, categories_raw, received_at FROM ({LOAD_BUSINESS_FEED_SQL})
+  QUALIFY row_number() OVER (PARTITION BY business_id, received_at ORDER BY file_name DESC, line_no DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR full_address IS DISTINCT FROM lag(full_address) OVER w
+            OR categories_raw IS DISTINCT FROM lag(categories_raw) OVER w AS starts
+  FROM states WINDOW w AS (PARTITION BY business_id ORDER BY valid_from NULLS FIRST))
+SELECT business_id, CAST(row_number() OVER v AS INTEGER) AS version, full_address, categories_raw, valid_from,
+       lead(valid_from) OVER v AS valid_to
+FROM marked WHERE starts WINDOW v AS (PARTITION BY business_id ORDER BY valid_from NULLS FIRST)
+"""
+
+
+def relink_orphan_reviews(business: DataFrame, feed: DataFrame, review: DataFrame) -> DataFrame:
+    """Reviews whose business id matches no stored business, with the known id
+    that was probably meant.
+
+    Known ids are those of stored businesses and of valid business feed lines.
+    They are compared exactly (``feed``), without blanks and control
+    characters at the ends (``blanks``), and then also without the case of A
+    to Z (``case``); the first comparison that finds any id decides.  Several
+    ids are ``ambiguous``, none is ``unknown``.  Only the distinct unmatched
+    ids are compared; reviews are then looked up by id.
+    """
+    known = business.select("business_id").union(load_business_feed(feed).select("business_id")).distinct()
+    orphans = review.groupBy("business_id").agg(F.count(F.lit(1)).alias("rows")).join(
+        business.select("business_id").distinct(), "business_id", "left_anti")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    forms = {"feed": F.col("business_id"), "blanks": trim_control("business_id"),
+             "case": F.translate(trim_control("business_id"), letters, letters.lower())}
+    for name, form in forms.items():
+        ids = known.groupBy(form.alias(f"_{name}_form")).agg(
+            F.struct(F.count(F.lit(1)).alias("ids"), F.min("business_id").alias("id")).alias(name))
+        orphans = orphans.withColumn(f"_{name}_form", form).join(ids, f"_{name}_form", "left")
+    found = F.coalesce(*[F.when(F.col(n).isNotNull(), F.struct(F.lit(n).alias("match"), F.col(n)["ids"].alias("ids"),
+                                                              F.col(n)["id"].alias("id"))) for n in forms])
+    links = stored(orphans.withColumn("_found", found).select(
+        "business_id", "rows", F.when(F.col("_found.ids") == 1, F.col("_found.id")).alias("linked_business_id"),
+        F.when(F.col("_found").isNull(), "unknown").when(F.col("_found.ids") > 1, "ambiguous")
+        .otherwise(F.col("_found.match")).alias("match")), "orphan-links")
+    return share_join(review.select(*REVIEW_COLUMNS), links, "business_id", "rows", review.count(), "inner")
+
+
+RELINK_ORPHAN_REVIEWS_SQL = f"""
+WITH known AS (SELECT business_id AS id FROM business UNION SELECT business_id FROM ({LOAD_BUSINESS_FEED_SQL})),
+forms AS (SELECT id, 1 AS way, id AS form FROM known UNION ALL SELECT id, 2, {trim_control_sql('id')} FROM known
+          UNION ALL SELECT id, 3, lower({trim_control_sql('id')}) FROM known),
+r AS (SELECT * FROM review WHERE business_id NOT IN (SELECT business_id FROM business)),
+asked AS (SELECT business_id, 1 AS way, business_id AS form FROM (SELECT DISTINCT business_id FROM r)
+          UNION ALL SELECT DISTINCT business_id, 2, {trim_control_sql('business_id')} FROM r
+          UNION ALL SELECT DISTINCT business_id, 3, lower({trim_control_sql('business_id')}) FROM r),
+hits AS (SELECT business_id, way, count(*) AS ids, min(id) AS id FROM asked JOIN forms USING (way, form)
+         GROUP BY business_id, way QUALIFY way = min(way) OVER (PARTITION BY business_id))
+SELECT r.review_id, r.user_id, r.business_id, r.stars, CASE WHEN ids = 1 THEN id END AS linked_business_id,
+       CASE WHEN ids IS NULL THEN 'unknown' WHEN ids > 1 THEN 'ambiguous'
+            ELSE ['feed', 'blanks', 'case'][way] END AS match
+FROM r LEFT JOIN hits USING (business_id)
+"""
+
+
 def publish_upsert(merged: DataFrame, table_dir: str) -> str:
     """Publish a merged table as one new complete version."""
     return versions.publish(merged, table_dir)

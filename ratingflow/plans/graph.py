@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators import group_sum, hot_key_join, sort_by_key, top_k
-from ratingflow.operators.joins import DEFAULT_HOT_ROWS
-from ratingflow.session import bucketed_table, cut_lineage
+from ratingflow.operators.components import connected_components
+from ratingflow.operators.joins import DEFAULT_HOT_ROWS, share_join
+from ratingflow.session import bucketed_table, cut_lineage, stored
 
 
 def _weight():
@@ -197,39 +198,14 @@ GROUP BY node
 
 # --- connectivity -------------------------------------------------------------
 
-def weakly_connected_components(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """Component (smallest label) and component size of every node, edge
-    direction ignored.
-
-    Min-label propagation with shortcutting: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  The edge list is written once as a table bucketed by source and
-    the labels each round as a table bucketed by node, so the per-round join
-    moves no edges; only the (partially aggregated) messages shuffle.  Hub
-    nodes with at least ``hot_rows`` pairs are kept apart and fed from a
-    broadcast of their labels, and joins on the shared component label split
-    it over several tasks.  Rounds stop when no label changed.
-    """
-    cold, hot, hubs = split_hub_edges(undirected_pairs(edges), hot_rows, "wcc-edges")
-    labels = bucketed_table(nodes_of(edges).select("node", F.col("node").alias("label")), "node",
-                            name="wcc-labels")
-    while True:
-        sent = send_along(cold, hot, hubs, labels, "label") \
-            .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("cand"))
-        best = labels.join(sent, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
-        label_of_label = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        hop = hot_key_join(best, label_of_label, "label", "left", hot_rows)
-        state = bucketed_table(hop.select(
-            "node", F.least("label", F.coalesce("label2", "label")).alias("label"), "old"),
-            "node", name="wcc-labels")
-        labels = state.select("node", "label")
-        changed = state.filter(F.col("label") != F.col("old")).limit(1).count()
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return hot_key_join(labels, sizes, "label", "inner", hot_rows).select(
-        "node", F.col("label").alias("component"), "size")
+    direction ignored.  The number of rounds grows with the logarithm of the
+    longest path (``connected_components``)."""
+    found = connected_components(edges, "src", "dst")
+    found = stored(found, "components")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size")).withColumn("rows", F.col("size"))
+    return share_join(found, sizes, "component", "rows", found.count()).select("node", "component", "size")
 
 
 def hop_distance_from_node(edges: DataFrame, start: str = "H0000000 ") -> DataFrame:

@@ -9,20 +9,23 @@ driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.text import category_items, state_code
-from ratingflow.operators import global_positions, hot_key_join, top_k_per_group
-from ratingflow.operators.joins import DEFAULT_HOT_ROWS
+from ratingflow.operators import global_positions, hot_key_join
+from ratingflow.operators.joins import DEFAULT_HOT_ROWS, share_join
 from ratingflow.plans.reviews import business_one_per_id, rated_means
-from ratingflow.plans.users import business_coreview_pairs
+from ratingflow.session import stored
 
 
 def rating_baseline_predictions(review: DataFrame, business_damping: float = 25.0,
@@ -73,8 +76,14 @@ def _holdout(col: str, percent: int) -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(100)) < percent
 
 
-def high_rating_classifier(business: DataFrame, review: DataFrame, holdout_percent: int = 20,
-                           num_features: int = 1 << 12) -> DataFrame:
+def _name_vectors(names: str, output: str, data: DataFrame) -> CountVectorizer:
+    """Binary vectors with one place for every distinct name in the array
+    column ``names`` of ``data``, so no two names share a feature."""
+    distinct = data.select(F.explode(names)).distinct().count()
+    return CountVectorizer(inputCol=names, outputCol=output, vocabSize=max(distinct, 1), binary=True)
+
+
+def high_rating_classifier(business: DataFrame, review: DataFrame, holdout_percent: int = 20) -> DataFrame:
     """Predict whether a business's mean rating is at least 4 from its
     categories and state, with logistic regression trained on the rated
     businesses outside a hashed hold-out set.
@@ -85,15 +94,11 @@ def high_rating_classifier(business: DataFrame, review: DataFrame, holdout_perce
     """
     data = business_features(business).join(rated_means(review), "business_id", "inner") \
         .withColumn("label", (F.col("avg_stars") >= 4.0).cast("double")) \
-        .withColumn("held_out", _holdout("business_id", holdout_percent))
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="categories", outputCol="cat_vec", numFeatures=num_features, binary=True),
-        StringIndexer(inputCol="state", outputCol="state_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCol="state_idx", outputCol="state_vec", handleInvalid="keep"),
-        VectorAssembler(inputCols=["cat_vec", "state_vec"], outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=0.01),
-    ])
-    model = pipeline.fit(data.filter(~F.col("held_out")))
+        .withColumn("held_out", _holdout("business_id", holdout_percent)) \
+        .withColumn("names", F.array_append("categories", F.concat(F.lit("state="), "state")))
+    train = data.filter(~F.col("held_out"))
+    model = Pipeline(stages=[_name_vectors("names", "features", train),
+                             LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
     scored = model.transform(data)
     return scored.select("business_id", F.col("label").cast("int").alias("label"),
                          F.col("prediction").cast("int").alias("prediction"),
@@ -101,15 +106,14 @@ def high_rating_classifier(business: DataFrame, review: DataFrame, holdout_perce
                          "held_out")
 
 
-def business_category_clusters(business: DataFrame, k: int = 8, seed: int = 7,
-                               num_features: int = 1 << 12) -> DataFrame:
+def business_category_clusters(business: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Group businesses into ``k`` clusters by their category sets: k-means on
     L2-normalised binary category vectors (cosine-like distance).  Businesses
     without categories form their own cluster ``-1``."""
     feats = business_features(business)
     has = feats.filter(F.size("categories") > 0)
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="categories", outputCol="raw", numFeatures=num_features, binary=True),
+        _name_vectors("categories", "raw", has),
         Normalizer(inputCol="raw", outputCol="features"),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
@@ -120,39 +124,140 @@ def business_category_clusters(business: DataFrame, k: int = 8, seed: int = 7,
     return clustered.unionByName(empty)
 
 
-def _dense_ids(values: DataFrame, col: str, alias: str) -> DataFrame:
-    """Number the distinct values of ``col`` 0, 1, 2, ... (range sort and
-    per-partition offsets; no single-task window)."""
-    distinct = values.select(col).distinct()
-    numbered = global_positions(distinct, [F.col(col).asc()], position="_pos")
-    return numbered.select(col, (F.col("_pos") - 1).cast("int").alias(alias))
-
-
-def user_business_recommendations(review: DataFrame, k: int = 10, m: int = 3, rank: int = 10,
-                                  max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
+def user_business_recommendations(review: DataFrame, k: int = 10, business_damping: float = 25.0,
+                                  user_damping: float = 10.0, block: int = 100_000) -> DataFrame:
     """For each user, the k businesses they have not reviewed with the highest
-    predicted stars, among the businesses that share at least ``m`` reviewers
-    with one they did review.
+    stars predicted by the rating baseline (``rating_baseline_predictions``).
 
-    Predictions come from an ALS matrix-factorisation model fitted on the
-    rated reviews.  Candidates come from the co-review graph
-    (``business_coreview_pairs``), so each user is scored against the
-    neighbourhood of their own businesses, never against every business.
+    The baseline adds a user offset to a business offset, so all users share
+    one order of businesses: by offset, ties by id.  Every rated business gets
+    its place in that order once, and a user gets the first k places they have
+    not reviewed.  The u-th free place is u plus the number of reviewed places
+    that have fewer than u free ones before them, so a user needs k counts at
+    most, and no user is ever paired with all businesses.  Reviewed places
+    are numbered within blocks of ``block`` places, which spreads a user with
+    very many reviews over several tasks.
+
+    Businesses without a rating are not recommended; users whose reviews carry
+    no stars have offset zero.
     Columns: ``user_id, position, business_id, predicted_stars``.
     """
-    rated = review.filter(F.col("stars").isNotNull()).select("user_id", "business_id", "stars")
-    users = _dense_ids(rated, "user_id", "user")
-    items = _dense_ids(rated, "business_id", "item")
-    train = rated.join(users, "user_id").join(items, "business_id")
-    model = ALS(userCol="user", itemCol="item", ratingCol="stars", rank=rank, maxIter=max_iter,
-                regParam=reg, seed=seed, coldStartStrategy="drop").fit(train)
-    seen = review.select("user_id", "business_id").distinct()
-    links = business_coreview_pairs(review, m)
-    near = links.select(F.col("business_a").alias("business_id"), F.col("business_b").alias("candidate")) \
-        .unionByName(links.select(F.col("business_b").alias("business_id"), F.col("business_a").alias("candidate")))
-    candidates = seen.join(near, "business_id").select("user_id", F.col("candidate").alias("business_id")) \
-        .distinct().join(seen, ["user_id", "business_id"], "left_anti")
-    scored = model.transform(candidates.join(users, "user_id").join(items, "business_id")) \
-        .select("user_id", "business_id", F.col("prediction").cast("double").alias("predicted_stars"))
-    top = top_k_per_group(scored, "user_id", "predicted_stars", "business_id", k)
-    return top.select("user_id", "position", "business_id", "predicted_stars")
+    pairs = stored(review.groupBy("user_id", "business_id").agg(
+        F.count("stars").alias("n"), F.coalesce(F.sum("stars"), F.lit(0.0)).alias("s")), "user-business")
+    total, n, s = pairs.agg(F.count(F.lit(1)), F.sum("n"), F.sum("s")).first()
+    mu = s / n if n else 0.0
+    offsets = pairs.groupBy("business_id").agg(
+        ((F.sum("s") - F.lit(mu) * F.sum("n")) / (F.lit(business_damping) + F.sum("n"))).alias("b_i"),
+        F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("reviewers")).filter("ratings > 0").drop("ratings")
+    places = stored(global_positions(offsets, [F.col("b_i").desc(), F.col("business_id").asc()], "place"), "places")
+    placed = stored(share_join(pairs, places, "business_id", "reviewers", total), "user-places")
+    users = placed.groupBy("user_id").agg(
+        (F.coalesce(F.sum(F.col("s") - (F.lit(mu) + F.col("b_i")) * F.col("n")), F.lit(0.0))
+         / (F.lit(user_damping) + F.sum("n"))).alias("b_u"))
+
+    seen = placed.filter("place is not null").select("user_id", "place", F.floor(F.col("place") / block).alias("block"))
+    earlier = Window.partitionBy("user_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = seen.groupBy("user_id", "block").agg(F.count(F.lit(1)).alias("rows")) \
+        .select("user_id", "block", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    rank = F.row_number().over(Window.partitionBy("user_id", "block").orderBy("place"))
+    free = seen.withColumn("rank", rank).join(before, ["user_id", "block"]) \
+        .select("user_id", (F.col("place") - F.col("before") - F.col("rank")).alias("free"))
+    skipped = free.filter(F.col("free") < k).groupBy("user_id", "free").agg(F.count(F.lit(1)).alias("rows")) \
+        .groupBy("user_id").agg(F.collect_list(F.struct("free", "rows")).alias("skipped"))
+
+    passed = F.aggregate(F.filter("skipped", lambda x: x["free"] < F.col("position")), F.lit(0).cast("bigint"),
+                         lambda found, x: found + x["rows"])
+    wanted = stored(users.join(skipped, "user_id", "left")
+                    .select("user_id", "b_u", "skipped", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("position"))
+                    .select("user_id", "b_u", "position",
+                            (F.col("position") + F.coalesce(passed, F.lit(0))).alias("place")), "wanted-places")
+    asked = places.drop("reviewers").join(wanted.groupBy("place").agg(F.count(F.lit(1)).alias("asked")), "place")
+    found = share_join(wanted, asked, "place", "asked", wanted.count(), "inner")
+    stars = F.lit(mu) + F.col("b_u") + F.col("b_i")
+    return found.select("user_id", "position", "business_id",
+                        F.least(F.greatest(stars, F.lit(1.0)), F.lit(5.0)).alias("predicted_stars"))
+
+
+def tune_rating_baseline(review: DataFrame, business_dampings: Sequence[int] = (1, 2, 5, 10, 25),
+                         user_dampings: Sequence[int] = (10, 25, 50, 100), folds: int = 5) -> DataFrame:
+    """Cross-validated error of the rating baseline for every pair of dampings.
+
+    A review's fold comes from a hash of its id.  For each fold the baseline is
+    fitted on the other folds and predicts the fold's own stars; ids without
+    fitted rows have offset zero.  ``best`` marks the least error (ties: the
+    greater dampings).  Ratings are first summed per user, business and fold;
+    all dampings and folds then share the same two look-ups.
+    Columns: ``business_damping, user_damping, rmse, best``.
+    """
+    fold = F.conv(F.substring(F.md5("review_id"), 1, 8), 16, 10).cast("bigint") % folds
+    rated = review.filter("stars is not null").select("user_id", "business_id", "stars", fold.alias("fold"))
+
+    def per_fold(value, name):
+        return [F.sum(F.when(F.col("fold") == f, value).otherwise(0)).alias(f"{name}{f}") for f in range(folds)]
+
+    star = F.col("stars")
+    pairs = stored(rated.groupBy("user_id", "business_id").agg(
+        *per_fold(F.lit(1), "n"), *per_fold(star, "s"), *per_fold(star * star, "q")), "pair-folds")
+    sums = pairs.agg(F.count(F.lit(1)), *[F.sum(f"{c}{f}") for c in "ns" for f in range(folds)]).first()
+    total, counts, stars = sums[0], sums[1:folds + 1], sums[folds + 1:]
+    grid = [(b, u) for b in business_dampings for u in user_dampings]
+    if not total:
+        return review.sparkSession.createDataFrame(
+            [], "business_damping int, user_damping int, rmse double, best boolean")
+    fitted = [sum(counts) - n for n in counts]
+    mu = [(sum(stars) - s) / n if n else 0.0 for s, n in zip(stars, fitted)]
+
+    def others(name, f):
+        """The sum over all folds but ``f``."""
+        return reduce(add, [F.col(f"{name}{g}") for g in range(folds) if g != f])
+
+    cases = [(f, b) for f in range(folds) for b in business_dampings]
+    business = pairs.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[(F.sum(others("s", f) - F.lit(mu[f]) * others("n", f)) / (F.lit(b) + F.sum(others("n", f)))).alias(f"b{f}_{b}")
+          for f, b in cases])
+    with_business = stored(share_join(pairs, stored(business, "business-offsets"), "business_id", "rows", total),
+                           "pair-offsets")
+    user = with_business.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.sum(others("n", f)).alias(f"un{f}") for f in range(folds)],
+        *[F.sum(others("s", f) - (F.lit(mu[f]) + F.col(f"b{f}_{b}")) * others("n", f)).alias(f"u{f}_{b}")
+          for f, b in cases])
+    both = share_join(with_business, stored(user, "user-offsets"), "user_id", "rows", total)
+
+    def squares(b, u):
+        """Sum of squared errors of one damping pair over the folds of a row."""
+        out = F.lit(0.0)
+        for f in range(folds):
+            guess = F.lit(mu[f]) + F.col(f"b{f}_{b}") + F.col(f"u{f}_{b}") / (F.lit(u) + F.col(f"un{f}"))
+            guess = F.least(F.greatest(guess, F.lit(1.0)), F.lit(5.0))
+            out = out + F.col(f"q{f}") - 2 * guess * F.col(f"s{f}") + guess * guess * F.col(f"n{f}")
+        return out
+
+    errors = both.agg(*[F.sum(squares(b, u)) for b, u in grid]).first()
+    rows = [(b, u, (max(e, 0.0) / sum(counts)) ** 0.5) for (b, u), e in zip(grid, errors)]
+    best = min(rows, key=lambda r: (r[2], -r[0], -r[1]))
+    return review.sparkSession.createDataFrame(
+        [(*r, r == best) for r in rows], "business_damping int, user_damping int, rmse double, best boolean")
+
+
+TUNE_RATING_BASELINE_SQL = """
+WITH r AS (SELECT user_id, business_id, stars, CAST('0x' || substr(md5(review_id), 1, 8) AS BIGINT) % 5 AS fold
+           FROM review WHERE stars IS NOT NULL),
+t AS (SELECT f.fold AS held, r.* FROM r JOIN (SELECT unnest(range(5)) AS fold) f ON r.fold <> f.fold),
+mu AS (SELECT held, avg(stars) AS mu FROM t GROUP BY held),
+bi AS (SELECT held, d, business_id, sum(stars - mu) / (d + count(*)) AS b
+       FROM t JOIN mu USING (held), (SELECT unnest([1, 2, 5, 10, 25]) AS d)
+       GROUP BY held, d, business_id),
+bu AS (SELECT held, d, e, user_id, sum(stars - mu - b) / (e + count(*)) AS a
+       FROM t JOIN mu USING (held) JOIN bi USING (held, business_id), (SELECT unnest([10, 25, 50, 100]) AS e)
+       GROUP BY held, d, e, user_id),
+g AS (SELECT d, e FROM (SELECT unnest([1, 2, 5, 10, 25]) AS d), (SELECT unnest([10, 25, 50, 100]) AS e)),
+p AS (SELECT g.d, g.e, sqrt(avg((r.stars - least(greatest(mu + coalesce(a, 0) + coalesce(b, 0), 1), 5)) ** 2)) AS rmse
+      FROM r JOIN mu ON mu.held = r.fold CROSS JOIN g
+      LEFT JOIN bi ON bi.held = r.fold AND bi.d = g.d AND bi.business_id = r.business_id
+      LEFT JOIN bu ON bu.held = r.fold AND bu.d = g.d AND bu.e = g.e AND bu.user_id = r.user_id
+      GROUP BY g.d, g.e)
+SELECT d AS business_damping, e AS user_damping, rmse,
+       row_number() OVER (ORDER BY rmse, d DESC, e DESC) = 1 AS best
+FROM p
+"""

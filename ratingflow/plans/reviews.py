@@ -287,7 +287,7 @@ WHERE business_id NOT IN (SELECT business_id FROM business)
 def businesses_without_reviews(business: DataFrame, review: DataFrame) -> DataFrame:
     """Distinct business ids that no review names."""
     return business.select("business_id").distinct().join(
-        review.select("business_id"), "business_id", "left_anti")
+        review.select("business_id").distinct(), "business_id", "left_anti")
 
 
 BUSINESSES_WITHOUT_REVIEWS_SQL = """

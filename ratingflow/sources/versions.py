@@ -1,14 +1,18 @@
-"""Versioned tables: every publish writes a complete new version folder.
-
-A table folder holds ``v00000001``, ``v00000002``, ... .  A version is
-written once, with Spark's job commit, and counts only once its ``_SUCCESS``
-marker exists, so readers always see the newest complete version and never a
-half-written one.  Files are listed through the Hadoop file system of the
-path, so the same code works on local disks, HDFS and object stores.
+"""Versioned tables: every publish writes a complete new version.
+
+A version's rows lie in a folder of their own, ``v00000001-<attempt>``.  It
+counts once the small file ``v00000001``, which names that folder, exists.
+That file is created without overwriting, after the rows are complete: readers
+see the newest complete version and never a half-written one, and of two
+writers with the same number one fails.  Files are reached through the Hadoop
+file system of the path, so the same code works on local disks, HDFS and
+object stores that support exclusive creation.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v"
@@ -34,19 +38,31 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def _number(name: str) -> int | None:
+    return int(name[1:]) if name.startswith(_PREFIX) and name[1:].isdigit() else None
+
+
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the complete versions, ascending."""
-    out = []
-    for name in list_children(spark, table_dir):
-        if name.startswith(_PREFIX) and name[1:].isdigit() and \
-                is_complete(spark, f"{table_dir}/{name}"):
-            out.append(int(name[1:]))
-    return sorted(out)
+    """Numbers of the published versions, ascending."""
+    fs, p, _ = _fs(spark, table_dir)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted(_number(s.getPath().getName()) for s in found
+                  if _number(s.getPath().getName()) is not None and s.getLen() > 0)
+
+
+def version_path(spark: SparkSession, table_dir: str, number: int) -> str:
+    """The folder that holds the rows of a published version."""
+    fs, p, _ = _fs(spark, f"{table_dir}/{_PREFIX}{number:08d}")
+    file = fs.open(p)
+    try:
+        return f"{table_dir}/{bytes(file.readAllBytes()).decode()}"
+    finally:
+        file.close()
 
 
 def current_path(spark: SparkSession, table_dir: str) -> str | None:
     found = versions(spark, table_dir)
-    return f"{table_dir}/{_PREFIX}{found[-1]:08d}" if found else None
+    return version_path(spark, table_dir, found[-1]) if found else None
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -56,16 +72,28 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as the next version and return its path.  Two writers
-    racing for the same number cannot both succeed: the write fails if the
-    folder exists."""
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    return max((_number(n) or 0 for n in list_children(spark, table_dir)), default=0) + 1
+
+
+def publish(df: DataFrame, table_dir: str, number: int | None = None) -> str:
+    """Write ``df`` as the next version and return its path.
+
+    ``number`` is the version to publish, by default the next one; a merge that
+    starts from the current version passes ``next_version`` as of its start.
+    If another writer has published that version in the meantime this fails,
+    and the other's rows stay."""
     spark = df.sparkSession
-    taken = [int(n[1:]) for n in list_children(spark, table_dir)
-             if n.startswith(_PREFIX) and n[1:].isdigit()]
-    path = f"{table_dir}/{_PREFIX}{(max(taken) if taken else 0) + 1:08d}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    version = f"{_PREFIX}{number or next_version(spark, table_dir):08d}"
+    folder = f"{version}-{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(f"{table_dir}/{folder}")
+    fs, p, _ = _fs(spark, f"{table_dir}/{version}")
+    file = fs.create(p, False)
+    try:
+        file.write(folder.encode())
+    finally:
+        file.close()
+    return f"{table_dir}/{folder}"
 
 
 # --- per-batch logs for streaming sinks ----------------------------------------------
@@ -76,8 +104,6 @@ def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> str:
     Every attempt writes a new folder ``batch_id=<n>/attempt=<uuid>``; readers
     take one committed attempt per batch, so a batch replayed after a restart
     adds nothing and nothing is ever deleted."""
-    import uuid
-
     path = f"{log_dir}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex[:16]}"
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -18,15 +18,13 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratingflow import schemas
 from ratingflow.functions.text import file_date_from_path, trim_control
-from ratingflow.operators import broadcast_if_small, one_row_per_key, top_k
-from ratingflow.plans.feeds import UPSERT_REVIEWS_SQL
+from ratingflow.operators import broadcast_if_small, top_k
+from ratingflow.plans.feeds import ARRIVAL, UPSERT_REVIEWS_SQL, keep_latest, never_arrived
 from ratingflow.plans.reviews import area_keys
 from ratingflow.plans.sql_parts import REVIEW_FEED_CLASSIFIED_SQL, trim_control_sql
 from ratingflow.sources import versions
@@ -106,33 +104,25 @@ def read_area_review_feed(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- first sighting per review id ----------------------------------------------------------
 
-_DEDUP_SCHEMA = "review_id string, user_id string, business_id string, stars double, received_at timestamp"
-
-
-def _first_sighting(key, frames, state):
-    """Emit the earliest line of a review id the first time the id is seen."""
-    if state.exists:
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    first = batch.sort_values(["received_at", "file_name", "line_no"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[["review_id", "user_id", "business_id", "stars", "received_at"]]
-
-
 def start_review_dedup(feed_stream: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True):
     """Each review id is emitted once: the earliest of its lines in the first
-    micro-batch that contains it.  Seen ids live in the state store; first
-    sightings are appended with the exactly-once file sink."""
-    rows = valid_feed_reviews(feed_stream)
-    first = rows.groupBy("review_id").applyInPandasWithState(
-        _first_sighting, outputStructType=_DEDUP_SCHEMA, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return _writer(first, checkpoint, "append", available_now).format("parquet").start(out_dir)
+    micro-batch that contains it.  The state store keeps, per seen id, the time
+    of the micro-batch that first held it; ids first seen in an earlier
+    micro-batch are dropped.  That time is part of the checkpoint, so a
+    replayed micro-batch emits the same rows."""
+    first = F.min(F.struct("received_at", "file_name", "line_no", "user_id", "business_id", "stars")).alias("_first")
+    seen = valid_feed_reviews(feed_stream).withColumn("_batch_time", F.current_timestamp()) \
+        .groupBy("review_id").agg(F.min("_batch_time").alias("_since"), first)
+    new = seen.filter(F.col("_since") == F.current_timestamp()).select(
+        "review_id", "_first.user_id", "_first.business_id", "_first.stars", "_first.received_at")
+    return _writer(new, checkpoint, "update", available_now).foreachBatch(
+        lambda df, batch_id: versions.write_batch(df, out_dir, batch_id)).start()
 
 
 def read_review_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*REVIEW_FIELDS, "received_at")
+    schema = "review_id string, user_id string, business_id string, stars double, received_at timestamp"
+    return versions.read_batches(spark, out_dir, schema).drop("batch_id")
 
 
 # --- daily volume with late lines counted apart ---------------------------------------------
@@ -209,39 +199,40 @@ def read_top_rated(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- merge into the review table -----------------------------------------------------------------
 
-def start_review_upsert(feed_stream: DataFrame, out_dir: str, checkpoint: str,
+def start_review_upsert(feed_stream: DataFrame, review: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True):
-    """Every micro-batch quarantines its invalid lines and appends, per review
-    id, its latest valid line to a change log (merge on read: the table is
-    the stored rows overlaid with the latest change per id)."""
+    """Every micro-batch quarantines its invalid lines and merges the valid ones
+    into the review table, which it publishes as a new version.
+
+    The first micro-batch starts from ``review``.  Published rows keep the
+    arrival time, file and line they come from, so merging the same lines again
+    changes nothing, and no log of earlier batches is needed.  Each version is
+    a complete table: choose a trigger that gathers enough lines to be worth
+    one."""
+    table = f"{out_dir}/table"
+
     def merge_batch(df, batch_id):
+        spark = df.sparkSession
+        number = versions.next_version(spark, table)
         c = classify_review_lines(df).persist()
         try:
             versions.write_batch(c.filter(F.col("reason").isNotNull())
                                  .select("file_name", "line_no", "received_at", "line", "reason"),
                                  f"{out_dir}/quarantine", batch_id)
-            valid = c.filter(F.col("reason").isNull())
-            best = valid.groupBy("review_id").agg(F.max(F.struct(
-                "received_at", "file_name", "line_no", "user_id", "business_id", "stars")).alias("b"))
-            versions.write_batch(best.select("review_id", "b.*"), f"{out_dir}/changes", batch_id)
+            stored = versions.read_current(spark, table) if versions.versions(spark, table) else never_arrived(review)
+            columns = [*REVIEW_FIELDS, *ARRIVAL]
+            both = stored.select(columns).unionByName(c.filter(F.col("reason").isNull()).select(columns))
+            versions.publish(keep_latest(both, "review_id", REVIEW_FIELDS[1:]), table, number)
         finally:
             c.unpersist()
 
     return _writer(feed_stream, checkpoint, "append", available_now).foreachBatch(merge_batch).start()
 
 
-def read_review_upsert(spark: SparkSession, review: DataFrame, out_dir: str) -> DataFrame:
-    """The review table with the change log applied: one row per review id."""
-    schema = ("review_id string, received_at timestamp, file_name string, line_no int, "
-              "user_id string, business_id string, stars double")
-    log = versions.read_batches(spark, f"{out_dir}/changes", schema)
-    latest = log.groupBy("review_id").agg(F.max(F.struct(
-        "received_at", "file_name", "line_no", "user_id", "business_id", "stars")).alias("b")) \
-        .select("review_id", "b.user_id", "b.business_id", "b.stars", F.col("b.received_at").alias("updated_at"))
-    base = one_row_per_key(review, "review_id", ["user_id", "business_id", "stars"])
-    kept = base.join(latest.select("review_id"), "review_id", "left_anti") \
-               .withColumn("updated_at", F.lit(None).cast("timestamp"))
-    return kept.unionByName(latest)
+def read_review_upsert(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The review table after the last merged micro-batch."""
+    return versions.read_current(spark, f"{out_dir}/table").select(
+        *REVIEW_FIELDS, F.col("received_at").alias("updated_at"))
 
 
 # --- what the final tables hold, as DuckDB SQL over the batch tables ----------------------------
@@ -282,9 +273,3 @@ GROUP BY business_id ORDER BY avg_stars DESC, business_id LIMIT 10
 """
 
 STREAMING_REVIEW_UPSERT_SQL = UPSERT_REVIEWS_SQL
-
-
-def compact_review_upsert(spark: SparkSession, review: DataFrame, out_dir: str, table_dir: str) -> str:
-    """Fold the change log into the review table: publish the merged table as
-    one new complete version (readers of ``table_dir`` switch to it at once)."""
-    return versions.publish(read_review_upsert(spark, review, out_dir), table_dir)

@@ -68,30 +68,49 @@ def test_parse_command():
 
 
 def test_feed_commands(spark, data_root, out_dir):
+    from ratingflow.plans.feeds import load_review_feed, read_ingested, review_feed_rejects
     from ratingflow.sources import versions
 
     tables = os.path.join(data_root, "sf0.001")
     feed = os.path.join(tables, "review_feed.parquet")
     review = os.path.join(tables, "review.parquet")
     table = os.path.join(out_dir, "review_table")
-    cli.run_upsert_reviews(spark, review, feed, table)
-    cli.run_upsert_reviews(spark, review, feed, table)
-    first, second = (spark.read.parquet(f"{table}/v{n:08d}") for n in versions.versions(spark, table))
+    bad = os.path.join(out_dir, "review_bad")
+    cli.run_upsert_reviews(spark, review, feed, table, bad)
+    cli.run_upsert_reviews(spark, review, feed, table, bad)
+    first, second = (spark.read.parquet(versions.version_path(spark, table, n)) for n in versions.versions(spark, table))
+    rejected = versions.read_current(spark, bad)
+    assert rejected.count() == review_feed_rejects(spark.read.parquet(feed)).count() > 0
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     ingest = os.path.join(out_dir, "ingest")
     cli.run_review_ingest(spark, feed, ingest, batch_days=30)
     cli.run_review_ingest(spark, feed, ingest, batch_days=30)
-    from ratingflow.plans.feeds import load_review_feed, read_ingested
     ingested = read_ingested(spark, ingest)
     assert ingested.count() == load_review_feed(spark.read.parquet(feed)).count()
     cli.run_upsert_business(spark, os.path.join(tables, "business.parquet"),
-                            os.path.join(tables, "business_feed.parquet"), os.path.join(out_dir, "business_table"))
+                            os.path.join(tables, "business_feed.parquet"), os.path.join(out_dir, "business_table"),
+                            os.path.join(out_dir, "business_bad"))
     assert versions.versions(spark, os.path.join(out_dir, "business_table")) == [1]
     cli.run_load_business_feed(spark, os.path.join(tables, "business_feed.parquet"),
                                os.path.join(out_dir, "bstage"), os.path.join(out_dir, "bbad"))
     assert spark.read.parquet(os.path.join(out_dir, "bstage")).count() > 0
 
 
+def test_accept_command_keeps_whole_files(spark, out_dir):
+    # made-up dropped files: one clean, one with a line that has no stars
+    folder = os.path.join(out_dir, "incoming", "2024-01-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "rv-1.txt"), "w") as fh:
+        fh.write("r1::u1::b1::4\nr2::u2::b1::5.0\n")
+    with open(os.path.join(folder, "rv-2.txt"), "w") as fh:
+        fh.write("r3::u1::b2::5.0\nr4::u1::b2\n")
+    out, refused = os.path.join(out_dir, "accepted"), os.path.join(out_dir, "refused")
+    cli.run_accept_review_files(spark, os.path.join(out_dir, "incoming"), out, refused)
+    assert sorted(r.review_id for r in spark.read.parquet(out).collect()) == ["r1", "r2"]
+    [row] = spark.read.parquet(refused).collect()
+    assert row.file_name.endswith("rv-2.txt") and (row.line_no, row.line, row.reason) == (2, "r4::u1::b2", "short")
+
+
 def test_strict_read_command(spark, out_dir):
     # made-up dropped files: one clean, one with a header line
     good = os.path.join(out_dir, "good")

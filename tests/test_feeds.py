@@ -158,3 +158,21 @@ def test_dated_folders_are_read_and_no_file_is_an_error(spark, out_dir):
     os.makedirs(os.path.join(out_dir, "empty"))
     with pytest.raises(FileNotFoundError):
         read_feed_files(spark, os.path.join(out_dir, "empty"))
+
+
+def test_two_writers_of_one_version_cannot_both_publish(spark, out_dir):
+    first, second = spark.range(3), spark.range(5)
+    table = f"{out_dir}/table"
+    number = versions.next_version(spark, table)
+    versions.publish(first, table, number)
+    with pytest.raises(Exception, match="exists"):
+        versions.publish(second, table, number)
+    assert versions.versions(spark, table) == [1] and versions.read_current(spark, table).count() == 3
+
+
+def test_project_picks_and_renames(spark):
+    from ratingflow.operators import project
+
+    rows = spark.createDataFrame([(1, "x", 2.0), (1, "x", 2.0)], "a int, b string, c double")
+    got = project(rows, "c", name="b")
+    assert got.columns == ["c", "name"] and [tuple(r) for r in got.collect()] == [(2.0, "x"), (2.0, "x")]

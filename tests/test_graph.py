@@ -20,8 +20,7 @@ def edge_rows(edges):
     return [tuple(r) for r in edges.collect()]
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 40])
-def test_weakly_connected_components(edges, edge_rows, hot_rows):
+def test_weakly_connected_components(edges, edge_rows):
     parent = {}
 
     def find(x):
@@ -40,7 +39,7 @@ def test_weakly_connected_components(edges, edge_rows, hot_rows):
         groups[find(n)].append(n)
     want = {n: (min(g), len(g)) for g in groups.values() for n in g}
     got = {r.node: (r.component, r.size)
-           for r in graph.weakly_connected_components(edges, hot_rows=hot_rows).collect()}
+           for r in graph.weakly_connected_components(edges).collect()}
     assert got == want
 
 

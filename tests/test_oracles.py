@@ -87,6 +87,10 @@ CASES = [
     ("in_weight_tuple_lines", text_forms.in_weight_tuple_lines, [E], text_forms.IN_WEIGHT_TUPLE_LINES_SQL, True),
     ("rating_baseline_predictions", models.rating_baseline_predictions, [R],
      models.RATING_BASELINE_PREDICTIONS_SQL, False),
+    ("tune_rating_baseline", models.tune_rating_baseline, [R], models.TUNE_RATING_BASELINE_SQL, False),
+    ("accept_whole_review_files", feeds.accept_whole_review_files, [RF], feeds.ACCEPT_WHOLE_REVIEW_FILES_SQL, False),
+    ("business_change_history", feeds.business_change_history, [B, BF], feeds.BUSINESS_CHANGE_HISTORY_SQL, False),
+    ("relink_orphan_reviews", feeds.relink_orphan_reviews, [B, BF, R], feeds.RELINK_ORPHAN_REVIEWS_SQL, False),
 ]
 
 

@@ -43,9 +43,6 @@ CASES = [
     ("daily", S.start_daily_feed_volume, lambda sp, o, t: S.read_daily_feed_volume(sp, o),
      S.STREAMING_DAILY_FEED_VOLUME_SQL, False),
     ("top", S.start_top_rated, lambda sp, o, t: S.read_top_rated(sp, o), S.STREAMING_TOP_RATED_SQL, True),
-    ("upsert", S.start_review_upsert,
-     lambda sp, o, t: S.read_review_upsert(sp, sp.read.parquet(os.path.join(t, "review.parquet")), o),
-     S.STREAMING_REVIEW_UPSERT_SQL, False),
 ]
 
 
@@ -80,11 +77,15 @@ def test_area_feed_and_in_weight(spark, tables, out_dir):
     assert_same_rows(S.read_in_weight(spark, f"{out_dir}/inw"), duck(tables), S.STREAMING_IN_WEIGHT_SQL)
 
 
-def test_upsert_compaction_publishes_merged_version(spark, tables, out_dir):
+def test_upsert_publishes_each_batch_and_replays_change_nothing(spark, tables, out_dir):
     from ratingflow.sources import load_table, versions
 
     review = load_table(spark, tables, "review")
-    stream = S.read_parquet_stream(spark, os.path.join(tables, "review_feed.parquet"), S.FEED_SCHEMA)
-    S.start_review_upsert(stream, f"{out_dir}/up", f"{out_dir}/ckpt").awaitTermination()
-    S.compact_review_upsert(spark, review, f"{out_dir}/up", f"{out_dir}/table")
-    assert_same_rows(versions.read_current(spark, f"{out_dir}/table"), duck(tables), S.STREAMING_REVIEW_UPSERT_SQL)
+    land(os.path.join(tables, "review_feed.parquet"), os.path.join(out_dir, "landing"), 3)
+    for checkpoint in ("first", "replay"):  # a new checkpoint reads all batches again
+        stream = S.read_parquet_stream(spark, f"{out_dir}/landing", S.FEED_SCHEMA, max_files_per_trigger=1)
+        S.start_review_upsert(stream, review, f"{out_dir}/up", f"{out_dir}/{checkpoint}").awaitTermination()
+        assert_same_rows(S.read_review_upsert(spark, f"{out_dir}/up"), duck(tables), S.STREAMING_REVIEW_UPSERT_SQL)
+    assert versions.versions(spark, f"{out_dir}/up/table") == [1, 2, 3, 4, 5, 6]
+    assert versions.read_batches(spark, f"{out_dir}/up/quarantine", "line string, reason string").count() > 0
+
