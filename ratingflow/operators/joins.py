@@ -19,21 +19,26 @@ from ratingflow.operators.aggregates import one_row_per_key
 # Rows a measured side may have and still be broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Bytes that a measured side may take and still be broadcast.
+DEFAULT_BROADCAST_BYTES = 256 << 20
+
 # Rows of one key on the large side from which the key is split over sub-keys.
 DEFAULT_HOT_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows and
+    ``DEFAULT_BROADCAST_BYTES`` bytes.
 
-    The check runs a bounded count (it stops looking after ``max_rows + 1``
-    rows); above the bound the frame is returned unchanged and joins with it
-    stay shuffled.
+    Rows and the bytes of their texts are summed per task, so the check moves
+    one row per task; other values count as 16 bytes.  Above either bound the
+    frame is returned unchanged and joins with it stay shuffled.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    n, size = df.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(16 * len(df.columns))).cast("bigint"))).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= DEFAULT_BROADCAST_BYTES else df
 
 
 def lookup_join(left: DataFrame, dim: DataFrame, on: str, values: Sequence[str],
@@ -92,7 +97,7 @@ def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = big.groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.filter(F.col("_rows") >= hot_rows).select(on, F.lit(True).alias("_hot"))
-    found = hot.limit(DEFAULT_BROADCAST_ROWS + 1).count()
+    found = hot.count()
     if found == 0:
         return big.join(dim, on, how)
     hot_b = F.broadcast(hot) if found <= DEFAULT_BROADCAST_ROWS else hot

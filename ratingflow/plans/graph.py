@@ -9,6 +9,8 @@ long, and a lost executor recomputes at most one round.  Nothing is collected.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,14 +55,16 @@ def split_hub_edges(und: DataFrame, hot_rows: int, name: str):
     return cold, hot, hubs
 
 
-def send_along(cold: DataFrame, hot, hubs, state: DataFrame, value: str) -> DataFrame:
-    """``(b, value)`` for every pair (a, b), value taken from ``state`` row
-    ``a``: bucketed join for ordinary nodes, broadcast of hub state for hubs."""
-    sent = cold.join(state, cold["a"] == state["node"]).select("b", value)
+def send_along(cold: DataFrame, hot, hubs, state: DataFrame, *values: str) -> DataFrame:
+    """Every pair (a, b) whose ``a`` is in ``state``: ``b``, the pair's further
+    columns and the ``values`` of that row of ``state``.  Bucketed join for
+    ordinary nodes, broadcast of hub state for hubs."""
+    columns = [*[c for c in cold.columns if c != "a"], *values]
+    sent = cold.join(state, cold["a"] == state["node"]).select(columns)
     if hot is None:
         return sent
     hub_state = state.join(F.broadcast(hubs), state["node"] == hubs["a"], "left_semi")
-    return sent.unionByName(hot.join(F.broadcast(hub_state), hot["a"] == hub_state["node"]).select("b", value))
+    return sent.unionByName(hot.join(F.broadcast(hub_state), hot["a"] == hub_state["node"]).select(columns))
 
 
 # --- degrees and pairs -------------------------------------------------------
@@ -166,7 +170,9 @@ def node_triangle_counts(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) ->
     their intersection lists the third corners, so every triangle is produced
     exactly once, at its lowest-ranked edge, and no pairs are enumerated.
     Joins of edges with per-node tables split nodes that have at least
-    ``hot_rows`` edges over several tasks (``hot_key_join``).
+    ``hot_rows`` edges over several tasks (``hot_key_join``).  Where each edge
+    takes a whole list along, a node's work is edges times list length, so
+    nodes are split from the square root of ``hot_rows`` edges on.
     """
     und = undirected_pairs(edges)
     degree = und.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
@@ -177,9 +183,10 @@ def node_triangle_counts(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) ->
         .filter(F.col("ra") < F.col("rb")).select("a", "b")
     oriented = cut_lineage(oriented)
     adjacency = oriented.groupBy("a").agg(F.collect_list("b").alias("out"))
-    with_a = oriented.join(adjacency, "a")
+    hot_lists = max(2, isqrt(hot_rows))
+    with_a = hot_key_join(oriented, adjacency, "a", "inner", hot_lists)
     with_b = hot_key_join(with_a, adjacency.select(F.col("a").alias("b"), F.col("out").alias("out_b")),
-                          "b", "inner", hot_rows)
+                          "b", "inner", hot_lists)
     corners = with_b.select("a", "b", F.explode(F.array_intersect("out", "out_b")).alias("c"))
     members = corners.select(F.explode(F.array("a", "b", "c")).alias("node"))
     return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
@@ -208,20 +215,22 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
     return share_join(found, sizes, "component", "rows", found.count()).select("node", "component", "size")
 
 
-def hop_distance_from_node(edges: DataFrame, start: str = "H0000000 ") -> DataFrame:
+def hop_distance_from_node(edges: DataFrame, start: str = "H0000000 ",
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Fewest directed edges from ``start`` to every reachable node
     (breadth-first search, one frontier join per level).  Links are a table
     bucketed by source and the frontier a table bucketed by node, so a level
-    moves only the newly reached nodes."""
-    links = bucketed_table(edges.select("src", "dst").distinct(), "src", name="bfs-links")
+    moves only the newly reached nodes; nodes with at least ``hot_rows`` links
+    are kept apart, spread over all tasks."""
+    links = split_hub_edges(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct(),
+                            hot_rows, "bfs-links")
     frontier = bucketed_table(nodes_of(edges).filter(F.col("node") == start)
                               .select("node", F.lit(0).alias("hops")), "node", name="bfs-frontier")
     visited = frontier
     level = 0
     while frontier.limit(1).count() > 0:
         level += 1
-        reached = links.join(frontier, links["src"] == frontier["node"]) \
-                       .select(F.col("dst").alias("node")).distinct()
+        reached = send_along(*links, frontier).select(F.col("b").alias("node")).distinct()
         frontier = bucketed_table(reached.join(visited, "node", "left_anti")
                                   .select("node", F.lit(level).alias("hops")), "node", name="bfs-frontier")
         visited = bucketed_table(visited.union(frontier), "node", name="bfs-visited")
@@ -231,7 +240,8 @@ def hop_distance_from_node(edges: DataFrame, start: str = "H0000000 ") -> DataFr
 # --- ranking and communities ---------------------------------------------------
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-                      max_rounds: int = 1000, extrapolate_every: int = 10) -> DataFrame:
+                      max_rounds: int = 1000, extrapolate_every: int = 10,
+                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """PageRank with rank passed along positive-weight edges in proportion to
     weight; rank of nodes without positive out-weight is spread evenly.
 
@@ -249,13 +259,15 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     continues from the combined vector, so the stopping rule, and with it the
     accuracy, is unchanged.  ``extrapolate_every=0`` turns this off.
 
+    Nodes with at least ``hot_rows`` links are kept apart, spread over all tasks.
     Ranks that still change after ``max_rounds`` rounds are an error.
     """
     nodes = nodes_of(edges)
     w = edges.filter(F.col("weight") > 0).groupBy("src", "dst").agg(F.sum(_weight()).alias("w"))
     out = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    share = bucketed_table(w.join(out, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "src", name="pagerank-shares")
+    share = split_hub_edges(hot_key_join(w, out, "src", "inner", hot_rows).select(
+        F.col("src").alias("a"), F.col("dst").alias("b"), (F.col("w") / F.col("out_w")).alias("p")),
+        hot_rows, "pagerank-shares")
     ranks = bucketed_table(nodes.select("node"), "node", name="pagerank-ranks")
     n = ranks.count()
     if n == 0:
@@ -265,8 +277,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
                          empty.alias("h3"))
     steps = 0
     for rounds in range(1, max_rounds + 1):
-        contrib = share.join(ranks, share["src"] == ranks["node"]) \
-                       .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
+        contrib = send_along(*share, ranks, "rank") \
+            .groupBy(F.col("b").alias("dst")).agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         raw = bucketed_table(ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
                              .select("node", "rank", "h1", "h2", F.coalesce("c", F.lit(0.0)).alias("c")),
                              "node", name="pagerank-ranks")

@@ -83,9 +83,10 @@ def area_reviews_with_names(business: DataFrame, review: DataFrame, reviewer: Da
                             area: str = "Stanford", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Reviews of businesses whose address contains ``area`` (trimmed ids, as
     in ``area_reviews``), with the reviewer's greatest display name."""
-    probe = review.select("user_id", "stars", trim_control("business_id").alias("_key"))
+    # the review id spreads the rows of one reviewer over all sub-keys of the name join
+    probe = review.select("review_id", "user_id", "stars", trim_control("business_id").alias("_key"))
     keys = broadcast_if_small(area_keys(business, area).distinct())
-    rows = probe.join(keys, "_key", "left_semi").select("user_id", "stars")
+    rows = probe.join(keys, "_key", "left_semi").select("review_id", "user_id", "stars")
     named = hot_key_join(rows, reviewer_names(reviewer), "user_id", "left", hot_rows)
     return named.select("user_id", "stars", "name")
 

@@ -98,7 +98,8 @@ def bucketed_table(df, column: str, buckets: int | None = None, name: str = "sta
     Two such tables with the same bucket count join on their bucket columns
     without a shuffle on either side, which is how iterative graph jobs keep
     the edge list in place while only per-node state moves each round.
-    Writing the table also cuts the lineage.
+    Writing the table also cuts the lineage.  Its catalog entry is dropped as
+    soon as the frame is resolved; the files stay in the shared folder.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -106,4 +107,6 @@ def bucketed_table(df, column: str, buckets: int | None = None, name: str = "sta
     table = f"ratingflow_{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
     df.repartition(n, column).write.bucketBy(n, column).sortBy(column) \
         .option("path", path).saveAsTable(table)
-    return spark.table(table)
+    read = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return read

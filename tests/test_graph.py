@@ -50,7 +50,8 @@ def test_wcc_chain_and_isolated_pairs(spark):
     assert got["n12"] == ("n00", 13) and got["z"] == ("y", 2) and got["q"] == ("q", 1)
 
 
-def test_hop_distance(edges, edge_rows):
+@pytest.mark.parametrize("hot_rows", [1_000_000, 40])
+def test_hop_distance(edges, edge_rows, hot_rows):
     adj = collections.defaultdict(set)
     for s, d, _ in edge_rows:
         adj[s].add(d)
@@ -64,7 +65,7 @@ def test_hop_distance(edges, edge_rows):
                     dist[v] = dist[u] + 1
                     nxt.append(v)
         frontier = nxt
-    got = {r.node: r.hops for r in graph.hop_distance_from_node(edges, start).collect()}
+    got = {r.node: r.hops for r in graph.hop_distance_from_node(edges, start, hot_rows).collect()}
     assert got == dist
     assert graph.hop_distance_from_node(edges, "no such node").count() == 0
 
@@ -95,6 +96,14 @@ def test_pagerank_matches_power_iteration(edges, edge_rows):
     assert max(abs(got[k] - rank[idx[k]]) / rank[idx[k]] for k in nodes) < 1e-6
 
 
+def test_hubs_kept_apart_give_the_same_ranks_and_no_tables(spark):
+    rows = [("hub", f"n{i}", i + 1) for i in range(6)] + [(f"n{i}", "hub", 1) for i in range(0, 6, 2)] + [("n1", "n2", 3)]
+    edges = spark.createDataFrame(rows, EDGE_SCHEMA)
+    apart, together = ({r.node: r.rank for r in graph.weighted_pagerank(edges, hot_rows=n).collect()} for n in (3, 100))
+    assert apart.keys() == together.keys() and all(abs(apart[n] - together[n]) < 1e-7 for n in together)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("ratingflow_")]
+
+
 def test_triangles_small(spark):
     rows = [("a", "b", 1), ("b", "c", -2), ("c", "a", 0), ("a", "c", 5), ("c", "d", 1),
             ("d", "a", 1), ("a", "a", 9), ("e", "a", 1)]
