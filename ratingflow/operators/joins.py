@@ -80,7 +80,8 @@ def enrich_top_k(top: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> Dat
 
 
 def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
-                 hot_rows: int = DEFAULT_HOT_ROWS, salts: int | None = None) -> DataFrame:
+                 hot_rows: int = DEFAULT_HOT_ROWS, salts: int | None = None,
+                 keys: DataFrame | None = None) -> DataFrame:
     """Equi-join that spreads keys holding many rows of ``big`` over several tasks.
 
     Keys with at least ``hot_rows`` rows in ``big`` are hot; there are at most
@@ -91,11 +92,13 @@ def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     splits it over ``salts`` tasks; other keys keep sub-key 0.  Needed where
     ``dim`` comes from an aggregate on the key: the join then reuses that
     partitioning and adaptive skew handling cannot split the partition.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  ``keys`` is
+    a stored frame with the key of every row of ``big``, where counting it is
+    cheaper than computing ``big`` twice.
     """
     spark = big.sparkSession
     n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = big.groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = (big if keys is None else keys).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.filter(F.col("_rows") >= hot_rows).select(on, F.lit(True).alias("_hot"))
     found = hot.count()
     if found == 0:

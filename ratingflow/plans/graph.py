@@ -186,7 +186,7 @@ def node_triangle_counts(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) ->
     hot_lists = max(2, isqrt(hot_rows))
     with_a = hot_key_join(oriented, adjacency, "a", "inner", hot_lists)
     with_b = hot_key_join(with_a, adjacency.select(F.col("a").alias("b"), F.col("out").alias("out_b")),
-                          "b", "inner", hot_lists)
+                          "b", "inner", hot_lists, keys=oriented)
     corners = with_b.select("a", "b", F.explode(F.array_intersect("out", "out_b")).alias("c"))
     members = corners.select(F.explode(F.array("a", "b", "c")).alias("node"))
     return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
