@@ -6,6 +6,11 @@ sorting by key they often stand close together.  Each vector is compared with
 the next ones in that order; pairs that are similar enough are joined, across
 all passes.  A pair that one pass parts, by an early sign or at the edge of a
 task, meets in another.
+
+The more vectors share a label, the deeper two keys must agree to stand close,
+so the number of passes is worked out for each label from a sample of its
+vectors.  Where as much work compares all vectors of the label, that is done
+instead and no link is lost.
 """
 
 from __future__ import annotations
@@ -18,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.batches import map_batches
-from ratingflow.operators import connected_components
+from ratingflow.operators import connected_components, share_join
 from ratingflow.session import stored
 
-PASSES = 12
+PASSES = 12  # at least, and as many at a time
 WINDOW = 64
+RECALL = 0.999  # of the pairs that are only just similar enough; closer ones meet more often
 _BLOCK = 2048  # vectors of one group that are compared in one go
+_SAMPLE = 512
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -32,22 +39,65 @@ def _units(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _keys(vectors: DataFrame, passes: int) -> DataFrame:
-    """Each vector once per pass, with the pass's key."""
+def _passes_needed(x: np.ndarray, rows: int, threshold: float, passes: int, window: int) -> int | None:
+    """How many passes find the links among ``rows`` vectors of which ``x`` is a
+    sample; none if comparing all of them is no more work.
+
+    Two vectors agree on a sign with a probability that follows from their
+    angle around the sample's mean.  For each vector that tells how many signs
+    leave no more than half a window of others beside it, and how likely a
+    vector just similar enough agrees on all of these.
+    """
+    around = x - x.mean(axis=0)
+    length = np.maximum(np.linalg.norm(around, axis=1), 1e-9)
+    agree = 1 - np.arccos(np.clip(around @ around.T / np.outer(length, length), -1, 1)) / np.pi
+    agree[x @ x.T >= threshold] = 0
+    pair = 1 - np.arccos(np.clip(1 - (1 - threshold) / length ** 2, -1, 1)) / np.pi
+    meet, beside = np.zeros(len(x)), np.ones_like(agree)
+    for signs in range(63):
+        meet = np.where((meet == 0) & (beside.mean(axis=1) * rows <= window / 2), pair ** signs, meet)
+        beside *= agree
+    most = 4 * -(-rows // _BLOCK)  # a vector meets about four times as many others in a block as in a pass
+    while passes < most and ((1 - meet) ** passes).mean() > 1 - RECALL:
+        passes += passes // 4 + 1
+    return passes if passes < most else None
+
+
+def _kinds(vectors: DataFrame, total: int, threshold: float, passes: int, window: int) -> DataFrame:
+    """Per kind a number, its ``rows``, its ``passes`` (null if all are compared) and the ``centre`` of its vectors."""
+    sizes = stored(vectors.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
+                   .withColumn("component", F.monotonically_increasing_id()), "sizes")
+    large = sizes.filter(F.col("rows") * 4 > passes * _BLOCK).select("kind", "rows", F.col("rows").alias("n"))
+    sample = share_join(vectors.select("kind", "row", "vector"), large, "kind", "rows", total, "inner") \
+        .filter(F.pmod(F.xxhash64("row"), F.col("n")) < _SAMPLE)
+
+    def plan(table: pa.Table) -> pa.Table:
+        x = _units(table.column("vector").combine_chunks())
+        needed = _passes_needed(x, table.column("n")[0].as_py(), threshold, passes, window)
+        return pa.table({"kind": table.column("kind")[:1], "passes": pa.array([needed], pa.int32()),
+                         "centre": pa.array([x.mean(axis=0).tolist()], pa.list_(pa.float64()))})
+
+    plans = sample.groupBy("kind").applyInArrow(plan, "kind string, passes int, centre array<double>")
+    return stored(sizes.join(plans, "kind", "left"), "kinds")
+
+
+def _keys(vectors: DataFrame, first: int, end: int) -> DataFrame:
+    """Each vector once for every pass from ``first`` up to ``end`` that its kind needs, with the pass's key."""
     def run(batches):
         for batch in batches:
-            sizes = np.array([len(v) for v in batch.column(2)])
+            sizes, needed = np.array([len(v) for v in batch.column(2)]), batch.column(3).to_numpy()
             for size in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == size))
-                planes = np.random.default_rng(int(size)).standard_normal((size, passes * 62))
-                signs = (_units(part.column(2)) @ planes > 0).reshape(len(part), passes, 62)
-                keys = signs @ (np.int64(1) << np.arange(61, -1, -1))
-                for p in range(passes):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), p), pa.int32()), part.column(1), pa.array(keys[:, p]),
-                         part.column(0), part.column(2)], ["pass", "kind", "key", "row", "vector"])
-
-    return map_batches(vectors.select("row", "kind", "vector"), run,
+                for p in range(first, end):
+                    part = batch.filter(pa.array((sizes == size) & (needed > p)))
+                    if part.num_rows:
+                        planes = np.random.default_rng([int(size), p]).standard_normal((size, 62))
+                        centre = part.column(4).flatten().to_numpy().reshape(-1, size)
+                        keys = ((_units(part.column(2)) - centre) @ planes > 0) @ (np.int64(1) << np.arange(61, -1, -1))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(part), p), pa.int32()), part.column(1), pa.array(keys),
+                             part.column(0), part.column(2)], ["pass", "kind", "key", "row", "vector"])
+
+    return map_batches(vectors.select("row", "kind", "vector", "passes", "centre"), run,
                        "pass int, kind string, key bigint, row bigint, vector array<double>")
 
 
@@ -91,37 +141,68 @@ def _neighbour_links(sorted_keys: DataFrame, threshold: float, window: int) -> D
     return map_batches(sorted_keys, run, "a bigint, b bigint")
 
 
-def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """For every member of a group the number of members similar enough.
+def _compared(members: DataFrame, sizes: DataFrame, total: int, function, schema: str) -> DataFrame:
+    """``function`` on tables in which all members of a component (``sizes`` has
+    its ``rows``) meet each other.
 
-    A group is cut into blocks, and each pair of blocks is compared by itself;
-    small groups share a lot.
+    A component is cut into blocks, and each pair of blocks is a table by
+    itself; small components share a lot.
     """
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    lots = members.count() // _BLOCK + 1
     blocks = F.ceil(F.col("size") / _BLOCK)
     own = F.pmod(F.xxhash64("row"), F.col("blocks"))
-    placed = members.join(sizes, "component").withColumn("blocks", blocks).withColumn("block", own) \
+    sizes = sizes.select("component", "rows", F.col("rows").alias("size"))
+    placed = share_join(members, sizes, "component", "rows", total, "inner") \
+        .withColumn("blocks", blocks).withColumn("block", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))) \
-        .withColumn("lot", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(lots)))
+        .withColumn("lot", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(total // _BLOCK + 1)))
                     .otherwise(F.col("component"))) \
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return placed.groupBy("lot", "blocks", "low", "high").applyInArrow(function, schema)
+
+
+def _similar(table: pa.Table, threshold: float) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each component of a table sorted by it: where it begins and ends, and which members link."""
+    component = table.column("component").to_numpy()
+    edges = [0, *(np.flatnonzero(np.diff(component)) + 1).tolist(), len(component)]
+    for low, high in zip(edges[:-1], edges[1:]):
+        x = _units(table.column("vector").slice(low, high - low).combine_chunks())
+        similar = x @ x.T >= threshold
+        np.fill_diagonal(similar, False)
+        yield low, high, similar
 
+
+def _all_links(members: DataFrame, sizes: DataFrame, total: int, threshold: float) -> DataFrame:
+    """Pairs that connect whatever links within a component, all members compared."""
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("component").combine_chunks()
+        root = np.arange(len(table))
+        for low, _, similar in _similar(table, threshold):
+            left = similar.any(axis=1)
+            for i in np.flatnonzero(left):
+                reached = np.array([i]) if left[i] else np.zeros(0, int)
+                while len(reached):
+                    root[low + reached], left[reached] = low + i, False
+                    reached = np.flatnonzero(similar[reached].any(axis=0) & left)
+        rows, linked = table.column("row").to_numpy(), root != np.arange(len(table))
+        return pa.table({"a": pa.array(rows[linked]), "b": pa.array(rows[root[linked]])})
+
+    return _compared(members, sizes, total, link, "a bigint, b bigint")
+
+
+def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
+    """For every member of a group the number of members similar enough."""
     def count(table: pa.Table) -> pa.Table:
         table = table.sort_by("component").combine_chunks()
-        component, block = table.column("component").to_numpy(), table.column("block").to_numpy()
-        n = np.zeros(len(component), np.int64)
-        edges = [0, *(np.flatnonzero(np.diff(component)) + 1).tolist(), len(component)]
-        for low, high in zip(edges[:-1], edges[1:]):
-            x, b = _units(table.column("vector").slice(low, high - low).combine_chunks()), block[low:high]
-            similar = x @ x.T >= threshold
-            np.fill_diagonal(similar, False)
+        block, n = table.column("block").to_numpy(), np.zeros(len(table), np.int64)
+        for low, high, similar in _similar(table, threshold):
+            b = block[low:high]
             if b.min() != b.max():  # pairs within a block are counted where it meets itself
                 similar &= b[:, None] != b[None, :]
             n[low:high] = similar.sum(axis=1)
         return pa.table({"row": table.column("row"), "n": pa.array(n)})
 
-    return placed.groupBy("lot", "blocks", "low", "high").applyInArrow(count, "row bigint, n bigint") \
+    sizes = stored(members.groupBy("component").agg(F.count(F.lit(1)).alias("rows")), "sizes")
+    return _compared(members, sizes, members.count(), count, "row bigint, n bigint") \
         .groupBy("row").agg(F.sum("n").alias("n_links"))
 
 
@@ -130,8 +211,10 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", vector: str = "emb
     """``id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``df``.
 
     Vectors link if their labels and lengths are equal and their cosine is at
-    least ``threshold``.  Groups are those that the passes connect; within a
-    group ``n_links`` counts all links.  ``component_id`` is the smallest id of
+    least ``threshold``.  Labels with few vectors are compared in full.  For the
+    others there are at least ``passes`` passes, and more as ``RECALL`` asks;
+    groups are those that they connect.  Within a group ``n_links`` counts all
+    links.  ``component_id`` is the smallest id of
     the group and ``kept`` tells whether the row has it.  A vector that is
     null, empty or zero or holds null or non-finite numbers, or that has no
     label, links with nothing.  Rows that repeat an id count one by one.
@@ -142,10 +225,19 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", vector: str = "emb
     rows = stored(df.select(df[id].alias("id"), df[label].alias("label"), df[vector].cast("array<double>").alias("vector"))
                   .withColumn("kind", F.when(usable, F.concat_ws(":", F.size(v), F.col("label").cast("string"))))
                   .withColumn("row", F.monotonically_increasing_id()), "vectors")
-    keys = _keys(rows.filter("kind is not null"), passes)
+    vectors = rows.filter("kind is not null").select("row", "kind", "vector")
+    total = vectors.count()
+    kinds = _kinds(vectors, total, threshold, passes, window)
+    placed = share_join(vectors, kinds, "kind", "rows", total, "inner")
+    whole = kinds.filter("passes is null")
+    links = stored(_all_links(placed.filter("passes is null").select("row", "component", "vector"), whole, total,
+                              threshold), "links")
     order = ["pass", "kind", "key", "row"]
-    links = _neighbour_links(keys.repartitionByRange(*order).sortWithinPartitions(*order), threshold, window)
-    groups = stored(connected_components(stored(links, "links")).withColumnRenamed("node", "row"), "groups")
+    for first in range(0, kinds.agg(F.max("passes")).first()[0] or 0, passes):
+        keys = _keys(placed.filter(F.col("passes") > first), first, first + passes)
+        links = links.union(stored(_neighbour_links(
+            keys.repartitionByRange(*order).sortWithinPartitions(*order), threshold, window), "links"))
+    groups = stored(connected_components(links).withColumnRenamed("node", "row"), "groups")
     counts = _link_counts(rows.select("row", "vector").join(groups, "row"), threshold)
     named = rows.select("row", "id").join(groups, "row").groupBy("component").agg(F.min("id").alias("component_id"))
     out = rows.select("id", "row").join(groups.join(named, "component"), "row", "left").join(counts, "row", "left")

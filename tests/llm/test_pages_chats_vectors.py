@@ -4,6 +4,8 @@ import random
 import zipfile
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from ratingflow.llm.chat import escape, format_conversations, inst_template, read_inst, turn_spans, unescape
 from ratingflow.llm.html_text import main_text
@@ -99,3 +101,18 @@ def test_vector_groups_find_all_near_copies(spark):
     assert (found <= links).all() and found.sum() >= 0.98 * links.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(n, n + len(odd)))
     assert len(got) == len(rows)
+
+
+@pytest.mark.parametrize("rows, common", [(9_000, 0.85), (30_000, 0.0)])  # all compared, and in passes
+def test_vector_pairs_are_found_among_many_of_one_label(spark, rows, common):
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    x = np.sqrt(common) * np.eye(64)[0] + np.sqrt(1 - common) * unit(rng.standard_normal((rows, 64)))
+    x = unit(x)
+    aside = rng.standard_normal((1000, 64))
+    aside = unit(aside - (aside * x[:1000]).sum(axis=1, keepdims=True) * x[:1000])
+    x[-1000:] = 0.935 * x[:1000] + np.sqrt(1 - 0.935 ** 2) * aside
+    table = pa.table({"vec_id": np.arange(rows), "label": np.ones(rows, np.int32),
+                      "embedding": pa.FixedSizeListArray.from_arrays(x.ravel(), 64).cast(pa.list_(pa.float64()))})
+    got = near_duplicate_vectors(spark.createDataFrame(table)).toPandas().set_index("vec_id").component_id.sort_index()
+    assert (got.loc[:999].to_numpy() == got.loc[rows - 1000:].to_numpy()).mean() >= 0.998
