@@ -10,6 +10,9 @@ that are never main text (by their tag, or by a word in class, id or role)
 leave no text, and where they stand around the article they leave a gap as wide
 as the window.  Text outside the article, if the page marks one, counts as
 such a gap too; otherwise all text from the first surge to the last dive stays.
+
+Some pages stand as a whole in a form or in another such element.  One that
+holds most of the text, or the article, is therefore read like any other.
 """
 
 from __future__ import annotations
@@ -34,11 +37,26 @@ _BLOCK = {"address", "article", "blockquote", "body", "caption", "center", "dd",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | _APART
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words in class, id or role that mark the same things.
-_APART_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|"
-    r"nav|navbar|navigation|newsletter|notices?|popup|modal|promo\w*|related|replies|respond|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|complementary|contentinfo|search)(?![a-z])", re.I)
+# Those that never hold the article, however long they are.
+_BESIDE = {"nav", "footer", "aside", "menu", "select", "button", "head"}
+# Whole names in class, id or role that mark the same things; words for a place or a part may go with them.
+_BESIDE_WORDS = r"breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav|navbar|navigation|related|replies|respond"
+_APART_WORDS = _BESIDE_WORDS + (r"|ads?|advert[a-z]*|banner|header|masthead|newsletter|notices?|popup|modal|promo[a-z]*|share|"
+                                r"sharing|sidebar|social|sponsor[a-z]*|subscribe|complementary|contentinfo|search")
+_PART_WORDS = (r"area|bar|block|bottom|box|container|content|form|global|inner|item|left|links?|list|main|page|primary|right|"
+               r"secondary|section|site|slot|top|unit|widget|wrapper|wrap|\d+")
+
+
+def _whole_names(words: str) -> re.Pattern:
+    return re.compile(rf"(?<![\w-])(?:(?:{_PART_WORDS})-)*(?:{words})(?:-(?:{_APART_WORDS}|{_PART_WORDS}))*(?![\w-])", re.I)
+
+
+_APART_NAMES, _BESIDE_NAMES = _whole_names(_APART_WORDS), _whole_names(_BESIDE_WORDS)
+
+# Elements that a start tag ends if their end tag is missing, and those that they are looked for in.
+_ENDS_P = {"p"}, {"table", "caption", "td", "th", "button"}
+_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -49,10 +67,30 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 
 def text_lines(page: str) -> list[tuple[str, bool]]:
     """The page's lines with whether each stands in an article; gaps are empty lines."""
+    lines, held = _lines(page, frozenset())
+    if held:
+        text = sum(len(t) for t, _ in lines) + held[-1][0]
+        article = sum(len(t) for t, inside in lines if inside)
+        around = frozenset(k for k, (n, m) in held.items() if k >= 0 and (
+            2 * n > text or not article and 2 * m > held[-1][1]))
+        if around:
+            return _lines(page, around)[0]
+    return lines
+
+
+def _lines(page: str, around: frozenset[int]) -> tuple[list[tuple[str, bool]], dict[int, list[int]]]:
+    """The lines without the elements left out, and how much text and article
+    text each of these holds, by its place in the page; -1 has the sums.
+
+    Elements in ``around`` are not left out.  Those that never hold the article do not count.
+    """
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
-    apart = inside = 0  # open elements that are left out, and that hold the article
-    open_tags: list[tuple[str, int, int]] = []
+    held: dict[int, list[int]] = {}
+    apart: tuple[int, ...] = ()  # open elements that are left out
+    beside = False  # whether one of them never holds the article
+    inside = 0  # open elements that hold the article
+    open_tags: list[tuple[str, tuple[int, ...], bool, int]] = []
     at = 0
 
     def end_line() -> None:
@@ -61,9 +99,28 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
         if text:
             lines.append((text, inside > 0))
 
+    def add(text: str) -> None:
+        if not apart:
+            parts.append(text)
+        elif not beside and (n := len(" ".join(text.split()))):
+            for k in (-1, *apart):
+                count = held.setdefault(k, [0, 0])
+                count[0] += n
+                count[1] += n * (inside > 0)
+
+    def end_element(tags: set[str], scope: set[str]) -> None:
+        nonlocal apart, beside, inside
+        for i in range(len(open_tags) - 1, -1, -1):
+            if open_tags[i][0] in tags:
+                apart, beside, inside = open_tags[i][1:]
+                del open_tags[i:]
+                return
+            if open_tags[i][0] in scope:
+                return
+
     for token in _TOKEN.finditer(page):
-        if not apart and token.start() > at:
-            parts.append(page[at:token.start()])
+        if token.start() > at:
+            add(page[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
@@ -74,26 +131,28 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
         if tag in _BLOCK:
             end_line()
         if token["close"]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if depth is not None:
-                apart, inside = open_tags[depth][1:]
-                del open_tags[depth:]
+            end_element({tag}, set())
             continue
+        if tag in _BLOCK:
+            end_element(*_ENDS_P)
+            if tag in _ENDS:
+                end_element(*_ENDS[tag])
         if tag in _EMPTY or token["attributes"].endswith("/"):
             continue
         if tag in _BLOCK or tag == "span":
-            open_tags.append((tag, apart, inside))
+            open_tags.append((tag, apart, beside, inside))
             names = " ".join(_NAMES.findall(token["attributes"])).replace("_", "-") if token["attributes"] else ""
             if tag in _MAIN:
                 inside += 1
-            elif tag not in ("html", "body") and (tag in _APART or names and _APART_NAMES.search(names)):
-                apart += 1
+            elif tag not in ("html", "body") and token.start() not in around \
+                    and (tag in _APART or names and _APART_NAMES.search(names)):
+                apart += (token.start(),)
+                beside = beside or tag in _BESIDE or bool(_BESIDE_NAMES.search(names))
                 if not inside:
                     lines += [("", False)] * WINDOW
-    if not apart:
-        parts.append(page[at:])
+    add(page[at:])
     end_line()
-    return lines
+    return lines, held
 
 
 def main_text(page: str | None) -> str:

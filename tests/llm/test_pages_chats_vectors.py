@@ -53,6 +53,20 @@ def test_main_text_keeps_the_article_only():
     assert main_text("plain words") == "plain words"
 
 
+def test_main_text_inside_elements_that_are_else_left_out():
+    body = "<h1>Head</h1><p>The first paragraph of the page.</p><p>And the second one.</p>"
+    want = "Head\n\nThe first paragraph of the page.\n\nAnd the second one."
+    for start, end in [("<form action=a>", "</form>"), ("<div class='no-sidebar x'>", "</div>"),
+                       ("<div class=has-header>", "</div>"), ("<div id=search>", "</div>"),
+                       ("<form><div class=modal>", "</div></form>")]:
+        for page in (body, f"<article>{body}</article>", f"{body}<div class=ad>Buy</div>"):
+            assert main_text(f"<body><nav>Home</nav>{start}{page}{end}<footer>Us</footer></body>") == want
+    comments = "<div id=comments>" + "<article>I have read all of it twice.</article>" * 9 + "</div>"
+    assert main_text(f"<form>{body}{comments}</form>") == main_text(body + comments) == want
+    assert main_text(f"<div><p class=ad>Buy{body}</div>") == want
+    assert main_text("<ul><li class=ad>Buy<li>One<li>Two</ul>") == "One\n\nTwo"
+
+
 def test_warc_packages_round_trip(spark, out_dir):
     long, longer = "é" * 600, "x" * 5000
     pages = [(1, "http://a/", long), (2, None, long), (5, "http://b/\r\n", long), (3, "c", "short"), (4, "c", "short"),
