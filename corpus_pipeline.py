@@ -34,17 +34,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """One document of each group of near copies: the one with the smallest id.
 
     Groups are linked by a Jaccard similarity of 0.8 on five-word shingles.
-    Rows that repeat an id leave one row; rows without an id stay.
+    Every row counts by itself, also if it repeats an id or has none; a row
+    without an id is kept only if no other of its group has one.
     """
-    groups = similar_groups(docs, words=5, percent=80)
-    spare = stored(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-                   .join(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_anti")
-                   .distinct(), "spare")
-    repeated = stored(groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"),
-                      "repeated")
-    left = docs.join(broadcast_if_small(spare), "doc_id", "left_anti")
-    once = left.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(broadcast_if_small(repeated), "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = stored(similar_groups(rows, id="_row", words=5, percent=80).select("_row", "component_id")
+                    .join(rows.select("_row", "doc_id"), "_row"), "groups")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")) \
+        .select("first._row")
+    spare = stored(groups.select("_row").join(kept, "_row", "left_anti"), "spare")
+    return rows.join(broadcast_if_small(spare), "_row", "left_anti").select(*docs.columns)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from corpus_pipeline import one_of_each_group
 from ratingflow.llm.bpe import BpeModel, decode_ids, encode_texts
 from ratingflow.llm.decontaminate import benchmark_matches, without_benchmark
 from ratingflow.llm.jaccard import similar_groups
@@ -127,3 +128,12 @@ def test_language_model_prefers_seen_pairs(spark):
     assert got[0].score > got[0].base_score
     assert (got[101].n_tokens, got[103].n_tokens, got[102].n_known) == (1, 1, 1)
     assert all(r.score < 0 for r in got.values())
+
+
+def test_one_of_each_group_counts_rows_and_not_ids(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "green", "blue"))
+    rows = [(1, one), (2, one + " more"), (2, two), (3, three), (3, three), (None, three), (None, "no id"),
+            (None, "no id"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [tuple(r) for r in one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (2, two), (3, three), (None, "no id"), (4, None), (5, "")], key=str)
