@@ -122,7 +122,8 @@ def write_packages(pages: DataFrame, folder: str, id: str = "page_id", url: str
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the
     largest id is written in full and the others revisit it.  A null page has
-    an empty payload.  A page without an id is written in full.
+    an empty payload.  A page without an id is written in full.  Rows that repeat
+    an id with another payload are pages of their own.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(pages[id].alias("id"), pages[url].alias("url"), pages[html].alias("html")) \
@@ -130,8 +131,8 @@ def write_packages(pages: DataFrame, folder: str, id: str = "page_id", url: str
     copies = stored(rows.filter((F.col("bytes") >= least) & F.col("id").isNotNull()).groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"), F.max("id").alias("latest")).filter("copies > 1"), "copies")
     repeated = share_join(rows.select("id", "digest"), copies, "digest", "copies", rows.count(), "inner") \
-        .filter(F.col("id") < F.col("latest")).groupBy("id").agg(F.max("latest").alias("latest"))
-    marked = rows.join(repeated, "id", "left").select("id", "url", "html", "digest", "latest")
+        .filter(F.col("id") < F.col("latest")).groupBy("id", "digest").agg(F.max("latest").alias("latest"))
+    marked = rows.join(repeated, ["id", "digest"], "left").select("id", "url", "html", "digest", "latest")
 
     def pack(batches):
         records, size = [], 0

@@ -83,6 +83,17 @@ def test_warc_packages_round_trip(spark, out_dir):
         assert i in (1, 2) or bytes(row.payload) == data
 
 
+def test_warc_packages_keep_every_version_of_a_page(spark, out_dir):
+    first, second = "a" * 2000, "b" * 2000
+    df = spark.createDataFrame([(1, "u", first), (1, "u", second), (5, "v", first)],
+                               "page_id bigint, url string, html string")
+    write_packages(df, f"{out_dir}/packages")
+    got = [(r.page, r.record_type, r.refers_to, r.payload and bytes(r.payload).decode())
+           for r in read_packages(spark, f"{out_dir}/packages").collect()]
+    assert sorted(got, key=str) == [("1", "response", None, second), ("1", "revisit", "5", None),
+                                    ("5", "response", None, first)]
+
+
 def test_zip64_directory_is_read():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as file:
