@@ -12,6 +12,7 @@ from ratingflow.llm.bpe import encode_texts
 from ratingflow.llm.decontaminate import benchmark_matches
 from ratingflow.llm.html_text import extract_text
 from ratingflow.llm.jaccard import similar_groups
+from ratingflow.llm.nearest import nearest_vectors, one_bit_index
 from ratingflow.llm.quality import fit_discriminant, score_statistics, with_statistics
 from ratingflow.llm.token_counts import count_tokens
 from ratingflow.llm.vectors import near_duplicate_vectors
@@ -77,6 +78,12 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     return near_duplicate_vectors(load_table(spark, tables_dir, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = load_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(one_bit_index(vectors), vectors.filter("vec_id % 20 = 0"), k=20)
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, without what stands around the article."""
     pages = load_table(spark, tables_dir, "pages").select("page_id", "url", "html")
