@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ratingflow.functions.text import detail_text, double_text
-from ratingflow.plans import feeds, reviews, text_forms
+from ratingflow.plans import directory, feeds, reviews, text_forms
 from ratingflow.session import build_session
 from ratingflow.sources import read_input, write_key_value, write_lines, write_tuples
 from ratingflow.sources.feeds import read_feed_files
@@ -112,6 +112,20 @@ def run_upsert_reviews(spark, review, feed, table, quarantine):
     feeds.publish_upsert(feeds.upsert_reviews(read_input(spark, review, "review"), f), table)
 
 
+def run_business_history(spark, business, feed, table, quarantine):
+    """Publish every version of each business's details and the feed's invalid
+    lines, each as a new version."""
+    f = _feed(spark, feed)
+    feeds.publish_upsert(feeds.business_feed_rejects(f), quarantine)
+    feeds.publish_upsert(feeds.business_change_history(read_input(spark, business, "business"), f), table)
+
+
+def run_refresh_directory(spark, business, review, business_feed, review_feed, root):
+    """Take in new files of both feeds and publish tables and directory together."""
+    directory.refresh_directory(read_input(spark, business, "business"), read_input(spark, review, "review"),
+                                _feed(spark, business_feed), _feed(spark, review_feed), root)
+
+
 def run_review_ingest(spark, feed, table, batch_days=1):
     feeds.ingest_review_files(_feed(spark, feed), table, batch_days)
 
@@ -130,6 +144,8 @@ COMMANDS = {
     "accept-review-files": (run_accept_review_files, ["feed", "out", "refused"], {}),
     "upsert-business": (run_upsert_business, ["business", "feed", "table", "quarantine"], {}),
     "upsert-reviews": (run_upsert_reviews, ["review", "feed", "table", "quarantine"], {}),
+    "business-history": (run_business_history, ["business", "feed", "table", "quarantine"], {}),
+    "refresh-directory": (run_refresh_directory, ["business", "review", "business_feed", "review_feed", "root"], {}),
     "review-ingest": (run_review_ingest, ["feed", "table"], {"batch_days": int}),
 }
 

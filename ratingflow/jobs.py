@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.plans import categories, feeds, graph, models, quality, reviews, text_forms, users
+from ratingflow.plans import categories, directory, feeds, graph, models, quality, reviews, text_forms, users
 from ratingflow.session import scratch_path
 from ratingflow.streaming import feed_streams as streams
 from ratingflow.sources import load_table
@@ -301,6 +301,13 @@ def relink_orphan_reviews(spark, tables_dir):
                                        _t(spark, tables_dir, "review"))
 
 
+def refresh_business_directory(spark, tables_dir):
+    """Take the whole feeds into a fresh release below the shared folder."""
+    return directory.refresh_directory(_t(spark, tables_dir, "business"), _t(spark, tables_dir, "review"),
+                                       _t(spark, tables_dir, "business_feed"), _t(spark, tables_dir, "review_feed"),
+                                       scratch_path(spark, "directory"))
+
+
 def feed_file_summary(spark, tables_dir):
     return feeds.feed_file_summary(_t(spark, tables_dir, "review_feed"))
 

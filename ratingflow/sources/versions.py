@@ -12,6 +12,7 @@ object stores that support exclusive creation.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,16 +85,55 @@ def publish(df: DataFrame, table_dir: str, number: int | None = None) -> str:
     If another writer has published that version in the meantime this fails,
     and the other's rows stay."""
     spark = df.sparkSession
-    version = f"{_PREFIX}{number or next_version(spark, table_dir):08d}"
-    folder = f"{version}-{uuid.uuid4().hex[:16]}"
+    version, folder = _names(number or next_version(spark, table_dir))
     df.write.mode("errorifexists").parquet(f"{table_dir}/{folder}")
+    _announce(spark, table_dir, version, folder)
+    return f"{table_dir}/{folder}"
+
+
+def _names(number: int) -> tuple[str, str]:
+    version = f"{_PREFIX}{number:08d}"
+    return version, f"{version}-{uuid.uuid4().hex[:16]}"
+
+
+def _announce(spark: SparkSession, table_dir: str, version: str, folder: str) -> None:
+    """Make the rows in ``folder`` the version; fails if it exists already."""
     fs, p, _ = _fs(spark, f"{table_dir}/{version}")
     file = fs.create(p, False)
     try:
         file.write(folder.encode())
     finally:
         file.close()
-    return f"{table_dir}/{folder}"
+
+
+# --- several tables that change together ----------------------------------------------
+
+Write = Callable[[str, DataFrame], DataFrame]
+
+
+def publish_together(spark: SparkSession, root: str, build: Callable[[Write], None], number: int | None = None) -> None:
+    """Publish several tables as one version, all or none.
+
+    ``build`` is called with a function that writes a table under a name and
+    returns it read back, so that a later table can be made from an earlier
+    one.  Readers see the version once ``build`` is through; if it fails or the
+    job is killed they keep the tables of the version before.
+    """
+    version, folder = _names(number or next_version(spark, root))
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{root}/{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{folder}/{name}")
+
+    build(write)
+    _announce(spark, root, version, folder)
+
+
+def read_together(spark: SparkSession, root: str) -> Callable[[str], DataFrame] | None:
+    """A function from a name to that table of the newest version, None before the
+    first one.  All tables that it reads belong to the same version."""
+    path = current_path(spark, root)
+    return None if path is None else lambda name: spark.read.parquet(f"{path}/{name}")
 
 
 # --- per-batch logs for streaming sinks ----------------------------------------------
