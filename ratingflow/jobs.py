@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.plans import categories, directory, feeds, graph, models, quality, reviews, text_forms, users
+from ratingflow.plans import categories, directory, feeds, graph, models, quality, reviews, strong_components, text_forms, users
 from ratingflow.session import scratch_path
 from ratingflow.streaming import feed_streams as streams
 from ratingflow.sources import load_table
@@ -242,6 +242,10 @@ def weakly_connected_components(spark, tables_dir):
     return graph.weakly_connected_components(_t(spark, tables_dir, "edges"))
 
 
+def strongly_connected_components(spark, tables_dir):
+    return strong_components.strongly_connected_components(_t(spark, tables_dir, "edges"))
+
+
 def hop_distance_from_node(spark, tables_dir):
     return graph.hop_distance_from_node(_t(spark, tables_dir, "edges"))
 

@@ -67,6 +67,39 @@ def send_along(cold: DataFrame, hot, hubs, state: DataFrame, *values: str) -> Da
     return sent.unionByName(hot.join(F.broadcast(hub_state), hot["a"] == hub_state["node"]).select(columns))
 
 
+class NodeSet:
+    """The nodes that a search has reached, as a few tables bucketed by node.
+
+    A level adds its new nodes as one more table.  Two tables are merged when
+    the newer one is at least half as large as the older, so there are never more
+    than about log2(n) and a node is rewritten as often at most.
+    """
+
+    def __init__(self):
+        self.parts: list[tuple[int, DataFrame]] = []
+
+    def add(self, nodes: DataFrame) -> int:
+        """Add nodes that are not in the set yet, bucketed by ``node``; returns how many."""
+        if n := nodes.count():
+            self.parts.append((n, nodes))
+        while len(self.parts) > 1 and self.parts[-2][0] <= 2 * self.parts[-1][0]:
+            (m, older), (k, newer) = self.parts[-2:]
+            self.parts[-2:] = [(m + k, bucketed_table(older.union(newer), "node", name="reached"))]
+        return n
+
+    def missing(self, nodes: DataFrame) -> DataFrame:
+        """Those of ``nodes`` that are not in the set."""
+        for _, part in self.parts:
+            nodes = nodes.join(part, "node", "left_anti")
+        return nodes
+
+    def all(self) -> DataFrame:
+        first, *rest = [part for _, part in self.parts]
+        for part in rest:
+            first = first.union(part)
+        return first
+
+
 # --- degrees and pairs -------------------------------------------------------
 
 def weighted_in_degree(edges: DataFrame) -> DataFrame:
@@ -220,21 +253,18 @@ def hop_distance_from_node(edges: DataFrame, start: str = "H0000000 ",
     """Fewest directed edges from ``start`` to every reachable node
     (breadth-first search, one frontier join per level).  Links are a table
     bucketed by source and the frontier a table bucketed by node, so a level
-    moves only the newly reached nodes; nodes with at least ``hot_rows`` links
+    moves and writes only the newly reached nodes; nodes with at least ``hot_rows`` links
     are kept apart, spread over all tasks."""
     links = split_hub_edges(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct(),
                             hot_rows, "bfs-links")
-    frontier = bucketed_table(nodes_of(edges).filter(F.col("node") == start)
-                              .select("node", F.lit(0).alias("hops")), "node", name="bfs-frontier")
-    visited = frontier
-    level = 0
-    while frontier.limit(1).count() > 0:
+    frontier = bucketed_table(nodes_of(edges).filter(F.col("node") == start).select("node", F.lit(0).alias("hops")),
+                              "node", name="bfs-frontier")
+    nothing, visited, level = frontier, NodeSet(), 0
+    while visited.add(frontier):
         level += 1
         reached = send_along(*links, frontier).select(F.col("b").alias("node")).distinct()
-        frontier = bucketed_table(reached.join(visited, "node", "left_anti")
-                                  .select("node", F.lit(level).alias("hops")), "node", name="bfs-frontier")
-        visited = bucketed_table(visited.union(frontier), "node", name="bfs-visited")
-    return visited.select("node", F.col("hops").cast("int"))
+        frontier = bucketed_table(visited.missing(reached).select("node", F.lit(level).alias("hops")), "node", name="bfs-frontier")
+    return visited.all() if visited.parts else nothing
 
 
 # --- ranking and communities ---------------------------------------------------
