@@ -9,11 +9,14 @@ shared folder (``spark.checkpoint.dir``) and return the final table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingflow.plans import categories, directory, feeds, graph, models, quality, reviews, strong_components, text_forms, users
 from ratingflow.session import scratch_path
-from ratingflow.streaming import feed_streams as streams
+from ratingflow.streaming import bursts, feed_streams as streams, new_businesses
 from ratingflow.sources import load_table
 
 
@@ -413,3 +416,29 @@ def streaming_review_upsert(spark, tables_dir):
     _await(streams.start_review_upsert(_feed_stream(spark, tables_dir), _t(spark, tables_dir, "review"),
                                        f"{base}/out", f"{base}/ckpt"))
     return streams.read_review_upsert(spark, f"{base}/out")
+
+
+def streaming_new_business_reviews(spark, tables_dir, days: int = 90):
+    """Both feeds to their end, then the reviews that still wait for a business."""
+    base = scratch_path(spark, "stream-new-businesses")
+    feeds_read = [_feed_stream(spark, tables_dir, name) for name in ("review_feed", "business_feed")]
+    new_businesses.write_tick(spark, f"{base}/clock", dt.datetime(1970, 1, 2))
+    ticks = streams.read_parquet_stream(spark, f"{base}/clock", new_businesses.CLOCK_SCHEMA)
+
+    def run():
+        _await(new_businesses.start_new_business_reviews(*feeds_read, ticks, _t(spark, tables_dir, "business"),
+                                                         f"{base}/out", f"{base}/ckpt", days))
+
+    run()
+    last = _t(spark, tables_dir, "review_feed").select("received_at").union(
+        _t(spark, tables_dir, "business_feed").select("received_at")).agg(F.max("received_at")).first()[0]
+    if last:
+        new_businesses.write_tick(spark, f"{base}/clock", last + dt.timedelta(days=days + 1))
+        run()
+    return new_businesses.read_new_business_reviews(spark, f"{base}/out")
+
+
+def streaming_review_bursts(spark, tables_dir):
+    base = scratch_path(spark, "stream-bursts")
+    _await(bursts.start_review_bursts(_feed_stream(spark, tables_dir), f"{base}/out", f"{base}/ckpt"))
+    return bursts.read_review_bursts(spark, f"{base}/out")

@@ -15,6 +15,8 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _PREFIX = "v"
 
@@ -138,37 +140,76 @@ def read_together(spark: SparkSession, root: str) -> Callable[[str], DataFrame]
 
 # --- per-batch logs for streaming sinks ----------------------------------------------
 
+MERGE = 32  # batches, or merged folders of the next smaller size, that are merged into one
+
+
 def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> str:
-    """Append one micro-batch's rows to a batch log, idempotently.
+    """Append one micro-batch's rows to a batch log, idempotently, and return
+    the folder that holds them.
 
     Every attempt writes a new folder ``batch_id=<n>/attempt=<uuid>``; readers
     take one committed attempt per batch, so a batch replayed after a restart
-    adds nothing and nothing is ever deleted."""
+    adds nothing and nothing is ever deleted.  Every ``MERGE`` batches the ones
+    before are copied into one folder, and ``MERGE`` such folders into one of the
+    next size, so that readers open few folders however many batches there were.
+    A batch can be replayed only until the next one begins; merged are those
+    before the one that is being written."""
+    size = MERGE
+    while batch_id and batch_id % size == 0:
+        _merge(df.sparkSession, log_dir, batch_id - size, batch_id, df.schema)
+        size *= MERGE
     path = f"{log_dir}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex[:16]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def committed_batches(spark: SparkSession, log_dir: str) -> list[str]:
-    """One committed attempt folder per batch of a batch log, in batch order."""
-    paths = []
-    for batch in list_children(spark, log_dir):
-        if not batch.startswith("batch_id="):
+def _merge(spark: SparkSession, log_dir: str, start: int, end: int, schema) -> None:
+    rows = _read_folders(spark, [f for f in _folders(spark, log_dir) if start <= f[0] < end], schema)
+    if rows is not None:
+        rows.write.mode("errorifexists").parquet(f"{log_dir}/merged={start:012d}-{end:012d}/attempt={uuid.uuid4().hex[:16]}")
+
+
+def _folders(spark: SparkSession, log_dir: str) -> list[tuple[int, int, str]]:
+    """Start, end and one committed attempt of the fewest folders that hold every
+    batch.  Only these are looked into; the others are known by name."""
+    spans = []
+    for name in list_children(spark, log_dir):
+        kind, _, numbers = name.partition("=")
+        if kind == "merged":
+            start, end = map(int, numbers.split("-"))
+            spans.append((start, -end, name))
+        elif kind == "batch_id":
+            spans.append((int(numbers), -int(numbers) - 1, name))
+    found, done = [], 0
+    for start, end, name in sorted(spans):  # of those with the same start the longest first
+        if start < done:
             continue
-        for attempt in list_children(spark, f"{log_dir}/{batch}"):
-            path = f"{log_dir}/{batch}/{attempt}"
+        for attempt in list_children(spark, f"{log_dir}/{name}"):
+            path = f"{log_dir}/{name}/{attempt}"
             if attempt.startswith("attempt=") and is_complete(spark, path):
-                paths.append(path)
+                found.append((start, -end, path))
+                done = -end
                 break
-    return paths
+    return found
+
+
+def committed_batches(spark: SparkSession, log_dir: str) -> list[str]:
+    """The folders that together hold one committed attempt of every batch."""
+    return [path for _, _, path in _folders(spark, log_dir)]
+
+
+def _read_folders(spark: SparkSession, folders: list[tuple[int, int, str]], schema) -> DataFrame | None:
+    """The rows of the folders with their ``batch_id``, which merged ones have stored."""
+    if not folders:
+        return None
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = StructType([*columns.fields, StructField("batch_id", LongType())])
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)/attempt=", 1)
+    return spark.read.schema(schema).parquet(*[path for _, _, path in folders]) \
+        .withColumn("batch_id", F.coalesce("batch_id", F.when(number != "", number).cast("bigint")))
 
 
 def read_batches(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
     """All committed rows of a batch log with their ``batch_id``."""
-    from pyspark.sql import functions as F
-
-    paths = committed_batches(spark, log_dir)
-    if not paths:
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("bigint")
-    return spark.read.schema(schema).parquet(*paths).withColumn("batch_id", batch)
+    rows = _read_folders(spark, _folders(spark, log_dir), schema)
+    return spark.createDataFrame([], f"{schema}, batch_id bigint") if rows is None else rows
