@@ -17,17 +17,26 @@ from ratingflow.llm.jaccard import similar_groups
 from ratingflow.llm.jobs import GOOD, tokenizer_file
 from ratingflow.llm.quality import fit_discriminant, score_texts, with_statistics
 from ratingflow.operators import broadcast_if_small
-from ratingflow.session import stored
+from ratingflow.session import stored, stored_alone
 from ratingflow.sources import load_table
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents whose text scores as good; the score is learned from the
     labelled ones among them."""
     labels = load_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     labelled = docs.select("doc_id", "text").join(labels.filter("label is not null"), "doc_id")
     model = fit_discriminant(with_statistics(labelled))
-    return score_texts(docs, model, score="_score").filter(F.col("_score") >= GOOD).select(*docs.columns)
+    score = unused_name(docs, "score")
+    return score_texts(docs, model, score=score).filter(F.col(score) >= GOOD).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,13 +46,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Every row counts by itself, also if it repeats an id or has none; a row
     without an id is kept only if no other of its group has one.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = stored(similar_groups(rows, id="_row", words=5, percent=80).select("_row", "component_id")
-                    .join(rows.select("_row", "doc_id"), "_row"), "groups")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")) \
-        .select("first._row")
-    spare = stored(groups.select("_row").join(kept, "_row", "left_anti"), "spare")
-    return rows.join(broadcast_if_small(spare), "_row", "left_anti").select(*docs.columns)
+    row = unused_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = stored_alone(lambda: similar_groups(rows, id=row, words=5, percent=80).select(F.col(row).alias("row"), "component_id")
+                          .join(rows.select(F.col(row).alias("row"), "doc_id"), "row"), "groups")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")) \
+        .select("first.row")
+    spare = stored(groups.select("row").join(kept, "row", "left_anti"), "spare").withColumnRenamed("row", row)
+    return rows.join(broadcast_if_small(spare), row, "left_anti").select(*docs.columns)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

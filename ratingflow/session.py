@@ -81,13 +81,42 @@ def cut_lineage(df, eager: bool = True):
         df.unpersist()
 
 
+# Folders written since each ``stored_alone`` that is under way began.
+_on_the_way: list[list[str]] = []
+
+
+def stored_alone(build, name: str = "table"):
+    """``stored`` for what ``build()`` returns, which then deletes the tables that
+    were stored on the way to it.  Frames that read these are of no use afterwards."""
+    _on_the_way.append([])
+    try:
+        result = build()
+        path = _write(result, name)
+    finally:
+        made = _on_the_way.pop()
+    spark = result.sparkSession
+    for folder in made:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    if _on_the_way:
+        _on_the_way[-1].append(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def _write(df, name: str) -> str:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
 def stored(df, name: str = "table"):
     """Write ``df`` as Parquet into the shared folder and read it back.
 
     Cuts the lineage like ``cut_lineage`` and survives lost executors, but
     keeps columns separate, so later steps read only what they use."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path = _write(df, name)
+    if _on_the_way:
+        _on_the_way[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
