@@ -33,13 +33,13 @@ from pyspark.sql import functions as F
 from ratingflow.llm.batches import map_batches, slices
 from ratingflow.llm.words import mixed, shingle_sets
 from ratingflow.operators import broadcast_if_small, connected_components, share_join
-from ratingflow.session import stored
+from ratingflow.session import stored, stored_alone
 
 # Shingles are counted in this many slots; a frequent shingle stands out from
 # whatever shares its slot.
 SLOTS = 1 << 20
 _PARTS = 256
-_PARITY_BITS = 256
+_PARITY_BITS = 1024
 _SKETCH_BITS = 8192  # for the pairs that the short parities leave, so that sets of long texts are told apart too
 
 
@@ -203,7 +203,8 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", words:
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
         F.first("prefix").alias("prefix"), F.first("parity").alias("parity"))
         .withColumn("class", F.monotonically_increasing_id()), "classes")
-    groups = connected_components(_links(classes, docs, words, percent)).withColumnRenamed("node", "class")
+    groups = stored_alone(lambda: connected_components(_links(classes, docs, words, percent)), "groups") \
+        .withColumnRenamed("node", "class")
     labelled = stored(classes.select("class", "key", "id", "copies").join(groups, "class", "left")
                       .withColumn("component", F.coalesce("component", "class")), "labelled")
     joined = stored(labelled.groupBy("component").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
@@ -215,23 +216,36 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", words:
                       F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
+def _telling_entries(entries: DataFrame) -> DataFrame:
+    """Of all shingles that the same classes have, the entries of one, with how
+    many are ``alike``.
+
+    A passage of which two texts share a hundred shingles thus brings them
+    together once.
+    """
+    owners = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("class")).alias("x"),
+                                            F.bit_xor(F.xxhash64(F.lit(1), "class")).alias("y"))
+    telling = owners.groupBy("rows", "x", "y").agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("alike"))
+    return share_join(entries, stored(telling.drop("x", "y"), "telling"), "shingle", "rows", entries.count(), "inner")
+
+
 def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of classes that link, enough of them to connect every group."""
     entries = classes.select("class", "size", F.posexplode("prefix").alias("pos", "shingle"))
-    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1") \
-        .withColumn("common", F.lit(True))
     total = classes.agg(F.coalesce(F.sum(F.size("prefix")), F.lit(0))).first()[0]
-    entries = stored(share_join(entries, stored(common, "common"), "shingle", "rows", total, "inner")
-                     .drop("common"), "entries")
+    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").withColumn("common", F.lit(True))
+    entries = stored(share_join(entries, stored(common, "common"), "shingle", "rows", total, "inner").drop("common"), "entries")
+    entries = stored(_telling_entries(entries), "entries")
     total = entries.count()
 
-    weight = entries.groupBy("class").agg(F.count(F.lit(1)).alias("weight"))
+    weight = entries.groupBy("class").agg(F.sum("alike").alias("weight"))
     centre = entries.join(weight, "class").groupBy("shingle").agg(
         F.max(F.struct("weight", "class", "size", "pos")).alias("centre"), F.count(F.lit(1)).alias("rows"))
     near = share_join(entries.withColumn("own", F.struct("size", "pos")), stored(centre, "centres"),
                       "shingle", "rows", total) \
         .filter((F.col("class") != F.col("centre.class")) & _passes("own", "centre", percent))
-    links = stored(_verified(near.select(*_pair("class", "centre.class")), docs, classes, words, percent), "links")
+    near = near.select(*_pair("class", "centre.class"))
+    links = stored_alone(lambda: _verified(near, docs, classes, words, percent), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "class")
     entries = entries.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class")) \
@@ -243,5 +257,5 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class"))
                   & (F.col("x.component") != F.col("y.component")) & _passes("x", "y", percent)
                   & (F.lit(100 + percent) * (sizes - differ) >= F.lit(2 * percent) * sizes))
-    more = stored(_verified(rest.select(*_pair("x.class", "y.class")), docs, classes, words, percent), "links")
-    return links.union(more)
+    rest = rest.select(*_pair("x.class", "y.class"))
+    return links.union(stored_alone(lambda: _verified(rest, docs, classes, words, percent), "links"))
