@@ -216,26 +216,25 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", words:
                       F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _telling_entries(entries: DataFrame) -> DataFrame:
-    """Of all shingles that the same classes have, the entries of one, with how
-    many are ``alike``.
+def _telling_shingles(entries: DataFrame) -> DataFrame:
+    """Of all shingles that the same classes have, one, with how many ``rows`` it
+    has and how many shingles are ``alike``.
 
     A passage of which two texts share a hundred shingles thus brings them
-    together once.
+    together once.  A shingle of one class alone is left out.
     """
-    owners = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("class")).alias("x"),
-                                            F.bit_xor(F.xxhash64(F.lit(1), "class")).alias("y"))
-    telling = owners.groupBy("rows", "x", "y").agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("alike"))
-    return share_join(entries, stored(telling.drop("x", "y"), "telling"), "shingle", "rows", entries.count(), "inner")
+    owners = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows"), F.min("class").alias("first"),
+                                            F.bit_xor(F.xxhash64("class")).alias("all")).filter("rows > 1")
+    return owners.groupBy("rows", "first", "all").agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("alike")) \
+        .drop("first", "all")
 
 
 def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of classes that link, enough of them to connect every group."""
     entries = classes.select("class", "size", F.posexplode("prefix").alias("pos", "shingle"))
     total = classes.agg(F.coalesce(F.sum(F.size("prefix")), F.lit(0))).first()[0]
-    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").withColumn("common", F.lit(True))
-    entries = stored(share_join(entries, stored(common, "common"), "shingle", "rows", total, "inner").drop("common"), "entries")
-    entries = stored(_telling_entries(entries), "entries")
+    telling = stored(_telling_shingles(entries), "telling")
+    entries = stored(share_join(entries, telling, "shingle", "rows", total, "inner"), "entries")
     total = entries.count()
 
     weight = entries.groupBy("class").agg(F.sum("alike").alias("weight"))
