@@ -33,8 +33,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """The documents whose text scores as good; the score is learned from the
     labelled ones among them."""
     labels = load_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels.filter("label is not null"), "doc_id")
-    model = fit_discriminant(with_statistics(labelled))
+    statistics = with_statistics(docs.select("doc_id", "text"))  # before the join, so that no text is shuffled
+    model = fit_discriminant(statistics.join(labels.filter("label is not null"), "doc_id"))
     score = unused_name(docs, "score")
     return score_texts(docs, model, score=score).filter(F.col(score) >= GOOD).select(*docs.columns)
 
