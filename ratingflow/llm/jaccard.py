@@ -15,8 +15,8 @@ compared with all others:
 - Each remaining pair is verified once on the whole sets.
 
 A group of m near copies would make m * m / 2 pairs.  Therefore every class is
-first compared with one member per shared shingle, the one that shares most.
-That links nearly all of the group, and afterwards only pairs between
+first compared with a few members, the ones that share most among those with its
+most common shingles.  That links nearly all of the group, and afterwards only pairs between
 different groups are looked at.
 """
 
@@ -27,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.llm.batches import map_batches, slices
@@ -39,6 +39,7 @@ from ratingflow.session import stored, stored_alone
 # whatever shares its slot.
 SLOTS = 1 << 20
 _PARTS = 256
+_CENTRES = 8  # shingles through which a text is first compared with the centre of its group
 _PARITY_BITS = 1024
 _SKETCH_BITS = 8192  # for the pairs that the short parities leave, so that sets of long texts are told apart too
 
@@ -226,7 +227,7 @@ def _telling_shingles(entries: DataFrame) -> DataFrame:
     owners = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows"), F.min("class").alias("first"),
                                             F.bit_xor(F.xxhash64("class")).alias("all")).filter("rows > 1")
     return owners.groupBy("rows", "first", "all").agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("alike")) \
-        .drop("first", "all")
+        .drop("first", "all").withColumn("owners", F.col("rows"))
 
 
 def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -235,13 +236,15 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     total = classes.agg(F.coalesce(F.sum(F.size("prefix")), F.lit(0))).first()[0]
     telling = stored(_telling_shingles(entries), "telling")
     entries = stored(share_join(entries, telling, "shingle", "rows", total, "inner"), "entries")
-    total = entries.count()
 
-    weight = entries.groupBy("class").agg(F.sum("alike").alias("weight"))
-    centre = entries.join(weight, "class").groupBy("shingle").agg(
-        F.max(F.struct("weight", "class", "size", "pos")).alias("centre"), F.count(F.lit(1)).alias("rows"))
-    near = share_join(entries.withColumn("own", F.struct("size", "pos")), stored(centre, "centres"),
-                      "shingle", "rows", total) \
+    own = Window.partitionBy("class")
+    entries = stored(entries.withColumn("weight", F.sum("alike").over(own)).withColumn(
+        "place", F.row_number().over(own.orderBy(F.desc("owners"), "shingle"))), "entries")
+    centre = entries.groupBy("shingle").agg(F.max(F.struct("weight", "class", "size", "pos")).alias("centre"),
+                                            F.count(F.when(F.col("place") <= _CENTRES, 1)).alias("rows")).filter("rows > 0")
+    asking = entries.filter(F.col("place") <= _CENTRES)
+    near = share_join(asking.withColumn("own", F.struct("size", "pos")), stored(centre, "centres"),
+                      "shingle", "rows", asking.count()) \
         .filter((F.col("class") != F.col("centre.class")) & _passes("own", "centre", percent))
     near = near.select(*_pair("class", "centre.class"))
     links = stored_alone(lambda: _verified(near, docs, classes, words, percent), "links")
