@@ -14,7 +14,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.plans import categories, directory, feeds, graph, models, quality, reviews, strong_components, text_forms, users
+from ratingflow.plans import (
+    categories,
+    directory,
+    duplicates,
+    factors,
+    feeds,
+    graph,
+    models,
+    quality,
+    rating_changes,
+    reviews,
+    strong_components,
+    text_forms,
+    users,
+)
 from ratingflow.session import scratch_path
 from ratingflow.streaming import bursts, feed_streams as streams, new_businesses
 from ratingflow.sources import load_table
@@ -354,10 +368,22 @@ def user_business_recommendations(spark, tables_dir):
     return models.user_business_recommendations(_t(spark, tables_dir, "review"))
 
 
+def personal_recommendations(spark, tables_dir):
+    return factors.personal_recommendations(_t(spark, tables_dir, "review"))
+
+
 def high_rating_classifier(spark, tables_dir):
     return models.high_rating_classifier(_t(spark, tables_dir, "business"), _t(spark, tables_dir, "review"))
 
 
+def business_rating_changes(spark, tables_dir):
+    return rating_changes.business_rating_changes(_t(spark, tables_dir, "review_feed"))
+
+
+def possible_duplicate_businesses(spark, tables_dir):
+    return duplicates.possible_duplicate_businesses(_t(spark, tables_dir, "business"))
+
+
 def business_category_clusters(spark, tables_dir):
     return models.business_category_clusters(_t(spark, tables_dir, "business"))
 
