@@ -5,20 +5,21 @@ are summed over windows of neighbouring lines.  Where the sum surges from zero
 the main text begins, where it dives to zero it ends, and the lines between are
 kept, short ones included.
 
-Lengths alone cannot tell a short heading from a short advert.  So elements
-that are never main text (by their tag, or by a word in class, id or role)
-leave no text, and where they stand around the article they leave a gap as wide
-as the window.  Text outside the article, if the page marks one, counts as
-such a gap too; otherwise all text from the first surge to the last dive stays.
-
-Some pages stand as a whole in a form or in another such element.  One that
-holds most of the text, or the article, is therefore read like any other.
+What is never main text has no length.  That goes for elements told by their
+tag or by a word in class, id or role, for all that stands outside the article if
+the page marks one, and else for lines that are nothing but links.  So on a page
+without an article the surge and dive points part it from the menus around it.
+
+Some pages stand as a whole in a form, a search box or another such element.
+One that holds the article, or on a page without one the main heading and
+paragraphs, is therefore read like any other, whatever its length.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,15 @@ _MAIN = {"article", "main"}
 _BLOCK = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | _APART
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Those that never hold the article, however long they are.
-_BESIDE = {"nav", "footer", "aside", "menu", "select", "button", "head"}
+_BESIDE = {"nav", "header", "footer", "aside", "menu", "select", "button", "head"}
 # Whole names in class, id or role that mark the same things; words for a place or a part may go with them.
-_BESIDE_WORDS = r"breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav|navbar|navigation|related|replies|respond"
-_APART_WORDS = _BESIDE_WORDS + (r"|ads?|advert[a-z]*|banner|header|masthead|newsletter|notices?|popup|modal|promo[a-z]*|share|"
-                                r"sharing|sidebar|social|sponsor[a-z]*|subscribe|complementary|contentinfo|search")
+_BESIDE_WORDS = (r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|menu|nav|"
+                 r"navbar|navigation|newsletter|notices?|promo[a-z]*|related|replies|respond|share|sharing|sidebar|social|"
+                 r"sponsor[a-z]*|subscribe")
+_APART_WORDS = _BESIDE_WORDS + r"|header|masthead|modal|popup|search"
 _PART_WORDS = (r"area|bar|block|bottom|box|container|content|form|global|inner|item|left|links?|list|main|page|primary|right|"
                r"secondary|section|site|slot|top|unit|widget|wrapper|wrap|\d+")
 
@@ -60,59 +63,72 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>",
     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
-def text_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's lines with whether each stands in an article; gaps are empty lines."""
-    lines, held = _lines(page, frozenset())
-    if held:
-        text = sum(len(t) for t, _ in lines) + held[-1][0]
-        article = sum(len(t) for t, inside in lines if inside)
-        around = frozenset(k for k, (n, m) in held.items() if k >= 0 and (
-            2 * n > text or not article and 2 * m > held[-1][1]))
-        if around:
-            return _lines(page, around)[0]
-    return lines
+class _Apart:
+    """An open element that is left out, with the one around it and what it holds."""
 
+    def __init__(self, start: int, around: _Apart | None, beside: bool):
+        self.start, self.around, self.beside = start, around, beside
+        self.holds: set[str] = set()
 
-def _lines(page: str, around: frozenset[int]) -> tuple[list[tuple[str, bool]], dict[int, list[int]]]:
-    """The lines without the elements left out, and how much text and article
-    text each of these holds, by its place in the page; -1 has the sums.
+    def note(self, tag: str) -> None:
+        """Remember the tag here and in the elements around."""
+        element: _Apart | None = self
+        while element and tag not in element.holds:
+            element.holds.add(tag)
+            element = element.around
 
-    Elements in ``around`` are not left out.  Those that never hold the article do not count.
-    """
-    lines: list[tuple[str, bool]] = []
+
+def text_lines(page: str) -> list[tuple[str, bool, bool]]:
+    """The page's lines with whether each stands in an article and whether it is
+    nothing but links; gaps are empty lines."""
+    lines, left_out = _lines(page, frozenset())
+    if any(inside for _, inside, _ in lines):
+        return lines
+    around = frozenset(e.start for e in left_out if "article" in e.holds) \
+        or frozenset(e.start for e in left_out if {"h1", "p"} <= e.holds)
+    return _lines(page, around)[0] if around else lines
+
+
+def _lines(page: str, around: frozenset[int]) -> tuple[list[tuple[str, bool, bool]], list[_Apart]]:
+    """The lines without the elements left out, and those of these that may hold
+    the article.  Elements that start at a place in ``around`` are not left out."""
+    lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
-    held: dict[int, list[int]] = {}
-    apart: tuple[int, ...] = ()  # open elements that are left out
-    beside = False  # whether one of them never holds the article
+    left_out: list[_Apart] = []
+    apart: _Apart | None = None
     inside = 0  # open elements that hold the article
-    open_tags: list[tuple[str, tuple[int, ...], bool, int]] = []
+    linked = told = False  # whether an a element is open; whether the line has other text or is a heading
+    open_tags: list[tuple[str, _Apart | None, int]] = []
+    count: Counter[str] = Counter()
     at = 0
 
     def end_line() -> None:
+        nonlocal told
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, inside > 0))
+            lines.append((text, inside > 0, not told))
+        told = False
 
     def add(text: str) -> None:
-        if not apart:
+        nonlocal told
+        if apart is None and text:
             parts.append(text)
-        elif not beside and (n := len(" ".join(text.split()))):
-            for k in (-1, *apart):
-                count = held.setdefault(k, [0, 0])
-                count[0] += n
-                count[1] += n * (inside > 0)
+            told = told or not linked and not text.isspace()
 
     def end_element(tags: set[str], scope: set[str]) -> None:
-        nonlocal apart, beside, inside
+        nonlocal apart, inside
+        if not any(count[tag] for tag in tags):
+            return
         for i in range(len(open_tags) - 1, -1, -1):
             if open_tags[i][0] in tags:
-                apart, beside, inside = open_tags[i][1:]
+                apart, inside = open_tags[i][1:]
+                count.subtract(tag for tag, *_ in open_tags[i:])
                 del open_tags[i:]
                 return
             if open_tags[i][0] in scope:
@@ -128,6 +144,8 @@ def _lines(page: str, around: frozenset[int]) -> tuple[list[tuple[str, bool]], d
         if tag == "br":
             parts.append(" ")
             continue
+        if tag == "a":
+            linked = not token["close"]
         if tag in _BLOCK:
             end_line()
         if token["close"]:
@@ -137,37 +155,46 @@ def _lines(page: str, around: frozenset[int]) -> tuple[list[tuple[str, bool]], d
             end_element(*_ENDS_P)
             if tag in _ENDS:
                 end_element(*_ENDS[tag])
-        if tag in _EMPTY or token["attributes"].endswith("/"):
+        if tag in _EMPTY:
             continue
         if tag in _BLOCK or tag == "span":
-            open_tags.append((tag, apart, beside, inside))
+            open_tags.append((tag, apart, inside))
+            count[tag] += 1
             names = " ".join(_NAMES.findall(token["attributes"])).replace("_", "-") if token["attributes"] else ""
-            if tag in _MAIN:
+            beside = tag in _BESIDE or bool(names and tag != "main" and _BESIDE_NAMES.search(names))
+            if tag in _MAIN and not beside:
                 inside += 1
+                if apart and not apart.beside:
+                    apart.note("article")
             elif tag not in ("html", "body") and token.start() not in around \
-                    and (tag in _APART or names and _APART_NAMES.search(names)):
-                apart += (token.start(),)
-                beside = beside or tag in _BESIDE or bool(_BESIDE_NAMES.search(names))
+                    and (beside or tag in _APART or names and _APART_NAMES.search(names)):
                 if not inside:
-                    lines += [("", False)] * WINDOW
+                    lines += [("", False, False)] * WINDOW
+                apart = _Apart(token.start(), apart, beside or bool(apart and apart.beside))
+                if not apart.beside:
+                    left_out.append(apart)
+            elif apart and not apart.beside and tag in ("h1", "p"):
+                apart.note(tag)
+            told = told or tag in _HEADINGS
     add(page[at:])
     end_line()
-    return lines, held
+    return lines, left_out
 
 
 def main_text(page: str | None) -> str:
     """The lines of the main text, with an empty line between them."""
     lines = text_lines(page or "")
-    if any(inside and text for text, inside in lines):
-        lines = [(text if inside else "", inside) for text, inside in lines]
-    lengths = np.array([len(text) for text, _ in lines])
+    marked = any(inside and text for text, inside, _ in lines)
+    lengths = np.array([len(text) if (inside if marked else not links) else 0 for text, inside, links in lines])
     if not lengths.any():
         return ""
     sums = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:]  # of each line and the next ones
     full = np.concatenate(([False], sums > 0, [False]))
-    surges = np.flatnonzero(~full[:-1] & full[1:])
-    dives = np.flatnonzero(full[:-1] & ~full[1:])
-    return "\n\n".join(text for text, _ in lines[surges[0]:dives[-1]] if text)
+    surge = np.flatnonzero(~full[:-1] & full[1:])[0]
+    dive = np.flatnonzero(full[:-1] & ~full[1:])[-1]
+    while not lengths[surge]:  # the first window reaches back over lines without length
+        surge += 1
+    return "\n\n".join(text for text, inside, _ in lines[surge:dive] if text and (inside or not marked))
 
 
 def extract_text(df: DataFrame, page: str = "html", text: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 import hashlib
 import io
 import random
+import time
 import zipfile
 
 import numpy as np
@@ -67,6 +68,29 @@ def test_main_text_inside_elements_that_are_else_left_out():
     assert main_text("<ul><li class=ad>Buy<li>One<li>Two</ul>") == "One\n\nTwo"
 
 
+def test_long_adverts_forms_and_comments_are_left_out():
+    body, long = "<h1>Head</h1><p>Short text.</p>", "Made-up text that goes on and on. " * 40
+    for start, end in [("<div class=ad>", "</div>"), ("<form>", "</form>"), ("<div id=sidebar>", "</div>"), ("<aside>", "</aside>"),
+                       ("<article class=comment>", "</article>"), ("<div class='ad'/>", "</div>"), ("<div class=newsletter><h1>Buy</h1>", "</div>")]:
+        for page in (body, f"<article>{body}</article>"):
+            assert main_text(f"<body>{page}{start}<p>{long}</p>{end}</body>") == "Head\n\nShort text.", start
+
+
+def test_surge_and_dive_part_text_from_unmarked_menus():
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>Topic {i}</a></li>" for i in range(7)) + "</ul>"
+    text = "<h1><a href=/>Head</a></h1><p>First, with <a href=x>a link</a>.</p><p><a href=y>A line that is a link</a></p><p>Last.</p>"
+    want = "Head\n\nFirst, with a link.\n\nA line that is a link\n\nLast."
+    assert main_text(f"<div>{menu}</div>{text}<div>{menu}</div>") == want
+    assert main_text(menu) == ""
+
+
+@pytest.mark.parametrize("markup", ["<a ", "<div class='", "</", "<div>", "<form>", "</p>", "<p><b>", "<li>", "<div></i>", "<!-", '<a "', "<h1><p>"])
+def test_a_megabyte_of_broken_markup_takes_little_time(markup):
+    start = time.process_time()
+    main_text("<p>Text</p>" + markup * (1_000_000 // len(markup)))
+    assert time.process_time() - start < 10
+
+
 def test_warc_packages_round_trip(spark, out_dir):
     long, longer = "é" * 600, "x" * 5000
     pages = [(1, "http://a/", long), (2, None, long), (5, "http://b/\r\n", long), (3, "c", "short"), (4, "c", "short"),
