@@ -39,6 +39,7 @@ from ratingflow.session import stored, stored_alone
 # whatever shares its slot.
 SLOTS = 1 << 20
 _PARTS = 256
+_DEALT = 64  # tasks for a hot shingle
 _CENTRES = 8  # shingles through which a text is first compared with the centre of its group
 _PARITY_BITS = 1024
 _SKETCH_BITS = 8192  # for the pairs that the short parities leave, so that sets of long texts are told apart too
@@ -230,12 +231,26 @@ def _telling_shingles(entries: DataFrame) -> DataFrame:
         .drop("first", "all").withColumn("owners", F.col("rows"))
 
 
+def _with_telling(entries: DataFrame, telling: DataFrame, total: int) -> DataFrame:
+    """The entries of telling shingles, with the columns of these.
+
+    Most entries find no partner.  A shingle with a thousandth of all entries or
+    more, of which there are a thousand at most, is dealt over many tasks.
+    """
+    hot = [row.shingle for row in telling.filter(F.col("rows") * 1000 >= total).select("shingle").collect()]
+    is_hot = F.col("shingle").isin(hot)
+    dealt = entries.withColumn("part", F.when(is_hot, F.pmod(F.xxhash64("class"), F.lit(_DEALT))).otherwise(0))
+    copied = telling.drop("rows").withColumn("part", F.explode(
+        F.when(is_hot, F.sequence(F.lit(0), F.lit(_DEALT - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(copied, ["shingle", "part"]).drop("part")
+
+
 def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of classes that link, enough of them to connect every group."""
     entries = classes.select("class", "size", F.posexplode("prefix").alias("pos", "shingle"))
     total = classes.agg(F.coalesce(F.sum(F.size("prefix")), F.lit(0))).first()[0]
     telling = stored(_telling_shingles(entries), "telling")
-    entries = stored(share_join(entries, telling, "shingle", "rows", total, "inner"), "entries")
+    entries = stored(_with_telling(entries, telling, total), "entries")
 
     own = Window.partitionBy("class")
     entries = stored(entries.withColumn("weight", F.sum("alike").over(own)).withColumn(
