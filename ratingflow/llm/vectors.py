@@ -9,8 +9,9 @@ task, meets in another.
 
 The more vectors share a label, the deeper two keys must agree to stand close,
 so the number of passes is worked out for each label from a sample of its
-vectors.  Where as much work compares all vectors of the label, that is done
-instead and no link is lost.
+vectors.  Very many vectors that all lie close to one another, yet below the
+threshold, need many passes; comparing all pairs may then be cheaper, which the
+caller can ask for.
 """
 
 from __future__ import annotations
@@ -39,9 +40,8 @@ def _units(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _passes_needed(x: np.ndarray, rows: int, threshold: float, passes: int, window: int) -> int | None:
-    """How many passes find the links among ``rows`` vectors of which ``x`` is a
-    sample; none if comparing all of them is no more work.
+def _passes_needed(x: np.ndarray, rows: int, threshold: float, passes: int, window: int) -> int:
+    """How many passes find the links among ``rows`` vectors of which ``x`` is a sample.
 
     Two vectors agree on a sign with a probability that follows from their
     angle around the sample's mean.  For each vector that tells how many signs
@@ -57,17 +57,17 @@ def _passes_needed(x: np.ndarray, rows: int, threshold: float, passes: int, wind
     for signs in range(63):
         meet = np.where((meet == 0) & (beside.mean(axis=1) * rows <= window / 2), pair ** signs, meet)
         beside *= agree
-    most = 4 * -(-rows // _BLOCK)  # a vector meets about four times as many others in a block as in a pass
-    while passes < most and ((1 - meet) ** passes).mean() > 1 - RECALL:
+    meet = np.maximum(meet, min(1, window / rows))  # also in an order that says nothing
+    while ((1 - meet) ** passes).mean() > 1 - RECALL:
         passes += passes // 4 + 1
-    return passes if passes < most else None
+    return passes
 
 
 def _kinds(vectors: DataFrame, total: int, threshold: float, passes: int, window: int) -> DataFrame:
-    """Per kind a number, its ``rows``, its ``passes`` (null if all are compared) and the ``centre`` of its vectors."""
+    """Per kind a number, its ``rows``, its ``passes`` and, if they do not fit into one window, the ``centre`` of its vectors."""
     sizes = stored(vectors.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
                    .withColumn("component", F.monotonically_increasing_id()), "sizes")
-    large = sizes.filter(F.col("rows") * 4 > passes * _BLOCK).select("kind", "rows", F.col("rows").alias("n"))
+    large = sizes.filter(F.col("rows") > window).select("kind", "rows", F.col("rows").alias("n"))
     sample = share_join(vectors.select("kind", "row", "vector"), large, "kind", "rows", total, "inner") \
         .filter(F.pmod(F.xxhash64("row"), F.col("n")) < _SAMPLE)
 
@@ -78,7 +78,7 @@ def _kinds(vectors: DataFrame, total: int, threshold: float, passes: int, window
                          "centre": pa.array([x.mean(axis=0).tolist()], pa.list_(pa.float64()))})
 
     plans = sample.groupBy("kind").applyInArrow(plan, "kind string, passes int, centre array<double>")
-    return stored(sizes.join(plans, "kind", "left"), "kinds")
+    return stored(sizes.join(plans, "kind", "left").withColumn("passes", F.coalesce("passes", F.lit(passes))), "kinds")
 
 
 def _keys(vectors: DataFrame, first: int, end: int) -> DataFrame:
@@ -141,6 +141,22 @@ def _neighbour_links(sorted_keys: DataFrame, threshold: float, window: int) -> D
     return map_batches(sorted_keys, run, "a bigint, b bigint")
 
 
+def _links_of_passes(vectors: DataFrame, total: int, threshold: float, passes: int, window: int) -> DataFrame:
+    """Pairs that connect what the passes find, ``passes`` of them at a time."""
+    kinds = _kinds(vectors, total, threshold, passes, window)
+    placed = share_join(vectors, kinds, "kind", "rows", total, "inner") \
+        .withColumn("centre", F.coalesce("centre", F.transform("vector", lambda x: F.lit(0.0).cast("double"))))
+    # few tasks for few vectors, as pairs across the edge of a task do not meet
+    tasks = min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), total * passes // (64 * window) + 1)
+    order, links = ["pass", "kind", "key", "row"], None
+    for first in range(0, kinds.agg(F.max("passes")).first()[0] or passes, passes):
+        keys = _keys(placed.filter(F.col("passes") > first), first, first + passes)
+        found = stored(_neighbour_links(keys.repartitionByRange(tasks, *order).sortWithinPartitions(*order), threshold, window),
+                       "links")
+        links = found if links is None else links.union(found)
+    return links
+
+
 def _compared(members: DataFrame, sizes: DataFrame, total: int, function, schema: str) -> DataFrame:
     """``function`` on tables in which all members of a component (``sizes`` has
     its ``rows``) meet each other.
@@ -207,15 +223,17 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label",
-                           threshold: float = 0.93, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+                           threshold: float = 0.93, passes: int = PASSES, window: int = WINDOW,
+                           exact: bool = False) -> DataFrame:
     """``id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``df``.
 
     Vectors link if their labels and lengths are equal and their cosine is at
-    least ``threshold``.  Labels with few vectors are compared in full.  For the
-    others there are at least ``passes`` passes, and more as ``RECALL`` asks;
-    groups are those that they connect.  Within a group ``n_links`` counts all
-    links.  ``component_id`` is the smallest id of
-    the group and ``kept`` tells whether the row has it.  A vector that is
+    least ``threshold``.  There are at least ``passes`` passes, and more for a
+    label as ``RECALL`` asks; groups are those that they connect.  With ``exact``
+    all vectors of a label are compared instead, in blocks, so that no link is
+    missed; this work grows with the square of a label.  Within a group
+    ``n_links`` counts all links.  ``component_id`` is the smallest id of the
+    group and ``kept`` tells whether the row has it.  A vector that is
     null, empty or zero or holds null or non-finite numbers, or that has no
     label, links with nothing.  Rows that repeat an id count one by one.
     """
@@ -227,20 +245,18 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", vector: str = "emb
                   .withColumn("row", F.monotonically_increasing_id()), "vectors")
     vectors = rows.filter("kind is not null").select("row", "kind", "vector")
     total = vectors.count()
-    kinds = _kinds(vectors, total, threshold, passes, window)
-    placed = share_join(vectors, kinds, "kind", "rows", total, "inner")
-    whole = kinds.filter("passes is null")
-    links = stored(_all_links(placed.filter("passes is null").select("row", "component", "vector"), whole, total,
-                              threshold), "links")
-    order = ["pass", "kind", "key", "row"]
-    for first in range(0, kinds.agg(F.max("passes")).first()[0] or 0, passes):
-        keys = _keys(placed.filter(F.col("passes") > first), first, first + passes)
-        links = links.union(stored(_neighbour_links(
-            keys.repartitionByRange(*order).sortWithinPartitions(*order), threshold, window), "links"))
+    if exact:
+        sizes = stored(vectors.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
+                       .withColumn("component", F.monotonically_increasing_id()), "sizes")
+        members = share_join(vectors, sizes, "kind", "rows", total, "inner").select("row", "component", "vector")
+        links = _all_links(members, sizes, total, threshold)
+    else:
+        links = _links_of_passes(vectors, total, threshold, passes, window)
     groups = stored(connected_components(links).withColumnRenamed("node", "row"), "groups")
     counts = _link_counts(rows.select("row", "vector").join(groups, "row"), threshold)
-    named = rows.select("row", "id").join(groups, "row").groupBy("component").agg(F.min("id").alias("component_id"))
-    out = rows.select("id", "row").join(groups.join(named, "component"), "row", "left").join(counts, "row", "left")
+    named = rows.select("row", "id").join(groups, "row").groupBy("component").agg(
+        F.min("id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+    out = rows.select("id", "row").join(share_join(groups, named, "component", "rows", total, "inner"), "row", "left").join(counts, "row", "left")
     return out.select(F.col("id").alias(id), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                       F.coalesce("component_id", "id").alias("component_id")) \
         .withColumn("kept", F.coalesce(F.col(id) == F.col("component_id"), F.lit(True)))

@@ -130,7 +130,8 @@ def test_zip64_directory_is_read():
     assert out.getvalue()[start:start + length] == b"65999"
 
 
-def test_vector_groups_find_all_near_copies(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_vector_groups_find_all_near_copies(spark, exact):
     rng = np.random.default_rng(3)
     rows, n = [], 0
     for size in [1] * 100 + [2] * 80 + [5] * 20 + [150]:
@@ -141,18 +142,26 @@ def test_vector_groups_find_all_near_copies(spark):
     odd = [None, [], [0.0] * 16, [None] * 16, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0]]
     rows += [(n + i, v, 1) for i, v in enumerate(odd)] + [(n + 50, rows[0][1], None)]
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
-    got = {r.vec_id: r for r in near_duplicate_vectors(df).collect()}
+    got = {r.vec_id: r for r in near_duplicate_vectors(df, exact=exact).collect()}
     x = np.array([v for _, v, _ in rows[:n]])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     label = np.array([k for *_, k in rows[:n]])
     links = ((x @ x.T >= 0.93) & (label[:, None] == label)).sum(axis=1) - 1
     found = np.array([got[i].n_links for i in range(n)])
-    assert (found <= links).all() and found.sum() >= 0.98 * links.sum()
+    assert (found <= links).all() and found.sum() >= (1 if exact else 0.98) * links.sum()
+    if (found == links).all():
+        smallest = np.arange(n)
+        for _ in range(n):
+            near = np.where((x @ x.T >= 0.93) & (label[:, None] == label), smallest, n).min(axis=1)
+            if (near == smallest).all():
+                break
+            smallest = near
+        assert [got[i].component_id for i in range(n)] == smallest.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(n, n + len(odd)))
     assert len(got) == len(rows)
 
 
-@pytest.mark.parametrize("rows, common", [(9_000, 0.85), (30_000, 0.0)])  # all compared, and in passes
+@pytest.mark.parametrize("rows, common", [(9_000, 0.85), (30_000, 0.0)])  # close together, and far apart
 def test_vector_pairs_are_found_among_many_of_one_label(spark, rows, common):
     rng = np.random.default_rng(5)
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
@@ -165,3 +174,8 @@ def test_vector_pairs_are_found_among_many_of_one_label(spark, rows, common):
                       "embedding": pa.FixedSizeListArray.from_arrays(x.ravel(), 64).cast(pa.list_(pa.float64()))})
     got = near_duplicate_vectors(spark.createDataFrame(table)).toPandas().set_index("vec_id").component_id.sort_index()
     assert (got.loc[:999].to_numpy() == got.loc[rows - 1000:].to_numpy()).mean() >= 0.998
+
+
+def test_no_vectors_at_all(spark):
+    empty = spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")
+    assert near_duplicate_vectors(empty).collect() == near_duplicate_vectors(empty, exact=True).collect() == []
