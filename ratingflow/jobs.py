@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 
 from ratingflow.plans import (
     categories,
+    core_numbers,
     directory,
     duplicates,
     factors,
     feeds,
     graph,
     models,
+    monthly_categories,
     quality,
     rating_changes,
+    reach,
     reviews,
+    spanning_forest,
     strong_components,
     text_forms,
     users,
@@ -263,6 +267,18 @@ def strongly_connected_components(spark, tables_dir):
     return strong_components.strongly_connected_components(_t(spark, tables_dir, "edges"))
 
 
+def minimum_spanning_forest(spark, tables_dir):
+    return spanning_forest.minimum_spanning_forest(_t(spark, tables_dir, "edges"))
+
+
+def node_core_numbers(spark, tables_dir):
+    return core_numbers.node_core_numbers(_t(spark, tables_dir, "edges"))
+
+
+def nodes_within_steps(spark, tables_dir):
+    return reach.nodes_within_steps(_t(spark, tables_dir, "edges"))
+
+
 def hop_distance_from_node(spark, tables_dir):
     return graph.hop_distance_from_node(_t(spark, tables_dir, "edges"))
 
@@ -384,6 +400,11 @@ def possible_duplicate_businesses(spark, tables_dir):
     return duplicates.possible_duplicate_businesses(_t(spark, tables_dir, "business"))
 
 
+def monthly_category_report(spark, tables_dir):
+    return monthly_categories.monthly_category_report(*[_t(spark, tables_dir, name)
+                                                        for name in ("business", "business_feed", "review_feed")])
+
+
 def business_category_clusters(spark, tables_dir):
     return models.business_category_clusters(_t(spark, tables_dir, "business"))
 

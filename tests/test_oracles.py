@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ratingflow.plans import categories, feeds, graph, models, quality, reviews, text_forms, users
+from ratingflow.plans import categories, feeds, graph, models, monthly_categories, quality, reviews, text_forms, users
 from ratingflow.sources import load_table
 from tests.compare import assert_same_rows, duck
 
@@ -90,6 +90,8 @@ CASES = [
     ("tune_rating_baseline", models.tune_rating_baseline, [R], models.TUNE_RATING_BASELINE_SQL, False),
     ("accept_whole_review_files", feeds.accept_whole_review_files, [RF], feeds.ACCEPT_WHOLE_REVIEW_FILES_SQL, False),
     ("business_change_history", feeds.business_change_history, [B, BF], feeds.BUSINESS_CHANGE_HISTORY_SQL, False),
+    ("monthly_category_report", monthly_categories.monthly_category_report, [B, BF, RF],
+     monthly_categories.MONTHLY_CATEGORY_REPORT_SQL, False),
     ("relink_orphan_reviews", feeds.relink_orphan_reviews, [B, BF, R], feeds.RELINK_ORPHAN_REVIEWS_SQL, False),
 ]
 
