@@ -57,7 +57,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(after & (~before | edge))
     ends = np.flatnonzero(before & (~after | edge))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    coded = _CODES[data]
+    coded *= _power_table(_BASE, len(data))
+    np.cumsum(coded, out=sums[1:])
+    del coded
     hashes = mixed((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
     return hashes, np.searchsorted(starts, offsets)
 
