@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,11 @@ from ratingflow.operators.joins import DEFAULT_HOT_ROWS
 from ratingflow.plans.reviews import area_keys
 from ratingflow.functions.text import trim_control
 from ratingflow.plans.sql_parts import trim_control_sql
-from ratingflow.session import cut_lineage
+from ratingflow.session import stored
+
+_BLOCK_USERS = 4 << 20  # reviewers in the sets of one block of businesses
+_LEAST_BLOCKS = 6  # 21 tasks, however few reviews there are
+_PAIRS_AT_ONCE = 2 << 20  # pairs of businesses in memory at once
 
 
 def user_review_stats(review: DataFrame) -> DataFrame:
@@ -127,58 +133,83 @@ def business_coreview_pairs(review: DataFrame, m: int = 3, hot_rows: int = DEFAU
     """Pairs of businesses whose reviewer sets share at least ``m`` users,
     with the shared count and the Jaccard index, exactly.
 
-    Prefix filtering keeps frequent reviewers out of pair generation.  Users
-    are ordered by how many businesses they reviewed (rarest first).  Each
-    business keeps its ``m - 1`` most frequent reviewers apart (its suffix);
-    the rest is its prefix.  Two businesses sharing ``m`` reviewers share one
-    in their prefixes (the rarest shared reviewer has ``m - 1`` shared ones
-    after it), so candidates come only from prefix co-occurrence, and the
-    reviewer with the most businesses, a suffix member everywhere, never
-    forms a pair.  The shared count of a candidate is its prefix
-    co-occurrence count plus at most ``2 (m - 1)`` look-ups of suffix
-    reviewers in the other set.  Every step is a join or an aggregate with a
-    partial phase.  The distinct pairs are checkpointed; their joins with the
-    per-reviewer frequency and per-business size tables split keys with at
-    least ``hot_rows`` rows (``hot_key_join``).
+    Users are numbered by how many businesses they reviewed, rarest first, and
+    businesses are dealt into blocks.  Every two blocks meet in one task, which
+    counts what their businesses share (``_shared_reviewers``), so only the
+    reviewer sets are shuffled and no pair before it is known to be a result.
     """
     if m < 1:
         raise ValueError("m must be at least 1")
-    pairs = cut_lineage(review.select("business_id", "user_id").distinct())
-    freq = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
-    ranked = cut_lineage(hot_key_join(pairs, freq, "user_id", "inner", hot_rows).select(
-        "business_id", "user_id", F.struct("f", "user_id").alias("key")))
-    sizes = pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("size"))
-    # the m - 1 greatest keys per business, peeled one aggregate at a time
-    suffix = None
-    rest = ranked
-    for _ in range(m - 1):
-        top = rest.groupBy("business_id").agg(F.max("key").alias("key"))
-        suffix = top if suffix is None else suffix.unionByName(top)
-        rest = rest.join(top, ["business_id", "key"], "left_anti")
-    prefix = hot_key_join(rest, sizes.filter(F.col("size") >= m).select("business_id"), "business_id",
-                          "left_semi", hot_rows).select("business_id", "user_id")
-    a = prefix.select(F.col("business_id").alias("business_a"), "user_id")
-    b = prefix.select(F.col("business_id").alias("business_b"), "user_id")
-    candidates = a.join(b, "user_id").filter(F.col("business_a") < F.col("business_b")) \
-                  .groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias("in_prefix"))
-    if suffix is None:
-        suffix = ranked.limit(0).select("business_id", "key")
-    suffix_users = suffix.select("business_id", F.col("key.user_id").alias("user_id"))
-    looked_a = candidates.join(suffix_users.withColumnRenamed("business_id", "business_a"), "business_a") \
-        .join(pairs.withColumnRenamed("business_id", "business_b"), ["business_b", "user_id"], "left_semi")
-    looked_b = candidates.join(suffix_users.withColumnRenamed("business_id", "business_b"), "business_b") \
-        .join(pairs.withColumnRenamed("business_id", "business_a"), ["business_a", "user_id"], "left_semi")
-    in_suffix = looked_a.select("business_a", "business_b", "user_id").unionByName(
-        looked_b.select("business_a", "business_b", "user_id")).distinct() \
-        .groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias("in_suffix"))
-    shared = candidates.join(in_suffix, ["business_a", "business_b"], "left").select(
-        "business_a", "business_b",
-        (F.col("in_prefix") + F.coalesce("in_suffix", F.lit(0))).alias("shared_users"))
-    sa = sizes.select(F.col("business_id").alias("business_a"), F.col("size").alias("size_a"))
-    sb = sizes.select(F.col("business_id").alias("business_b"), F.col("size").alias("size_b"))
-    return shared.filter(F.col("shared_users") >= m).join(sa, "business_a").join(sb, "business_b").select(
-        "business_a", "business_b", "shared_users",
-        (F.col("shared_users") / (F.col("size_a") + F.col("size_b") - F.col("shared_users"))).alias("jaccard"))
+    pairs = stored(review.select("business_id", "user_id").distinct(), "reviewed")
+    users = stored(pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("f")).repartitionByRange("f", "user_id")
+                   .sortWithinPartitions("f", "user_id").select("user_id", F.monotonically_increasing_id().alias("user")), "users")
+    sets = stored(hot_key_join(pairs, users, "user_id", "inner", hot_rows)
+                  .groupBy("business_id").agg(F.collect_list("user").alias("users")).filter(F.size("users") >= m), "reviewer-sets")
+    total = sets.agg(F.sum(F.size("users").cast("bigint"))).first()[0] or 0
+    blocks = max(_LEAST_BLOCKS, total // _BLOCK_USERS + 1)
+    own, other = F.col("own"), F.col("other")
+    return sets.withColumn("own", F.pmod(F.xxhash64("business_id"), F.lit(blocks)).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) \
+        .select(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), (own <= other).alias("left"),
+                (own >= other).alias("right"), "business_id", "users") \
+        .groupBy("i", "j").applyInArrow(lambda block: _shared_reviewers(block, m),
+                                        "business_a string, business_b string, shared_users bigint, jaccard double")
+
+
+def _shared_reviewers(block: pa.Table, m: int) -> pa.Table:
+    """The pairs of a left and a right business of ``block`` that share ``m`` users.
+
+    The ``m - 1`` most frequent reviewers of a business are its suffix, the rest
+    its prefix.  Two businesses sharing ``m`` reviewers share one in their
+    prefixes, as the rarest shared one has ``m - 1`` shared ones after it.  So
+    only rare reviewers bring businesses together; whether a pair also shares
+    reviewers of a suffix is looked up.
+    """
+    # in binary order, so that the first of two businesses is the smaller
+    block = block.take(pa.array(np.argsort(np.array([name.encode() for name in block["business_id"].to_pylist()], object))))
+    names, lists = block["business_id"].combine_chunks(), block["users"].combine_chunks()
+    left, right = (block[side].to_numpy() for side in ("left", "right"))
+    sizes = np.diff(lists.offsets.to_numpy())
+    distinct, user = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    n, span = len(names), len(distinct)
+    known = np.sort(np.repeat(np.arange(n), sizes) * span + user)  # business and user in one number
+    ends = np.cumsum(sizes)
+    suffix = [known[ends - i] % span for i in range(1, m)]
+    owner, user = np.divmod(known, span)
+    prefix = np.arange(len(known)) < ends[owner] - (m - 1)
+    meeting = np.flatnonzero(prefix & right[owner])
+    meeting = meeting[np.argsort(user[meeting], kind="stable")]
+    asking = np.flatnonzero(prefix & left[owner])
+    first = np.searchsorted(user[meeting], user[asking])
+    met = np.searchsorted(user[meeting], user[asking], "right") - first
+    upto = np.concatenate([[0], np.cumsum(met)])
+    owners = np.flatnonzero(np.diff(owner[asking], prepend=-1))  # where the rows of each business start
+    found = []
+    start = 0
+    while start < len(asking):
+        later = owners[(owners > start)]
+        stop = later[max(np.searchsorted(upto[later], upto[start] + _PAIRS_AT_ONCE) - 1, 0)] if len(later) \
+            and upto[-1] - upto[start] > _PAIRS_AT_ONCE else len(asking)
+        times = met[start:stop]
+        at = np.arange(times.sum()) + np.repeat(first[start:stop] - (upto[start:stop] - upto[start]), times)
+        x, y = np.repeat(owner[asking[start:stop]], times), owner[meeting[at]]
+        both = left[y] & right[x]  # met from both sides
+        pair, shared = np.unique((np.minimum(x, y) * n + np.maximum(x, y))[(x != y) & (~both | (x < y))], return_counts=True)
+        a, b = np.divmod(pair, n)
+        for common in suffix:
+            shared += _among(known, b * span + common[a])
+            shared += _among(known, a * span + common[b]) & (common[b] < suffix[-1][a])
+        enough = shared >= m
+        found.append((a[enough], b[enough], shared[enough]))
+        start = stop
+    a, b, shared = (np.concatenate([f[i] for f in found] or [np.array([], np.int64)]) for i in range(3))
+    return pa.table({"business_a": names.take(pa.array(a)), "business_b": names.take(pa.array(b)), "shared_users": shared,
+                     "jaccard": shared / (sizes[a] + sizes[b] - shared)})
+
+
+def _among(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Which of ``asked`` are in the sorted ``known``."""
+    return known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
 
 
 BUSINESS_COREVIEW_PAIRS_SQL = """

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from ratingflow.plans import users
 from ratingflow.plans.users import business_coreview_pairs
 from tests.fixtures import REVIEW_SCHEMA
 
@@ -35,3 +36,15 @@ def test_pairs_match_brute_force(spark, m, hot_rows):
     assert got.keys() == want.keys()
     for k, (s, j) in want.items():
         assert got[k][0] == s and abs(got[k][1] - j) < 1e-12
+
+
+def test_only_reviewer_sets_are_shuffled(spark, monkeypatch):
+    # small limits, so that businesses fall into many blocks and their pairs into many steps
+    monkeypatch.setattr(users, "_BLOCK_USERS", 60)
+    monkeypatch.setattr(users, "_PAIRS_AT_ONCE", 50)
+    rnd = random.Random(9)
+    rows = [(f"r{i}", f"u{rnd.randint(0, 40)}", f"b{rnd.randint(0, 60)}", 3.0) for i in range(700)]
+    pairs = business_coreview_pairs(spark.createDataFrame(rows, REVIEW_SCHEMA))
+    assert {(r.business_a, r.business_b): r.shared_users for r in pairs.collect()} == {k: v[0] for k, v in brute(rows, 3).items()}
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("FlatMapGroupsInArrow") == 1
