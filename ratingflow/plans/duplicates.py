@@ -1,16 +1,19 @@
 """Businesses that may have been entered twice, found by nearly equal addresses.
 
-Two texts that differ by few edits share most of their runs of four characters:
-an edit breaks four of them at most.  So of the 4 * edits + 1 runs that are
-rarest in the whole table, at least one is left in the other text, at nearly
-the same place.  Addresses meet on these only, which are house numbers and odd
-street names, not the city that thousands share.  Texts too short to have that
-many runs meet on what is left of both after deleting some characters.
+One edit changes one of several separate pieces of a text at most, so of one
+piece more than there are edits, at least one is left in the other text, at
+nearly the same place.  Each address picks the pieces of four characters that
+are rarest in the whole table, which are house numbers and odd street names, and
+meets the addresses that hold one of them anywhere.  Most that meet use quite
+different letters and are told apart by one comparison of two numbers.  Texts too
+short for that many pieces meet on what is left of both after deleting some
+characters.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +26,7 @@ from ratingflow.session import stored
 
 _RUN = 4
 _SLOTS = 1 << 18  # runs are counted in this many slots
+_ROWS = 50_000  # points handed on at a time
 
 
 def _runs(text: str) -> list[int]:
@@ -46,34 +50,60 @@ def _slot_counts(addresses: DataFrame) -> np.ndarray:
     return out
 
 
+def _letters(text: str) -> int:
+    """63 bits for the letters of a text; an edit changes two of them at most."""
+    bits, seen = 0, Counter()
+    for c in text:
+        bits ^= 1 << (ord(c) * 29 + seen[c] * 17) % 63
+        seen[c] += 1
+    return bits
+
+
+def _rarest_pieces(weights: list[int], pieces: int) -> list[int]:
+    """Where to cut ``pieces`` runs that do not overlap and are rarest in sum."""
+    # for every end of the text: the least sum of the pieces so far, and where they are
+    best = [(0, ())] * (len(weights) + _RUN)
+    for _ in range(pieces):
+        longer = [(float("inf"), ())] * _RUN
+        for i, weight in enumerate(weights):
+            total, places = best[i]
+            longer.append(min(longer[-1], (total + weight, (*places, i))))
+        best = longer
+    return list(best[-1][1])
+
+
 def _meeting_points(addresses: DataFrame, edits: int) -> DataFrame:
-    """``address, place, point``: near addresses share a point at places that
-    differ by ``edits`` at most."""
+    """``address, letters, place, point, picked``: of two near addresses, each
+    has a picked point that is a point of the other, at places that differ by
+    ``edits`` at most."""
     counts = addresses.sparkSession.sparkContext.broadcast(_slot_counts(addresses))
-    needed = _RUN * edits + 1
-    short = needed + _RUN - 2  # characters of the longest text with fewer runs
+    short = _RUN * (edits + 1) - 1  # characters of the longest text with too few pieces
 
     def points(text: str):
         if len(text) > short:
             runs = _runs(text)
-            order = sorted(((counts.value[run % _SLOTS], run) for run in runs))
-            last = order[needed - 1]
-            yield from ((i, run) for i, run in enumerate(runs) if (counts.value[run % _SLOTS], run) <= last)
+            picked = set(_rarest_pieces([int(counts.value[run % _SLOTS]) for run in runs], edits + 1))
+            yield from ((i, run, i in picked) for i, run in enumerate(runs))
         if len(text) <= short + edits:
-            for n in range(min(edits, len(text)) + 1):
-                for gone in combinations(range(len(text)), n):
-                    rest = "".join(c for i, c in enumerate(text) if i not in gone)
-                    yield 0, -1 - zlib.crc32(rest.encode())
+            left = {"".join(c for i, c in enumerate(text) if i not in gone)
+                    for n in range(min(edits, len(text)) + 1) for gone in combinations(range(len(text)), n)}
+            yield from ((0, -1 - zlib.crc32(rest.encode()), True) for rest in left)
 
     def run(batches):
+        types = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.bool_()]
+        names = ["address", "letters", "place", "point", "picked"]
         for batch in batches:
+            rows = []
             for text in batch.column(0).to_pylist():
-                found = sorted(set(points(text)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([text] * len(found)), pa.array([p[0] for p in found], pa.int32()),
-                     pa.array([int(p[1]) for p in found], pa.int64())], ["address", "place", "point"])
+                letters = _letters(text)
+                rows += [(text, letters, *point) for point in points(text)]
+                if len(rows) >= _ROWS:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                    rows = []
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return addresses.mapInArrow(run, "address string, place int, point bigint")
+    return addresses.mapInArrow(run, "address string, letters bigint, place int, point bigint, picked boolean")
 
 
 def possible_duplicate_businesses(business: DataFrame, max_edits: int = 3) -> DataFrame:
@@ -88,12 +118,13 @@ def possible_duplicate_businesses(business: DataFrame, max_edits: int = 3) -> Da
     plain = F.translate("full_address", letters + CONTROL_CHARS, letters.lower())
     owners = stored(business.select("business_id", plain.alias("address")).filter("address <> ''").distinct(), "addresses")
     points = stored(_meeting_points(owners.select("address").distinct(), max_edits), "points")
-    x, y = points.alias("x"), points.alias("y")
-    met = x.join(y, (F.col("x.point") == F.col("y.point")) & (F.col("x.address") < F.col("y.address"))
-                 & (F.abs(F.col("x.place") - F.col("y.place")) <= max_edits)
-                 & (F.abs(F.char_length("x.address") - F.char_length("y.address")) <= max_edits)) \
-        .select(F.col("x.address").alias("a"), F.col("y.address").alias("b")).distinct()
-    near = met.withColumn("edits", F.levenshtein("a", "b", max_edits)).filter("edits >= 0")
+    x, y = points.alias("x"), points.filter("picked").alias("y")
+    near = x.join(y.hint("merge"), (F.col("x.point") == F.col("y.point")) & (F.col("x.address") < F.col("y.address"))
+                  & (F.bit_count(F.col("x.letters").bitwiseXOR(F.col("y.letters"))) <= 2 * max_edits)
+                  & (F.abs(F.col("x.place") - F.col("y.place")) <= max_edits)
+                  & (F.levenshtein("x.address", "y.address", max_edits) >= 0)) \
+        .select(F.col("x.address").alias("a"), F.col("y.address").alias("b")).distinct() \
+        .withColumn("edits", F.levenshtein("a", "b", max_edits))
     same = owners.groupBy("address").agg(F.count(F.lit(1)).alias("n")).filter("n > 1") \
         .select(F.col("address").alias("a"), F.col("address").alias("b"), F.lit(0).alias("edits"))
     pairs = stored(near.unionByName(same), "near-addresses")

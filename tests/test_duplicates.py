@@ -5,6 +5,7 @@ import random
 import pytest
 
 from ratingflow import schemas
+from ratingflow.plans import duplicates
 from ratingflow.plans.duplicates import possible_duplicate_businesses
 from ratingflow.sources import load_table
 
@@ -55,3 +56,11 @@ def test_business_table(spark, data_root):
     rows = [tuple(r) for r in business.select("business_id", "full_address", "categories_raw").collect()]
     assert {tuple(r) for r in possible_duplicate_businesses(business).collect()} == _expected(rows)
     assert possible_duplicate_businesses(business.limit(0)).count() == 0
+
+
+def test_a_shared_city_brings_no_addresses_together(spark):
+    texts = [f"{1000 + 37 * i}{''.join(random.Random(i).choices('abcdefghijk', k=12))}kingsmoor,wa98121" for i in range(200)]
+    points = duplicates._meeting_points(spark.createDataFrame([(t,) for t in texts], "address string"), 3)
+    picked = [(r.address, r.place) for r in points.filter("picked").collect()]
+    assert len(picked) == 4 * len(texts)
+    assert sum(place >= 16 for _, place in picked) < len(texts) / 10  # rare pieces, not those of the city
