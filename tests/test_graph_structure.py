@@ -72,6 +72,12 @@ def test_core_numbers(edges):
     assert {r.node: r.core for r in node_core_numbers(edges, hot_rows=100).collect()} == want
 
 
+def test_core_numbers_do_not_pass_through_the_driver(spark):
+    cores = node_core_numbers(spark.createDataFrame([("a", "b", 1), ("b", "c", 1)], EDGE_SCHEMA))
+    plan = cores._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_nodes_within_steps(edges):
     onward = collections.defaultdict(set)
     for s, d, _ in edges.collect():
