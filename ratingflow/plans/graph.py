@@ -378,21 +378,19 @@ def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataF
                                  & (F.col("f.dst") == F.col("b.src")))
     two = pair.filter(F.col("f.w") + F.col("b.w") < 0).select(F.col("f.src").alias("node"))
     seeds = cut_lineage(loops.union(two).distinct().withColumn("seed", F.lit(True)))
+    # links say whether they lead to a seed, so that no round has to look it up
+    links = bucketed_table(links.join(seeds.withColumnRenamed("node", "dst"), "dst", "left").select(
+        "src", "dst", "w", F.coalesce("seed", F.lit(False)).alias("seed")), "src", name="paths-links")
     reachable = hop_distance_from_node(edges, start).count()
 
-    def settle(df):
-        marked = df.join(seeds, "node", "left").withColumn(
-            "unbounded", F.col("unbounded") | F.coalesce("seed", F.lit(False)) | (F.col("hops") >= reachable))
-        return marked.drop("seed")
-
-    state = bucketed_table(settle(nodes_of(edges).filter(F.col("node") == start).select(
+    state = bucketed_table(nodes_of(edges).filter(F.col("node") == start).join(seeds, "node", "left").select(
         "node", F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("hops"),
-        F.lit(False).alias("unbounded"), F.lit(True).alias("changed"))), "node", name="paths-state")
+        F.coalesce("seed", F.lit(False)).alias("unbounded"), F.lit(True).alias("changed")), "node", name="paths-state")
     while state.filter("changed").limit(1).count() > 0:
         frontier = state.filter("changed")
         offers = links.join(frontier, links["src"] == frontier["node"]).select(
             F.col("dst").alias("node"), (F.col("distance") + F.col("w")).alias("d"),
-            (F.col("hops") + 1).alias("h"), F.col("unbounded").alias("u"))
+            (F.col("hops") + 1).alias("h"), (F.col("unbounded") | F.col("seed")).alias("u"))
         best = offers.groupBy("node").agg(F.max("u").alias("u"),
                                           F.min(F.struct("d", "h")).alias("dh"))
         merged = state.join(best, "node", "full_outer")
@@ -406,8 +404,9 @@ def shortest_weighted_paths(edges: DataFrame, start: str = "H0000000 ") -> DataF
             F.when(better, F.col("dh.h")).otherwise(F.col("hops")).alias("hops"),
             (was_unbounded | newly_unbounded).alias("unbounded"),
             (better | newly_unbounded).alias("changed"))
-        # a node can only be newly marked by settle() in the round it changed
-        state = bucketed_table(settle(nxt), "node", name="paths-state")
+        # a node can only reach that many hops in the round it changed
+        state = bucketed_table(nxt.withColumn("unbounded", F.col("unbounded") | (F.col("hops") >= reachable)),
+                               "node", name="paths-state")
     return state.select("node", F.when(~F.col("unbounded"), F.col("distance")).alias("distance"),
                         F.col("hops").cast("int"), "unbounded")
 
