@@ -40,6 +40,7 @@ from ratingflow.session import stored, stored_alone
 SLOTS = 1 << 20
 _PARTS = 256
 _DEALT = 64  # tasks for a hot shingle
+_TABLE_BITS = 1 << 27
 _CENTRES = 8  # shingles through which a text is first compared with the centre of its group
 _PARITY_BITS = 1024
 _SKETCH_BITS = 8192  # for the pairs that the short parities leave, so that sets of long texts are told apart too
@@ -231,10 +232,40 @@ def _telling_shingles(entries: DataFrame) -> DataFrame:
         .drop("first", "all").withColumn("owners", F.col("rows"))
 
 
+def _likely_entries(classes: DataFrame, telling: DataFrame) -> DataFrame:
+    """All entries of telling shingles and few others.
+
+    Most entries find no partner.  Tasks look them up in a bit table of the telling
+    shingles, so that they are not shuffled; the table has ``_TABLE_BITS`` at most.
+    """
+    bits = min(max(1 << (16 * telling.count()).bit_length(), 1 << 16), _TABLE_BITS)
+    found = telling.select(F.col("shingle").bitwiseAND(F.lit(bits - 1)).alias("bit")) \
+        .groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits")).toArrow()
+    table = np.zeros(bits // 64, np.uint64)
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    shared = classes.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
+        for batch in batches:
+            lengths = batch.column(2).value_lengths().to_numpy()
+            shingles = batch.column(2).flatten().to_numpy()
+            bit = shingles.view(np.uint64) & np.uint64(bits - 1)
+            at = np.flatnonzero((table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+            ends = np.cumsum(lengths)
+            rows = np.searchsorted(ends, at, side="right")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                 pa.array((at - (ends - lengths)[rows]).astype(np.int32)), pa.array(shingles[at])],
+                ["class", "size", "pos", "shingle"])
+
+    return map_batches(classes.select("class", "size", "prefix"), keep, "class bigint, size int, pos int, shingle bigint")
+
+
 def _with_telling(entries: DataFrame, telling: DataFrame, total: int) -> DataFrame:
     """The entries of telling shingles, with the columns of these.
 
-    Most entries find no partner.  A shingle with a thousandth of all entries or
+    A shingle with a thousandth of all entries or
     more, of which there are a thousand at most, is dealt over many tasks.
     """
     hot = [row.shingle for row in telling.filter(F.col("rows") * 1000 >= total).select("shingle").collect()]
@@ -250,7 +281,7 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     entries = classes.select("class", "size", F.posexplode("prefix").alias("pos", "shingle"))
     total = classes.agg(F.coalesce(F.sum(F.size("prefix")), F.lit(0))).first()[0]
     telling = stored(_telling_shingles(entries), "telling")
-    entries = stored(_with_telling(entries, telling, total), "entries")
+    entries = stored(_with_telling(_likely_entries(classes, telling), telling, total), "entries")
 
     own = Window.partitionBy("class")
     entries = stored(entries.withColumn("weight", F.sum("alike").over(own)).withColumn(

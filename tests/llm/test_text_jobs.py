@@ -8,7 +8,7 @@ from tokenizers import Tokenizer, models
 from corpus_pipeline import one_of_each_group
 from ratingflow.llm.bpe import BpeModel, decode_ids, encode_texts
 from ratingflow.llm.decontaminate import benchmark_matches, without_benchmark
-from ratingflow.llm.jaccard import similar_groups
+from ratingflow.llm.jaccard import _likely_entries, similar_groups
 from ratingflow.llm.jobs import tokenizer_file
 from ratingflow.llm.language_model import score_texts
 from ratingflow.llm.quality import fit_discriminant, score_statistics, with_statistics
@@ -137,3 +137,14 @@ def test_one_of_each_group_counts_rows_and_not_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = [tuple(r) for r in one_of_each_group(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(1, one), (2, two), (3, three), (None, "no id"), (4, None), (5, "")], key=str)
+
+
+def test_entries_without_a_partner_are_left_out_before_the_shuffle(spark):
+    draw = random.Random(5)
+    prefixes = [[draw.randrange(-1 << 63, 1 << 63) for _ in range(n % 7)] for n in range(3000)]
+    classes = spark.createDataFrame([(n, n + 1, p) for n, p in enumerate(prefixes)], "class bigint, size int, prefix array<bigint>")
+    telling = {p[-1] for p in prefixes[::10] if p}
+    got = {tuple(r) for r in _likely_entries(classes, spark.createDataFrame([(s,) for s in telling], "shingle bigint")).collect()}
+    every = {(n, n + 1, pos, s) for n, p in enumerate(prefixes) for pos, s in enumerate(p)}
+    assert {e for e in every if e[3] in telling} <= got <= every
+    assert len(got) < len(telling) + len(every) / 8
