@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Bytes of input that Spark puts into one Arrow batch, so that a run of very
-# long texts cannot fill a worker's memory.
-BATCH_BYTES = 8 << 20
+# long texts cannot fill a worker's memory.  Spark and the worker each hold copies
+# of a batch, for every task that runs.
+BATCH_BYTES = 2 << 20
 
 
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
@@ -33,7 +34,7 @@ def schema_with(df: DataFrame, more: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` has about ``max_bytes`` in each piece
     (one row at least)."""
     for batch in batches:

@@ -1,11 +1,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from corpus_pipeline import one_of_each_group
+from ratingflow.llm.batches import map_batches
 from ratingflow.llm.bpe import BpeModel, decode_ids, encode_texts
 from ratingflow.llm.decontaminate import benchmark_matches, without_benchmark
 from ratingflow.llm.jaccard import _likely_entries, similar_groups
@@ -148,3 +150,13 @@ def test_entries_without_a_partner_are_left_out_before_the_shuffle(spark):
     every = {(n, n + 1, pos, s) for n, p in enumerate(prefixes) for pos, s in enumerate(p)}
     assert {e for e in every if e[3] in telling} <= got <= every
     assert len(got) < len(telling) + len(every) / 8
+
+
+def test_batches_of_long_texts_are_small(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    found = [r.size for r in map_batches(texts, sizes, "size bigint").collect()]
+    assert sum(found) >= 10_000_000 and max(found) < 3_000_000
