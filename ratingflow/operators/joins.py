node_triangle_counts: numbers travel instead of labels

Symptom: counting triangles shuffled 44 times the size of the edge table.
Evidence: 612,000 edges (5.2 MB) led to 227 MB shuffled, 4.90 million rows read and 25.1 CPU seconds; the neighbours were worked out again for every join, in both directions, and lists of labels were sent along each edge.
Fix: each adjacent pair is made distinct once and stored, nodes get a number, and each edge takes the list of its higher end, which is shorter as a rule. Frequent nodes are known from their degree instead of being counted again. Core numbers and label propagation get their neighbours the same way, each pair shuffled once instead of twice.
Effect: at 1 GB of input CPU 882 -> 526 s, shuffle 2.62 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 304 -> 157 MB; at 6 GB of input CPU 3682 -> 1264 s, shuffle 18.42 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.64 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 352 MB; with hot keys, at 1 GB of input CPU 897 -> 444 s, shuffle 2.39 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.25 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 304 -> 159 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.aggregates import one_row_per_key
@@ -81,7 +81,7 @@ def enrich_top_k(top: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> Dat
 
 def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
                  hot_rows: int = DEFAULT_HOT_ROWS, salts: int | None = None,
-                 keys: DataFrame | None = None) -> DataFrame:
+                 keys: DataFrame | None = None, rows: Column | None = None) -> DataFrame:
     """Equi-join that spreads keys holding many rows of ``big`` over several tasks.
 
     Keys with at least ``hot_rows`` rows in ``big`` are hot; there are at most
@@ -94,11 +94,16 @@ def hot_key_join(big: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     partitioning and adaptive skew handling cannot split the partition.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  ``keys`` is
     a stored frame with the key of every row of ``big``, where counting it is
-    cheaper than computing ``big`` twice.
+    cheaper than computing ``big`` twice.  ``rows`` is how many rows of ``big`` a
+    key has at most, where ``dim`` (one row per key) knows that: nothing is
+    counted then.
     """
     spark = big.sparkSession
     n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (big if keys is None else keys).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
+    if rows is None:
+        counts = (big if keys is None else keys).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
+    else:
+        counts = dim.select(on, rows.alias("_rows"))
     hot = counts.filter(F.col("_rows") >= hot_rows).select(on, F.lit(True).alias("_hot"))
     found = hot.count()
     if found == 0:

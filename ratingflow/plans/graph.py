@@ -34,9 +34,8 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
     """The simple undirected graph: one ``(a, b)`` row per direction of every
     adjacent pair of different nodes."""
     e = edges.filter(F.col("src") != F.col("dst"))
-    both = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
-        e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-    return both.distinct()
+    once = e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    return once.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
 def split_hub_edges(und: DataFrame, hot_rows: int, name: str):
@@ -198,32 +197,35 @@ def node_triangle_counts(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) ->
     """Triangles per node of the simple undirected graph.
 
     Every undirected edge is oriented from its lower-ranked end to its
-    higher-ranked end (rank = degree, then label).  A node then has at most
+    higher-ranked end (rank = degree, then number).  A node then has at most
     about sqrt(2m) out-neighbours, the high-degree hubs having the fewest.
-    Each oriented edge (a, b) carries the out-neighbour lists of a and b;
-    their intersection lists the third corners, so every triangle is produced
-    exactly once, at its lowest-ranked edge, and no pairs are enumerated.
+    Nodes are numbered first, so that lists of numbers travel, not of labels.
+    Each oriented edge (a, b) takes the out-neighbours of b, as a rule the
+    shorter list, to those of a; their intersection lists the third corners, so
+    every triangle is produced exactly once, at its lowest-ranked edge, and no
+    pairs are enumerated.
     Joins of edges with per-node tables split nodes that have at least
     ``hot_rows`` edges over several tasks (``hot_key_join``).  Where each edge
     takes a whole list along, a node's work is edges times list length, so
     nodes are split from the square root of ``hot_rows`` edges on.
     """
-    und = undirected_pairs(edges)
-    degree = und.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
-    da = degree.select(F.col("a"), F.struct("deg", "a").alias("ra"))
-    db = degree.select(F.col("a").alias("b"), F.struct(F.col("deg"), F.col("a")).alias("rb"))
-    with_ra = hot_key_join(und, da, "a", "inner", hot_rows)
-    oriented = hot_key_join(with_ra, db, "b", "inner", hot_rows) \
-        .filter(F.col("ra") < F.col("rb")).select("a", "b")
-    oriented = cut_lineage(oriented)
+    pairs = stored(undirected_pairs(edges).filter("a < b"), "pairs")
+    nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
+                   .agg(F.count(F.lit(1)).alias("deg"))
+                   .withColumn("id", F.monotonically_increasing_id()), "nodes")
+    da, db = (nodes.select(F.col("node").alias(end), F.struct("deg", "id").alias(f"r{end}")) for end in "ab")
+    with_ra = hot_key_join(pairs, da, "a", "inner", hot_rows, rows=F.col("ra.deg")).select("b", "ra")
+    ranked = hot_key_join(with_ra, db, "b", "inner", hot_rows, rows=F.col("rb.deg"))
+    oriented = cut_lineage(ranked.select(F.least("ra", "rb")["id"].alias("a"), F.greatest("ra", "rb")["id"].alias("b")))
     adjacency = oriented.groupBy("a").agg(F.collect_list("b").alias("out"))
     hot_lists = max(2, isqrt(hot_rows))
-    with_a = hot_key_join(oriented, adjacency, "a", "inner", hot_lists)
-    with_b = hot_key_join(with_a, adjacency.select(F.col("a").alias("b"), F.col("out").alias("out_b")),
-                          "b", "inner", hot_lists, keys=oriented)
-    corners = with_b.select("a", "b", F.explode(F.array_intersect("out", "out_b")).alias("c"))
-    members = corners.select(F.explode(F.array("a", "b", "c")).alias("node"))
-    return members.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    with_b = hot_key_join(oriented, adjacency.select(F.col("a").alias("b"), F.col("out").alias("out_b")),
+                          "b", "inner", hot_lists)
+    with_a = hot_key_join(with_b, adjacency, "a", "inner", hot_lists, keys=oriented)
+    corners = with_a.select("a", "b", F.explode(F.array_intersect("out", "out_b")).alias("c"))
+    members = corners.select(F.explode(F.array("a", "b", "c")).alias("id"))
+    return members.groupBy("id").agg(F.count(F.lit(1)).alias("triangles")) \
+        .join(nodes, "id").select("node", "triangles")
 
 
 NODE_TRIANGLE_COUNTS_SQL = """

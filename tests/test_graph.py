@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 
 import numpy as np
 import pytest
@@ -111,6 +112,24 @@ def test_triangles_small(spark):
     assert got == {"a": 2, "b": 1, "c": 2, "d": 1}
 
 
+@pytest.mark.parametrize("hot_rows", [4, 1_000_000])
+def test_triangles_equal_brute_force_and_only_numbers_meet_in_lists(spark, monkeypatch, hot_rows):
+    rng = random.Random(3)
+    rows = [(rng.choice(["hub", f"n{rng.randrange(25)}"]), f"n{rng.randrange(25)}", 1) for _ in range(140)]
+    rows += rows[:9] + [(b, a, 2) for a, b, _ in rows[:9]] + [(None, "n1", 1), ("n2", None, 1), ("", "n1", 1), ("", "n2", 1), ("n1", "n2", 1)]
+    near = collections.defaultdict(set)
+    for a, b, _ in rows:
+        if a is not None and b is not None and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    want = {a: sum(c in near[b] for b in near[a] for c in near[a]) // 2 for a in near}
+    kept, cut = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: kept.append(df) or cut(df))
+    got = graph.node_triangle_counts(spark.createDataFrame(rows, EDGE_SCHEMA), hot_rows).collect()
+    assert {r.node: r.triangles for r in got} == {a: n for a, n in want.items() if n} and len(got) == len({r.node for r in got})
+    assert [kind for _, kind in kept[0].dtypes] == ["bigint", "bigint"]
+
+
 def propagate(edge_rows):
     """Settled labels and the number of rounds."""
     nbrs = collections.defaultdict(set)
