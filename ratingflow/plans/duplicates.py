@@ -38,8 +38,8 @@ def _slot_counts(addresses: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(_SLOTS, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, np.array(_runs(text), np.int64) % _SLOTS, 1)
+            runs = [run for text in batch.column(0).to_pylist() for run in _runs(text)]
+            total += np.bincount(np.array(runs, np.int64) % _SLOTS, minlength=_SLOTS)
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
 
@@ -61,15 +61,20 @@ def _letters(text: str) -> int:
 
 def _rarest_pieces(weights: list[int], pieces: int) -> list[int]:
     """Where to cut ``pieces`` runs that do not overlap and are rarest in sum."""
-    # for every end of the text: the least sum of the pieces so far, and where they are
-    best = [(0, ())] * (len(weights) + _RUN)
+    # for every number of pieces and every end of the text: the least sum so far
+    sums = [[0] * (len(weights) + _RUN)]
     for _ in range(pieces):
-        longer = [(float("inf"), ())] * _RUN
-        for i, weight in enumerate(weights):
-            total, places = best[i]
-            longer.append(min(longer[-1], (total + weight, (*places, i))))
-        best = longer
-    return list(best[-1][1])
+        least, longer = float("inf"), [float("inf")] * _RUN
+        for before, weight in zip(sums[-1], weights):
+            if before + weight < least:
+                least = before + weight
+            longer.append(least)
+        sums.append(longer)
+    places, end = [], len(weights) + _RUN - 1
+    for longer in reversed(sums[1:]):
+        end = longer.index(longer[end]) - _RUN
+        places.append(end)
+    return places
 
 
 def _meeting_points(addresses: DataFrame, edits: int) -> DataFrame:
@@ -106,6 +111,14 @@ def _meeting_points(addresses: DataFrame, edits: int) -> DataFrame:
     return addresses.mapInArrow(run, "address string, letters bigint, place int, point bigint, picked boolean")
 
 
+def _asked_for(points: DataFrame) -> DataFrame:
+    """The points that some address picked, and few others.  Most points are parts
+    of cities and the like, which no address picks."""
+    slot = F.pmod("point", F.lit(_SLOTS))
+    slots = points.filter("picked").select(slot.alias("slot")).distinct()  # _SLOTS rows at most
+    return points.join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
+
+
 def possible_duplicate_businesses(business: DataFrame, max_edits: int = 3) -> DataFrame:
     """``business_a, business_b, edits``: pairs of ids of which any two addresses
     differ by at most ``max_edits`` characters inserted, deleted or replaced.
@@ -118,10 +131,12 @@ def possible_duplicate_businesses(business: DataFrame, max_edits: int = 3) -> Da
     plain = F.translate("full_address", letters + CONTROL_CHARS, letters.lower())
     owners = stored(business.select("business_id", plain.alias("address")).filter("address <> ''").distinct(), "addresses")
     points = stored(_meeting_points(owners.select("address").distinct(), max_edits), "points")
-    x, y = points.alias("x"), points.filter("picked").alias("y")
-    near = x.join(y.hint("merge"), (F.col("x.point") == F.col("y.point")) & (F.col("x.address") < F.col("y.address"))
+    x, y = _asked_for(points).alias("x"), points.filter("picked").alias("y")
+    # The letters tell most apart, at less cost than a look at the addresses.
+    near = x.join(y.hint("merge"), (F.col("x.point") == F.col("y.point"))
                   & (F.bit_count(F.col("x.letters").bitwiseXOR(F.col("y.letters"))) <= 2 * max_edits)
                   & (F.abs(F.col("x.place") - F.col("y.place")) <= max_edits)
+                  & (F.col("x.address") < F.col("y.address"))
                   & (F.levenshtein("x.address", "y.address", max_edits) >= 0)) \
         .select(F.col("x.address").alias("a"), F.col("y.address").alias("b")).distinct() \
         .withColumn("edits", F.levenshtein("a", "b", max_edits))

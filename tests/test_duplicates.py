@@ -1,8 +1,10 @@
 """Nearly equal addresses against comparing all of them."""
 
 import random
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratingflow import schemas
 from ratingflow.plans import duplicates
@@ -64,3 +66,21 @@ def test_a_shared_city_brings_no_addresses_together(spark):
     picked = [(r.address, r.place) for r in points.filter("picked").collect()]
     assert len(picked) == 4 * len(texts)
     assert sum(place >= 16 for _, place in picked) < len(texts) / 10  # rare pieces, not those of the city
+
+
+def test_parts_that_no_address_picks_are_left_out(spark):
+    texts = [f"{1000 + 37 * i}{''.join(random.Random(i).choices('abcdefghijk', k=12))}kingsmoor,wa98121" for i in range(200)]
+    points = duplicates._meeting_points(spark.createDataFrame([(t,) for t in texts], "address string"), 3).cache()
+    asked = duplicates._asked_for(points)
+    picked = {r.point for r in points.filter("picked").select("point").distinct().collect()}
+    assert asked.filter(F.col("point").isin(picked)).count() == points.filter(F.col("point").isin(picked)).count()
+    assert asked.count() < 0.7 * points.count()
+
+
+def test_rarest_pieces_equal_brute_force():
+    rng = random.Random(2)
+    for _ in range(60):
+        weights = [rng.randrange(9) for _ in range(rng.randrange(9, 16))]
+        places = sorted(duplicates._rarest_pieces(weights, 3))
+        ways = [p for p in combinations(range(len(weights)), 3) if p[1] - p[0] >= 4 and p[2] - p[1] >= 4]
+        assert tuple(places) in ways and sum(weights[i] for i in places) == min(sum(weights[i] for i in p) for p in ways)
